@@ -1,0 +1,14 @@
+"""DuckDB SQL stating what the main queries return, used to check the Spark jobs."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_queries() -> dict[str, str]:
+    """Query name -> SQL over views named after the input tables."""
+    if not SQL_DIR.exists():
+        return {}
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
