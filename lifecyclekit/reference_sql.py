@@ -1,4 +1,10 @@
-"""DuckDB SQL stating what the main queries return, used to check the Spark jobs."""
+"""DuckDB SQL stating what the main queries return, used to check the Spark jobs.
+
+``sql/_prelude.sql`` holds the shared CTEs; every other ``sql/<query>.sql``
+is the final SELECT of one query. Both are written for DuckDB over views
+named after the input tables (``transactions``, ``users``, ``products``,
+``platform_labels``, ``category_labels``).
+"""
 
 from __future__ import annotations
 
@@ -8,7 +14,10 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 
 def reference_queries() -> dict[str, str]:
-    """Query name -> SQL over views named after the input tables."""
-    if not SQL_DIR.exists():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> complete SQL statement."""
+    prelude = (SQL_DIR / "_prelude.sql").read_text()
+    return {
+        p.stem: f"WITH\n{prelude}\n{p.read_text()}"
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.name.startswith("_")
+    }

@@ -1,0 +1 @@
+SELECT 'signup' AS type, month, CAST(n AS BIGINT) AS n FROM ms UNION ALL SELECT 'first_buyer', month, CAST(n AS BIGINT) FROM mf

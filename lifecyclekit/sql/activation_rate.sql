@@ -1,0 +1 @@
+SELECT report_month, cust_new_same_month, total_new_signups, round_even((CAST(cust_new_same_month AS DOUBLE) / nullif(CAST(total_new_signups AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS activation_rate FROM wide

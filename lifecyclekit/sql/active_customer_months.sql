@@ -1,0 +1 @@
+SELECT customer_id, m AS report_month, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS n_txn FROM t WHERE customer_id IS NOT NULL GROUP BY customer_id, m

@@ -1,0 +1 @@
+SELECT transaction_id, variant_id, category_raw FROM wc

@@ -1,0 +1 @@
+SELECT b.report_month, b.platform_label, b.revenue, mt.month_revenue, mt.month_transactions, mt.month_customers FROM pbd b LEFT JOIN mt ON mt.report_month = b.report_month

@@ -1,0 +1 @@
+SELECT report_month, prev_month_total_buyers, prev_month_non_buyers_from_signups FROM core

@@ -1,0 +1 @@
+SELECT report_month, total_new_signups FROM nsu

@@ -1,0 +1 @@
+SELECT customer_id, m AS report_month, bought_prev AS bought_prev_month FROM pc

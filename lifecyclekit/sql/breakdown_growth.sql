@@ -1,0 +1 @@
+SELECT b.report_month, b.platform_label, round_even(((CAST(b.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE)) / nullif(abs(CAST(p.revenue AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS revenue_mom, round_even(((CAST(b.transactions AS DOUBLE) - CAST(p.transactions AS DOUBLE)) / nullif(abs(CAST(p.transactions AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS transactions_mom, round_even(((CAST(b.customers AS DOUBLE) - CAST(p.customers AS DOUBLE)) / nullif(abs(CAST(p.customers AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS customers_mom FROM pbd b LEFT JOIN pbd p ON p.platform_label = b.platform_label AND p.report_month = CAST(b.report_month - INTERVAL 1 MONTH AS DATE)

@@ -1,0 +1 @@
+SELECT b.report_month, b.category_label, round_even((CAST(b.revenue AS DOUBLE) / nullif(CAST(mt.month_revenue AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS revenue_share, round_even((CAST(b.transactions AS DOUBLE) / nullif(CAST(mt.month_transactions AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS transactions_share, round_even((CAST(b.customers AS DOUBLE) / nullif(CAST(mt.month_customers AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS customers_share FROM cbd b LEFT JOIN mt ON mt.report_month = b.report_month

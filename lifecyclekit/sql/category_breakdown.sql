@@ -1,0 +1 @@
+SELECT report_month, category_label, revenue, transactions, customers FROM cbd

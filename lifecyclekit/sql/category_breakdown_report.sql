@@ -1,0 +1 @@
+SELECT b.report_month, b.category_label, b.revenue, b.transactions, b.customers, round_even(((CAST(b.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE)) / nullif(abs(CAST(p.revenue AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS revenue_mom, round_even(((CAST(b.transactions AS DOUBLE) - CAST(p.transactions AS DOUBLE)) / nullif(abs(CAST(p.transactions AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS transactions_mom, round_even(((CAST(b.customers AS DOUBLE) - CAST(p.customers AS DOUBLE)) / nullif(abs(CAST(p.customers AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS customers_mom, round_even((CAST(b.revenue AS DOUBLE) / nullif(CAST(mt.month_revenue AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS revenue_share, round_even((CAST(b.transactions AS DOUBLE) / nullif(CAST(mt.month_transactions AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS transactions_share, round_even((CAST(b.customers AS DOUBLE) / nullif(CAST(mt.month_customers AS DOUBLE), 0)) * 100.0 * 10.0, 0) / 10.0 + 0.0 AS customers_share FROM cbd b LEFT JOIN cbd p ON p.category_label = b.category_label AND p.report_month = CAST(b.report_month - INTERVAL 1 MONTH AS DATE) LEFT JOIN mt ON mt.report_month = b.report_month

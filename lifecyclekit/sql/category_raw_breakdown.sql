@@ -1,0 +1 @@
+SELECT m AS report_month, category_raw, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS rev_category, CAST(count(*) AS BIGINT) AS txn_category, CAST(count(DISTINCT customer_id) AS BIGINT) AS cust_category FROM wc GROUP BY m, category_raw

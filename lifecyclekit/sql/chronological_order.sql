@@ -1,0 +1 @@
+SELECT type, month, n, CAST(row_number() OVER (ORDER BY type, month) AS BIGINT) AS position FROM (SELECT 'signup' AS type, month, CAST(n AS BIGINT) AS n FROM ms UNION ALL SELECT 'first_buyer', month, CAST(n AS BIGINT) FROM mf)

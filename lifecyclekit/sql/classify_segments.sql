@@ -1,0 +1 @@
+SELECT DISTINCT customer_id, m AS report_month, segment FROM cls, win WHERE customer_id IS NOT NULL AND m >= win.lo AND m < win.hi

@@ -1,0 +1 @@
+SELECT fp.first_purchase_month AS cohort_month, CAST(date_diff('month', fp.first_purchase_month, cm.m) AS INTEGER) AS months_since, cm.m AS activity_month, CAST(count(DISTINCT cm.customer_id) AS BIGINT) AS active_customers, CAST((SELECT count(*) FROM fp f2 WHERE f2.first_purchase_month = fp.first_purchase_month) AS BIGINT) AS cohort_size FROM cm JOIN fp ON fp.customer_id = cm.customer_id GROUP BY fp.first_purchase_month, cm.m

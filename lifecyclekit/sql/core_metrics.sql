@@ -1,0 +1 @@
+SELECT report_month, gross_sales, rev_new_same_month, rev_new_prev_month, rev_new_all, rev_existing_retained, rev_existing_reactivated, rev_existing_all, txn_total, txn_new_same_month, txn_new_prev_month, txn_harvested_new, txn_new_all, txn_existing_retained, txn_existing_reactivated, txn_existing_all, cust_new_same_month, cust_new_prev_month, cust_harvested_new, cust_new_all, cust_existing_retained, cust_existing_reactivated, cust_existing_all, cust_total, prev_month_total_buyers, prev_month_non_buyers_from_signups FROM core

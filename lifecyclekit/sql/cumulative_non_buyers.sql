@@ -1,0 +1 @@
+SELECT report_month, cumulative_non_buyers FROM wide

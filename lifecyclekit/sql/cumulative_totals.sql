@@ -1,0 +1 @@
+SELECT sp.month, CAST((SELECT coalesce(sum(n), 0) FROM ms WHERE ms.month <= sp.month) AS BIGINT) AS cum_signups, CAST((SELECT coalesce(sum(n), 0) FROM mf WHERE mf.month <= sp.month) AS BIGINT) AS cum_first_buyers FROM (SELECT CAST(g AS DATE) AS month FROM (SELECT least((SELECT min(month) FROM ms), (SELECT min(month) FROM mf)) AS lo, greatest((SELECT max(month) FROM ms), (SELECT max(month) FROM mf)) AS hi) b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) s(g)) sp

@@ -1,0 +1 @@
+SELECT customer_id, m AS report_month, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS n_txn, min(first_purchase_month) AS first_purchase_month, min(signup_month) AS signup_month, bool_and(bought_prev) AS bought_prev_month, min(segment) AS segment FROM cls WHERE customer_id IS NOT NULL GROUP BY customer_id, m

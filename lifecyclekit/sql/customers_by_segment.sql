@@ -1,0 +1 @@
+SELECT report_month, cust_total, cust_new_same_month, cust_new_prev_month, cust_harvested_new, cust_new_all, cust_existing_retained, cust_existing_reactivated, cust_existing_all FROM core

@@ -1,0 +1 @@
+SELECT DISTINCT 'platform' AS dimension, marketplace_name AS raw FROM tw WHERE marketplace_name IS NOT NULL UNION SELECT DISTINCT 'category', category_raw FROM wc WHERE category_raw IS NOT NULL

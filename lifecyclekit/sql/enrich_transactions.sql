@@ -1,0 +1 @@
+SELECT t.transaction_id, t.customer_id, t.m AS report_month, CAST(t.amount AS DOUBLE) AS amount, fp.first_purchase_month, su.signup_month, CASE WHEN t.customer_id IS NOT NULL THEN pc.bought_prev END AS bought_prev_month FROM t LEFT JOIN fp ON fp.customer_id = t.customer_id LEFT JOIN su ON su.customer_id = t.customer_id LEFT JOIN pc ON pc.customer_id = t.customer_id AND pc.m = t.m WHERE t.created_at >= TIMESTAMP '2023-12-01 00:00:00' AND t.created_at < TIMESTAMP '2026-05-01 00:00:00'

@@ -1,0 +1 @@
+SELECT * FROM (SELECT 'first' AS "end", CAST(row_number() OVER (ORDER BY report_month) AS INTEGER) AS rank, report_month, gross_sales FROM core UNION ALL SELECT 'last', CAST(row_number() OVER (ORDER BY report_month DESC) AS INTEGER), report_month, gross_sales FROM core) WHERE rank <= 3

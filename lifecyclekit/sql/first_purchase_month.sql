@@ -1,0 +1 @@
+SELECT customer_id, first_purchase_month FROM fp

@@ -1,0 +1 @@
+SELECT transaction_id, customer_id, created_at, CAST(amount AS DOUBLE) AS amount FROM typed

@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(cust_new_prev_month + cust_harvested_new AS DOUBLE) / nullif(CAST(cumulative_non_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS harvesting_activation_rate FROM wide

@@ -1,0 +1 @@
+SELECT v.transformed_category, coalesce(cl.category_label, 'Other') AS category_label FROM (SELECT DISTINCT transformed_category FROM products) v LEFT JOIN category_labels cl ON cl.transformed_category = v.transformed_category

@@ -1,0 +1 @@
+SELECT v.marketplace_name, coalesce(pl.platform_label, 'Other') AS platform_label FROM (SELECT DISTINCT marketplace_name FROM transactions) v LEFT JOIN platform_labels pl ON pl.marketplace_name = v.marketplace_name

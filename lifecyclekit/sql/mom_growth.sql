@@ -1,0 +1 @@
+SELECT c.report_month, c.gross_sales, round_even(((CAST(c.gross_sales AS DOUBLE) - CAST(p.gross_sales AS DOUBLE)) / nullif(abs(CAST(p.gross_sales AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS gross_sales_mom, c.txn_total, round_even(((CAST(c.txn_total AS DOUBLE) - CAST(p.txn_total AS DOUBLE)) / nullif(abs(CAST(p.txn_total AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_total_mom FROM core c LEFT JOIN core p ON p.report_month = CAST(c.report_month - INTERVAL 1 MONTH AS DATE)

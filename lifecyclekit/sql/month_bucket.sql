@@ -1,0 +1 @@
+SELECT transaction_id, created_at, m AS report_month FROM typed

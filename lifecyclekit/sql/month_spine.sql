@@ -1,0 +1 @@
+SELECT sp.month, CAST(coalesce(ms.n, 0) AS BIGINT) AS signups, CAST(coalesce(mf.n, 0) AS BIGINT) AS first_buyers FROM (SELECT CAST(g AS DATE) AS month FROM (SELECT least((SELECT min(month) FROM ms), (SELECT min(month) FROM mf)) AS lo, greatest((SELECT max(month) FROM ms), (SELECT max(month) FROM mf)) AS hi) b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) s(g)) sp LEFT JOIN ms ON ms.month = sp.month LEFT JOIN mf ON mf.month = sp.month

@@ -1,0 +1 @@
+SELECT month, CAST(n AS BIGINT) AS first_buyers FROM mf

@@ -1,0 +1 @@
+SELECT report_month, gross_sales, txn_total, cust_total, prev_month_total_buyers FROM core

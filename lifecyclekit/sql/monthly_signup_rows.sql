@@ -1,0 +1 @@
+SELECT CAST(date_trunc('month', system_created_at) AS DATE) AS signup_month, CAST(count(*) AS BIGINT) AS total_new_signups FROM users WHERE system_created_at >= TIMESTAMP '2024-01-01 00:00:00' AND system_created_at < TIMESTAMP '2026-04-01 00:00:00' GROUP BY 1

@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(cust_new_all AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS new_user_share FROM wide

@@ -1,0 +1 @@
+SELECT CAST(count(*) AS BIGINT) AS null_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS null_transactions FROM (SELECT m, count(*) AS n FROM wc WHERE category_raw IS NULL GROUP BY m)

@@ -1,0 +1 @@
+SELECT report_month, platform_label, revenue, transactions, customers FROM pbd

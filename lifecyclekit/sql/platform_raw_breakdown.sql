@@ -1,0 +1 @@
+SELECT m AS report_month, marketplace_name AS platform_raw, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS rev_platform, CAST(count(*) AS BIGINT) AS txn_platform, CAST(count(DISTINCT customer_id) AS BIGINT) AS cust_platform FROM tw GROUP BY m, marketplace_name

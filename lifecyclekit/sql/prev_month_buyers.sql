@@ -1,0 +1 @@
+SELECT report_month, CAST(n AS BIGINT) AS prev_month_total_buyers FROM pb

@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(cust_existing_reactivated AS DOUBLE) / nullif(CAST(cum_buyers_prev_month - prev_month_total_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS reactivation_rate FROM wide

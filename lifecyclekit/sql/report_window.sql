@@ -1,0 +1 @@
+SELECT transaction_id, customer_id, created_at, status, total_price, fees, donation_amount, marketplace_name, variant_id FROM transactions WHERE created_at >= TIMESTAMP '2024-01-01 00:00:00' AND created_at < TIMESTAMP '2026-04-01 00:00:00'

@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(cust_existing_retained AS DOUBLE) / nullif(CAST(prev_month_total_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS retention_rate FROM wide

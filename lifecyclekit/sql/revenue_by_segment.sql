@@ -1,0 +1 @@
+SELECT report_month, gross_sales, rev_new_same_month, rev_new_prev_month, rev_new_all, rev_existing_retained, rev_existing_reactivated, rev_existing_all FROM core

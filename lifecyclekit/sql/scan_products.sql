@@ -1,0 +1 @@
+SELECT variant_id, transformed_category FROM products

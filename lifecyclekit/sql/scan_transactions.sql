@@ -1,0 +1 @@
+SELECT customer_id, created_at, status, CAST(total_price AS DECIMAL(18,2)) AS total_price, CAST(fees AS DECIMAL(18,2)) AS fees, CAST(donation_amount AS DECIMAL(18,2)) AS donation_amount, marketplace_name, variant_id FROM transactions

@@ -1,0 +1 @@
+SELECT customer_id, system_created_at FROM users

@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(rev_new_all AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_all_pct, round_even((CAST(rev_existing_all AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_all_pct, round_even((CAST(rev_new_same_month AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_same_month_pct, round_even((CAST(rev_new_prev_month AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_prev_month_pct, round_even((CAST(rev_existing_retained AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_retained_pct, round_even((CAST(rev_existing_reactivated AS DOUBLE) / nullif(CAST(gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_reactivated_pct, round_even((CAST(cust_new_same_month AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_same_month_pct, round_even((CAST(cust_new_prev_month AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_prev_month_pct, round_even((CAST(cust_existing_all AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_all_pct, round_even((CAST(cust_existing_retained AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_retained_pct, round_even((CAST(cust_existing_reactivated AS DOUBLE) / nullif(CAST(cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_reactivated_pct, round_even((CAST(txn_new_all AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_all_pct, round_even((CAST(txn_new_same_month AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_same_month_pct, round_even((CAST(txn_new_prev_month AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_prev_month_pct, round_even((CAST(txn_harvested_new AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_harvested_new_pct, round_even((CAST(txn_existing_all AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_all_pct, round_even((CAST(txn_existing_retained AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_retained_pct, round_even((CAST(txn_existing_reactivated AS DOUBLE) / nullif(CAST(txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_reactivated_pct FROM core

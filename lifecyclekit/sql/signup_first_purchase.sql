@@ -1,0 +1 @@
+SELECT su.customer_id, su.signup_month, fp.first_purchase_month FROM su LEFT JOIN fp ON fp.customer_id = su.customer_id

@@ -1,0 +1 @@
+SELECT customer_id, signup_month FROM su

@@ -1,0 +1 @@
+SELECT m AS report_month, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS gross_sales, CAST(count(*) AS BIGINT) AS txn_total, CAST(count(DISTINCT customer_id) AS BIGINT) AS cust_total FROM t GROUP BY m

@@ -1,0 +1 @@
+SELECT t.m AS report_month, coalesce(pl.platform_label, 'Other') AS platform_label, CAST(coalesce(sum(t.amount), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT t.customer_id) AS BIGINT) AS customers FROM t LEFT JOIN platform_labels pl ON pl.marketplace_name = t.marketplace_name GROUP BY 1, 2

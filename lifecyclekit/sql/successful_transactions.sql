@@ -1,0 +1 @@
+SELECT transaction_id, customer_id, created_at, status, total_price, fees, donation_amount, marketplace_name, variant_id FROM transactions WHERE status = 'SUCCESS'

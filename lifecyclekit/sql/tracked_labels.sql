@@ -1,0 +1 @@
+SELECT 'platform' AS dimension, platform_label AS label, CAST(min(display_rank) AS INTEGER) AS label_order FROM platform_labels WHERE platform_label <> 'Other' GROUP BY platform_label UNION ALL SELECT 'category', category_label, CAST(min(display_rank) AS INTEGER) FROM category_labels WHERE category_label <> 'Other' GROUP BY category_label

@@ -1,0 +1 @@
+SELECT report_month, txn_total, txn_new_same_month, txn_new_prev_month, txn_harvested_new, txn_new_all, txn_existing_retained, txn_existing_reactivated, txn_existing_all FROM core

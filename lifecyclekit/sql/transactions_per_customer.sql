@@ -1,0 +1 @@
+SELECT report_month, round_even((CAST(txn_new_all AS DOUBLE) / nullif(CAST(cust_new_all AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_all, round_even((CAST(txn_new_same_month AS DOUBLE) / nullif(CAST(cust_new_same_month AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_same_month, round_even((CAST(txn_new_prev_month AS DOUBLE) / nullif(CAST(cust_new_prev_month AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_prev_month, round_even((CAST(txn_existing_all AS DOUBLE) / nullif(CAST(cust_existing_all AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_all, round_even((CAST(txn_existing_retained AS DOUBLE) / nullif(CAST(cust_existing_retained AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_retained, round_even((CAST(txn_existing_reactivated AS DOUBLE) / nullif(CAST(cust_existing_reactivated AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_reactivated FROM wide

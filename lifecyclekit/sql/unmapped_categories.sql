@@ -1,0 +1 @@
+SELECT DISTINCT category_raw FROM wc WHERE category_raw IS NOT NULL AND category_raw NOT IN (SELECT transformed_category FROM category_labels)

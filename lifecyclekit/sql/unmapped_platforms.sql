@@ -1,0 +1 @@
+SELECT DISTINCT marketplace_name AS platform_raw FROM tw WHERE marketplace_name IS NOT NULL AND marketplace_name NOT IN (SELECT marketplace_name FROM platform_labels)
