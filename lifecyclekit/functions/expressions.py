@@ -90,7 +90,7 @@ def sum_if(cond: Column, x: Column) -> Column:
 
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as a bigint (0 when none)."""
-    return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.count_if(cond)
 
 
 def money_to_double(x: Column) -> Column:

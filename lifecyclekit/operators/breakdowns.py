@@ -21,16 +21,35 @@ from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import gross_amount, growth, month_bucket, prev_month, ratio, rnd, sum_or_zero
 from .filters import report_window, successful_transactions
 
-# Largest dimension table that is broadcast; larger ones take a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension table (estimated in-memory bytes) that is broadcast;
+# larger ones take a shuffle join.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 MEASURES = ("revenue", "transactions", "customers")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths), if known."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcastable(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether the estimated size of ``df`` is known and at most ``max_bytes``."""
+    size = estimated_bytes(df)
+    return size is not None and size <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
+
+    The estimate needs no Spark job; without one the table is left to the
+    planner (and adaptive execution), which broadcasts only what it measured
+    to be small.
+    """
+    return F.broadcast(df) if broadcastable(df, max_bytes) else df
 
 
 def window_sales(transactions: DataFrame, config: ReportConfig = DEFAULT_CONFIG, *extra: str) -> DataFrame:
@@ -104,8 +123,11 @@ def attach_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     A variant listed twice yields two rows; a null or unmatched variant keeps
     one row with a null category.
     """
-    catalogue = products.select("variant_id", F.col("transformed_category").alias("category_raw"))
-    return rows.join(bounded_broadcast(catalogue), "variant_id", "left")
+    return rows.join(bounded_broadcast(_catalogue(products)), "variant_id", "left")
+
+
+def _catalogue(products: DataFrame) -> DataFrame:
+    return products.select("variant_id", F.col("transformed_category").alias("category_raw"))
 
 
 def map_category(values: DataFrame, category_labels: DataFrame, other: str = DEFAULT_CONFIG.other_label,
@@ -121,17 +143,20 @@ def map_category(values: DataFrame, category_labels: DataFrame, other: str = DEF
 
 
 def _category_rows(transactions: DataFrame, products: DataFrame, config: ReportConfig) -> DataFrame:
-    """Window sales pre-aggregated to (month, variant, customer), paired with the catalogue.
+    """Window sales paired with the catalogue, with ``amount`` and ``n_txn`` per row.
 
-    Pre-aggregating before the catalogue join keeps the join input small and
-    free of hot keys whichever join strategy is chosen. Repeated catalogue rows
-    multiply the pre-aggregated row, which counts each payment once per
-    catalogue row, as pairing the raw payments would.
+    A catalogue small enough to broadcast is joined map-side to the payments.
+    A larger one is joined after the payments are pre-aggregated to
+    (month, variant, customer), which keeps the shuffle join small and free
+    of hot keys. Either way a variant listed twice counts its payments twice.
     """
-    pre = window_sales(transactions, config, "variant_id").groupBy("report_month", "variant_id", "customer_id").agg(
-        sum_or_zero(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("n_txn")
-    )
-    return attach_category(pre, products)
+    sales = window_sales(transactions, config, "variant_id").withColumn("n_txn", F.lit(1).cast("bigint"))
+    catalogue = _catalogue(products)
+    if broadcastable(catalogue):
+        return sales.join(F.broadcast(catalogue), "variant_id", "left")
+    pre = sales.groupBy("report_month", "variant_id", "customer_id").agg(
+        sum_or_zero(F.col("amount")).alias("amount"), F.sum("n_txn").alias("n_txn"))
+    return pre.join(catalogue, "variant_id", "left")
 
 
 def category_raw_breakdown(transactions: DataFrame, products: DataFrame,

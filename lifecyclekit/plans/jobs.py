@@ -88,9 +88,13 @@ class LifecycleRun:
         return metrics.first_purchases_from(self.lifecycle)
 
     # monthly metrics
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return metrics.report_ledger(self.lifecycle, self.signups, self.config)
+
     @cached_property
     def core(self) -> DataFrame:
-        return metrics.core_metrics(self.lifecycle, self.signups, self.config)
+        return metrics.core_metrics(self.ledger)
 
     @cached_property
     def history(self) -> DataFrame:
@@ -105,16 +109,19 @@ class LifecycleRun:
         return timeseries.cumulative_totals(self.spine)
 
     @cached_property
-    def new_signups(self) -> DataFrame:
-        return metrics.monthly_new_signups(self.users, self.signups, self.config)
+    def new_signups(self) -> DataFrame | None:
+        """Registration rows per month when configured; None counts customers (from the ledger)."""
+        if self.config.signup_count == "rows":
+            return metrics.monthly_new_signups(self.users, self.signups, self.config)
+        return None
 
     @cached_property
     def prev_cumulatives(self) -> DataFrame:
-        return timeseries.prev_month_cumulatives(self.core.select("report_month"), self.history)
+        return self.ledger.select("report_month", "cum_signups_prev_month", "cum_buyers_prev_month")
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return metrics.monthly_metrics(self.core, self.new_signups, self.prev_cumulatives)
+        return metrics.monthly_metrics(self.ledger, self.new_signups)
 
     # breakdowns
     @cached_property
@@ -135,6 +142,15 @@ class LifecycleRun:
 
     @cached_property
     def month_totals(self) -> DataFrame:
+        """The month's overall revenue, transactions and buyers.
+
+        When the lifecycle table is stored they come from the monthly metrics,
+        which read it; otherwise from the window's payments directly.
+        """
+        if self.store:
+            return self.core.select(
+                "report_month", F.col("gross_sales").alias("month_revenue"),
+                F.col("txn_total").alias("month_transactions"), F.col("cust_total").alias("month_customers"))
         return breakdowns.month_totals(breakdowns.window_sales(self.transactions, self.config))
 
     @cached_property
@@ -164,9 +180,14 @@ class LifecycleRun:
     def report_long(self) -> DataFrame:
         return report.report_long(self.metric_rows, self.breakdown_rows)
 
+    @cached_property
+    def report_months(self) -> list:
+        """Report months with sales, in order (one row per month reaches the driver)."""
+        return [r[0] for r in self.core.select("report_month").orderBy("report_month").collect()]
+
     @cached_property
     def report_wide(self) -> DataFrame:
-        return report.report_wide(self.report_long)
+        return report.report_wide(self.report_long, self.report_months)
 
 
 def _run(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG, store: bool = False) -> LifecycleRun:
@@ -349,8 +370,7 @@ def cumulative_totals(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def attach_signups(spark, tables_dir, config=DEFAULT_CONFIG):
-    run = _run(spark, tables_dir, config)
-    return metrics.attach_signups(run.core.select("report_month"), run.new_signups)
+    return _monthly_columns(spark, tables_dir, config, ["total_new_signups"])
 
 
 def prev_month_cumulatives(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -358,7 +378,7 @@ def prev_month_cumulatives(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def monthly_metrics(spark, tables_dir, config=DEFAULT_CONFIG):
-    return _run(spark, tables_dir, config, store=True).monthly
+    return _run(spark, tables_dir, config).monthly
 
 
 def _monthly_columns(spark, tables_dir, config, columns):

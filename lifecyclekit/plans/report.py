@@ -135,9 +135,13 @@ def report_months(long: DataFrame) -> list:
     return [r[0] for r in rows.collect()]
 
 
-def report_wide(long: DataFrame) -> DataFrame:
-    """One column per report month (``MMM-yy``, in date order); missing cells stay empty."""
-    months = report_months(long)
+def report_wide(long: DataFrame, months: list | None = None) -> DataFrame:
+    """One column per report month (``MMM-yy``, in date order); missing cells stay empty.
+
+    ``months`` are the report months with sales; without it they are read
+    from ``long``, which runs the plan once more.
+    """
+    months = sorted(months) if months is not None else report_months(long)
     labels = [m.strftime("%b-%y") for m in months]
     keyed = long.withColumn("month_label", month_label("report_month"))
     if not labels:

@@ -84,8 +84,8 @@ def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: Repo
     activity = customer_month_log(spark, tables_dir, TRANSACTIONS_FILE, state, config)
     users = TableSource(spark, tables_dir).users()
     table = lifecycle.classify_activity(activity, users, config)
-    core = metrics.core_metrics(table, lifecycle.signup_month(users), config)
-    return core.select("report_month", *metrics.REVENUE_COLUMNS)
+    ledger = metrics.report_ledger(table, lifecycle.signup_month(users), config)
+    return ledger.select("report_month", *metrics.REVENUE_COLUMNS)
 
 
 # --- first purchases --------------------------------------------------------------------------
