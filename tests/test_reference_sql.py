@@ -1,0 +1,49 @@
+"""Every query with reference SQL returns the same rows as that SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from helpers import same_rows
+from lifecyclekit.plans import jobs, rerun
+from lifecyclekit.reference_sql import reference_queries
+from lifecyclekit.streaming import jobs as stream_jobs
+
+TABLES = ["transactions", "users", "products", "platform_labels", "category_labels"]
+SQL = reference_queries()
+
+
+def job(name):
+    for module in (jobs, stream_jobs, rerun):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    return folder, duck(folder)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, tables, name):
+    folder, con = tables
+    result = job(name)(spark, folder)
+    expected = con.sql(SQL[name])
+    assert result.columns == expected.columns
+    ok, why = same_rows([tuple(r) for r in result.collect()], expected.fetchall())
+    assert ok, why
+
+
+def test_every_reference_sql_has_a_job():
+    for name in SQL:
+        job(name)
