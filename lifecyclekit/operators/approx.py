@@ -15,7 +15,12 @@ from ..functions.expressions import sum_or_zero
 from .breakdowns import _category_rows, map_category, map_platform, window_sales
 from .lifecycle import EXISTING_SEGMENTS, NEW_SEGMENTS, in_report_months
 
-DEFAULT_RSD = 0.01
+# Relative standard error of the sketches: 0.0075 gives 2^15 registers
+# (26 KB per sketch). Small groups are counted by linear counting, where two
+# ids sharing a register already cost one; with this many registers that
+# stays within 5% even for groups of a few dozen buyers, while the sketch of
+# every (month, label) group still fits easily in a task's memory.
+DEFAULT_RSD = 0.0075
 
 
 def _approx(col: str | F.Column, rsd: float) -> F.Column:
@@ -64,12 +69,21 @@ _SEGMENT_GROUPS = {
 
 def approx_segment_buyers(lifecycle: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
                           rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct buyers per report month, in total and by segment."""
+    """Estimated distinct buyers per report month, in total and by segment.
+
+    A customer has one segment per month, so one sketch per (month, segment)
+    suffices: the estimates of disjoint segments add up to the estimates of
+    their unions and of the month's total.
+    """
+    # Null ids are ignored by the sketch; their rows still mark the month as one with sales.
     rows = in_report_months(lifecycle, config)
-    cust = F.col("customer_id")
-    aggs = [_approx(cust, rsd).alias("approx_cust_total")]
-    aggs += [
-        _approx(F.when(F.col("segment").isin(*segs), cust), rsd).alias(f"approx_cust_{g}")
-        for g, segs in _SEGMENT_GROUPS.items()
-    ]
-    return rows.groupBy("report_month").agg(*aggs)
+    per_segment = rows.groupBy("report_month", "segment").agg(_approx("customer_id", rsd).alias("n"))
+
+    def total(segments: tuple[str, ...] | None) -> F.Column:
+        picked = F.col("n") if segments is None else F.when(F.col("segment").isin(*segments), F.col("n"))
+        return F.coalesce(F.sum(picked), F.lit(0)).cast("bigint")
+
+    return per_segment.groupBy("report_month").agg(
+        total(None).alias("approx_cust_total"),
+        *[total(segs).alias(f"approx_cust_{g}") for g, segs in _SEGMENT_GROUPS.items()],
+    )

@@ -66,13 +66,21 @@ def monthly_totals_from(activity: DataFrame) -> DataFrame:
     )
 
 
-def streaming_monthly_totals(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Gross sales, transactions and buyers per calendar month, kept current over the stream."""
-    state = stream_folder(spark, tables_dir, "monthly_totals")
-    return monthly_totals_from(customer_month_log(spark, tables_dir, TRANSACTIONS_FILE, state, config))
+def streaming_monthly_totals(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                             incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                             state: str | None = None) -> DataFrame:
+    """Gross sales, transactions and buyers per calendar month, kept current over the stream.
+
+    Payment files are read from ``incoming`` (default: ``tables_dir``) when
+    their name matches ``file_glob``; ``state`` holds checkpoint and log.
+    """
+    state = state or stream_folder(spark, incoming or tables_dir, "monthly_totals")
+    return monthly_totals_from(customer_month_log(spark, incoming or tables_dir, file_glob, state, config))
 
 
-def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                              incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                              state: str | None = None) -> DataFrame:
     """Monthly revenue by lifecycle segment over the stream, registrations as a growing lookup.
 
     The stream keeps (month, customer) totals current; segments are derived
@@ -80,8 +88,8 @@ def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: Repo
     that changes a customer's first purchase or prior-month activity also
     changes the segments of later months.
     """
-    state = stream_folder(spark, tables_dir, "segment_revenue")
-    activity = customer_month_log(spark, tables_dir, TRANSACTIONS_FILE, state, config)
+    state = state or stream_folder(spark, incoming or tables_dir, "segment_revenue")
+    activity = customer_month_log(spark, incoming or tables_dir, file_glob, state, config)
     users = TableSource(spark, tables_dir).users()
     table = lifecycle.classify_activity(activity, users, config)
     ledger = metrics.report_ledger(table, lifecycle.signup_month(users), config)
@@ -90,10 +98,12 @@ def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: Repo
 
 # --- first purchases --------------------------------------------------------------------------
 
-def streaming_first_purchases(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def streaming_first_purchases(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                              incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                              state: str | None = None) -> DataFrame:
     """Each customer's first successful purchase month, lowered by late rows as they arrive."""
-    state = stream_folder(spark, tables_dir, "first_purchases")
-    stream = payment_stream(spark, tables_dir, TRANSACTIONS_FILE)
+    state = state or stream_folder(spark, incoming or tables_dir, "first_purchases")
+    stream = payment_stream(spark, incoming or tables_dir, file_glob)
     firsts = (
         successful_transactions(stream, config.success_status)
         .where(F.col("customer_id").isNotNull())
@@ -111,12 +121,13 @@ def streaming_first_purchases(spark: SparkSession, tables_dir: str, config: Repo
 _PLATFORM_LOG = "report_month DATE, platform_label STRING, customer_id STRING, revenue DECIMAL(38,2), n_txn BIGINT"
 
 
-def streaming_platform_breakdown(spark: SparkSession, tables_dir: str,
-                                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def streaming_platform_breakdown(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+                                 incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                                 state: str | None = None) -> DataFrame:
     """Revenue, transactions and buyers per month and platform label over the stream (all months)."""
-    state = stream_folder(spark, tables_dir, "platform_breakdown")
+    state = state or stream_folder(spark, incoming or tables_dir, "platform_breakdown")
     source = TableSource(spark, tables_dir)
-    stream = payment_stream(spark, tables_dir, TRANSACTIONS_FILE)
+    stream = payment_stream(spark, incoming or tables_dir, file_glob)
     labelled = breakdowns.map_platform(_sales(stream, config), source.platform_labels(), config.other_label)
     aggregate = labelled.groupBy("report_month", "platform_label", "customer_id").agg(
         sum_or_zero(F.col("amount")).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("n_txn"))
