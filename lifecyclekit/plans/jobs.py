@@ -90,7 +90,10 @@ class LifecycleRun:
     # monthly metrics
     @cached_property
     def ledger(self) -> DataFrame:
-        return metrics.report_ledger(self.lifecycle, self.signups, self.config)
+        ledger = metrics.report_ledger(self.lifecycle, self.signups, self.config)
+        # One row per report month: when several results of a stored run read
+        # it, keeping it in memory saves recomputing it from the stored table.
+        return ledger.cache() if self.store else ledger
 
     @cached_property
     def core(self) -> DataFrame:
@@ -306,6 +309,19 @@ def cohort_retention_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
     return cohorts.cohort_retention_matrix(lifecycle.customer_months(run.transactions, run.users, config))
 
 
+def cohort_revenue_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Revenue per first-purchase cohort and months since the first purchase."""
+    run = _run(spark, tables_dir, config)
+    return cohorts.cohort_revenue_matrix(lifecycle.customer_months(run.transactions, run.users, config))
+
+
+def segment_transitions(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Customers moving between segments from month M-1 to each report month M."""
+    run = _run(spark, tables_dir, config)
+    moves = cohorts.segment_transitions(lifecycle.customer_months(run.transactions, run.users, config))
+    return lifecycle.in_report_months(moves, config)
+
+
 # --- monthly metrics --------------------------------------------------------------------------
 
 def core_metrics(spark, tables_dir, config=DEFAULT_CONFIG):

@@ -1,0 +1,6 @@
+SELECT c.cohort_month, c.months_since, c.activity_month, c.revenue, c.active_customers, c.cohort_size,
+       round_even(c.revenue / nullif(CAST(c.cohort_size AS DOUBLE), 0) * 100.0, 0) / 100.0 + 0.0 AS revenue_per_customer,
+       round_even((SELECT sum(c2.revenue) FROM cohort_cells c2
+                   WHERE c2.cohort_month = c.cohort_month AND c2.months_since <= c.months_since)
+                  / nullif(CAST(c.cohort_size AS DOUBLE), 0) * 100.0, 0) / 100.0 + 0.0 AS cumulative_revenue_per_customer
+FROM cohort_cells c

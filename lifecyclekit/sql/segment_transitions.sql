@@ -1,0 +1,11 @@
+SELECT report_month, from_segment, to_segment, CAST(count(*) AS BIGINT) AS customers FROM (
+  SELECT cur.m AS report_month, coalesce(prev.segment, 'inactive') AS from_segment, cur.segment AS to_segment
+  FROM seg_months cur LEFT JOIN seg_months prev
+    ON prev.customer_id = cur.customer_id AND prev.m = CAST(cur.m - INTERVAL 1 MONTH AS DATE)
+  UNION ALL
+  SELECT CAST(prev.m + INTERVAL 1 MONTH AS DATE), prev.segment, 'inactive'
+  FROM seg_months prev LEFT JOIN seg_months nxt
+    ON nxt.customer_id = prev.customer_id AND nxt.m = CAST(prev.m + INTERVAL 1 MONTH AS DATE)
+  WHERE nxt.customer_id IS NULL
+) moves, win WHERE report_month >= win.lo AND report_month < win.hi
+GROUP BY report_month, from_segment, to_segment
