@@ -244,3 +244,24 @@ def tracked_labels(platform_labels: DataFrame, category_labels: DataFrame,
     return platform.unionByName(category).where(F.col("label") != F.lit(other)).select(
         "dimension", "label", F.col("label_order").cast("int").alias("label_order")
     )
+
+
+def platform_segment_breakdown(transactions: DataFrame, platform_labels: DataFrame, segments: DataFrame,
+                               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Revenue, transactions and buyers per month, platform label and lifecycle segment.
+
+    ``segments`` has one row per (customer_id, report_month) with its
+    ``segment``. Payments are first aggregated to (month, label, customer), so
+    the join with the segments meets two aggregated tables on
+    (customer, month); payments without a customer id are ``unknown``.
+    """
+    sales = map_platform(window_sales(transactions, config, "marketplace_name"), platform_labels, config.other_label)
+    per_customer = sales.groupBy("report_month", "platform_label", "customer_id").agg(
+        sum_or_zero(F.col("amount")).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    joined = per_customer.join(segments.select("customer_id", "report_month", "segment"),
+                               ["customer_id", "report_month"], "left")
+    return joined.groupBy("report_month", "platform_label", F.coalesce("segment", F.lit("unknown")).alias("segment")).agg(
+        sum_or_zero(F.col("revenue")).cast("double").alias("revenue"),
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.count("customer_id").cast("bigint").alias("customers"),
+    )

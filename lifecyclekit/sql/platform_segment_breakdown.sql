@@ -1,0 +1,6 @@
+SELECT c.m AS report_month, coalesce(pl.platform_label, 'Other') AS platform_label, c.segment,
+       CAST(coalesce(sum(c.amount), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT c.customer_id) AS BIGINT) AS customers
+FROM cls c LEFT JOIN platform_labels pl ON pl.marketplace_name = c.marketplace_name, win
+WHERE c.created_at >= CAST(win.lo AS TIMESTAMP) AND c.created_at < CAST(win.hi AS TIMESTAMP)
+GROUP BY 1, 2, 3
