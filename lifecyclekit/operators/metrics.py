@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
-from ..functions.expressions import count_if, growth, prev_month, ratio, rnd, share, sum_if, sum_or_zero
+from ..functions.expressions import count_if, growth, prev_month, ratio, rnd, share, sum_if
 from . import timeseries
-from .lifecycle import EXISTING_SEGMENTS, NEW_SEGMENTS, in_report_months
+from .lifecycle import EXISTING_SEGMENTS, NEW_SEGMENTS
 
 REVENUE_COLUMNS = [
     "gross_sales", "rev_new_same_month", "rev_new_prev_month", "rev_new_all",
@@ -181,10 +181,6 @@ def report_ledger(lifecycle: DataFrame, signups: DataFrame, config: ReportConfig
         *[F.col(c).cast("double").alias(c) if c in money else F.col(c) for c in table.columns])
 
 
-def _money(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("double") for c in columns})
-
-
 def prev_month_non_buyers(signups: DataFrame, first_purchases: DataFrame) -> DataFrame:
     """Signups of each month who had not bought by its end, keyed to the next month."""
     pairs = signups.join(first_purchases, "customer_id", "left")

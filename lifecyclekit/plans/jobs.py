@@ -512,6 +512,12 @@ def breakdown_share(spark, tables_dir, config=DEFAULT_CONFIG):
 
 # --- report -----------------------------------------------------------------------------------
 
+def month_labels(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Each report month with sales and its column heading in the report (``Jan-24``)."""
+    months = _run(spark, tables_dir, config).core.select("report_month")
+    return months.select("report_month", report.month_label("report_month").alias("month_label"))
+
+
 def metric_rows(spark, tables_dir, config=DEFAULT_CONFIG):
     return _run(spark, tables_dir, config, store=True).metric_rows
 

@@ -1,0 +1 @@
+SELECT report_month, strftime(report_month, '%b-%y') AS month_label FROM core

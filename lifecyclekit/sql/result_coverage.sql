@@ -1,0 +1,21 @@
+SELECT 'core_metrics' AS result, CAST(count(*) AS BIGINT) AS rows, min(report_month) AS first_month,
+       max(report_month) AS last_month, CAST(NULL AS BIGINT) AS final_total FROM core
+UNION ALL
+SELECT 'monthly_signup_rows', CAST(count(DISTINCT date_trunc('month', system_created_at)) AS BIGINT),
+       CAST(min(date_trunc('month', system_created_at)) AS DATE), CAST(max(date_trunc('month', system_created_at)) AS DATE), NULL
+FROM users WHERE system_created_at >= TIMESTAMP '2024-01-01 00:00:00' AND system_created_at < TIMESTAMP '2026-04-01 00:00:00'
+UNION ALL
+SELECT 'platform_raw_breakdown', CAST(count(*) AS BIGINT), min(m), max(m), NULL FROM (SELECT DISTINCT m, marketplace_name FROM tw)
+UNION ALL
+SELECT 'category_raw_breakdown', CAST(count(*) AS BIGINT), min(m), max(m), NULL FROM (SELECT DISTINCT m, category_raw FROM wc)
+UNION ALL
+SELECT 'acquisition_history', CAST(count(*) AS BIGINT), min(month), max(month), NULL
+FROM (SELECT month FROM ms UNION ALL SELECT month FROM mf)
+UNION ALL
+SELECT 'cumulative_signups', CAST(date_diff('month', lo, hi) + 1 AS BIGINT), lo, hi, CAST((SELECT sum(n) FROM ms) AS BIGINT)
+FROM (SELECT least((SELECT min(month) FROM ms), (SELECT min(month) FROM mf)) AS lo,
+             greatest((SELECT max(month) FROM ms), (SELECT max(month) FROM mf)) AS hi)
+UNION ALL
+SELECT 'cumulative_first_buyers', CAST(date_diff('month', lo, hi) + 1 AS BIGINT), lo, hi, CAST((SELECT sum(n) FROM mf) AS BIGINT)
+FROM (SELECT least((SELECT min(month) FROM ms), (SELECT min(month) FROM mf)) AS lo,
+             greatest((SELECT max(month) FROM ms), (SELECT max(month) FROM mf)) AS hi)
