@@ -205,22 +205,27 @@ def scan_transactions(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def scan_users(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Every registration row with the declared schema."""
     return _run(spark, tables_dir, config).users
 
 
 def scan_products(spark, tables_dir, config=DEFAULT_CONFIG):
+    """The variant-to-category catalogue with the declared schema, repeated variants kept."""
     return _run(spark, tables_dir, config).products
 
 
 def successful_transactions(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Payments whose status is exactly the success status, columns unchanged."""
     return filters.successful_transactions(_run(spark, tables_dir, config).raw_transactions, config.success_status)
 
 
 def report_window(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Payments made inside the report window, columns unchanged."""
     return filters.report_window(_run(spark, tables_dir, config).raw_transactions, config)
 
 
 def lookback_window(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Payments inside the window widened by a month on each side, columns unchanged."""
     return filters.lookback_window(_run(spark, tables_dir, config).raw_transactions, config)
 
 
@@ -261,38 +266,46 @@ def attach_category(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def tracked_labels(spark, tables_dir, config=DEFAULT_CONFIG):
+    """The labels the report prints per dimension, with their display order."""
     return _run(spark, tables_dir, config).labels
 
 
 # --- lifecycle --------------------------------------------------------------------------------
 
 def first_purchase_month(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Each customer's earliest month with a successful purchase."""
     return lifecycle.first_purchase_month(_run(spark, tables_dir, config).transactions, config)
 
 
 def signup_month(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Each registered customer's earliest registration month."""
     return _run(spark, tables_dir, config).signups
 
 
 def active_customer_months(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Distinct customer-months with a sale, with gross amount and transaction count."""
     return lifecycle.active_customer_months(_run(spark, tables_dir, config).transactions, config)
 
 
 def bought_prev_month(spark, tables_dir, config=DEFAULT_CONFIG):
+    """For each active customer-month, whether the customer bought in the month before."""
     return lifecycle.bought_prev_month(_run(spark, tables_dir, config).transactions, config)
 
 
 def classify_segments(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Lifecycle segment of every identified buyer in every report month."""
     run = _run(spark, tables_dir, config)
     return lifecycle.classify_segments(run.transactions, run.users, config)
 
 
 def enrich_transactions(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Each successful payment of the widened window with its customer's milestones."""
     run = _run(spark, tables_dir, config)
     return lifecycle.enrich_transactions(run.transactions_with_id, run.users, config)
 
 
 def signup_first_purchase(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Each registered customer's signup month with the first purchase month, if any."""
     run = _run(spark, tables_dir, config)
     return lifecycle.signup_first_purchase(run.users, run.transactions, config)
 
@@ -305,6 +318,7 @@ def customer_months(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def cohort_retention_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Active customers per first-purchase cohort and months since the first purchase."""
     run = _run(spark, tables_dir, config)
     return cohorts.cohort_retention_matrix(lifecycle.customer_months(run.transactions, run.users, config))
 
@@ -325,75 +339,92 @@ def segment_transitions(spark, tables_dir, config=DEFAULT_CONFIG):
 # --- monthly metrics --------------------------------------------------------------------------
 
 def core_metrics(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, the 23 segment aggregates and the two prior-month bases."""
     return _run(spark, tables_dir, config).core
 
 
 def revenue_by_segment(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, gross sales and revenue by segment."""
     return core_metrics(spark, tables_dir, config).select("report_month", *metrics.REVENUE_COLUMNS)
 
 
 def transactions_by_segment(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, successful transactions in total and by segment."""
     return core_metrics(spark, tables_dir, config).select("report_month", *metrics.TRANSACTION_COLUMNS)
 
 
 def customers_by_segment(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, exact distinct buyers in total and by segment."""
     return core_metrics(spark, tables_dir, config).select(
         "report_month", "cust_total", *[c for c in metrics.CUSTOMER_COLUMNS if c != "cust_total"])
 
 
 def attach_prev_month_bases(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, the buyers and unconverted signups of the month before."""
     return metrics.attach_prev_month_bases(core_metrics(spark, tables_dir, config))
 
 
 def prev_month_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Distinct buyers of every month, keyed to the following month."""
     run = _run(spark, tables_dir, config)
     return metrics.prev_month_buyers(lifecycle.customer_month_activity(run.transactions, config))
 
 
 def prev_month_non_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Signups of every month who had not bought by its end, keyed to the following month."""
     run = _run(spark, tables_dir, config)
     return metrics.prev_month_non_buyers(run.signups, lifecycle.first_purchase_month(run.transactions, config))
 
 
 def monthly_signup_rows(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Registration rows per month inside the window."""
     return timeseries.monthly_signup_rows(_run(spark, tables_dir, config).users, config)
 
 
 def monthly_signups(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Customers per month of first registration, all time."""
     return timeseries.monthly_signups(_run(spark, tables_dir, config).signups)
 
 
 def monthly_first_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Customers per month of first purchase, all time."""
     run = _run(spark, tables_dir, config)
     return timeseries.monthly_first_buyers(lifecycle.first_purchase_month(run.transactions, config))
 
 
 def acquisition_history(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Both acquisition series (signups, first buyers) tagged by type."""
     run = _run(spark, tables_dir, config)
     return timeseries.acquisition_history(run.signups, lifecycle.first_purchase_month(run.transactions, config))
 
 
 def chronological_order(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Acquisition history in reporting order with a position column."""
     return timeseries.chronological_order(acquisition_history(spark, tables_dir, config))
 
 
 def month_spine(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Every month of the history with signups and first buyers, gaps filled with zero."""
     return timeseries.month_spine(acquisition_history(spark, tables_dir, config))
 
 
 def cumulative_totals(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Running totals of signed-up customers and of customers who have bought."""
     return timeseries.cumulative_totals(month_spine(spark, tables_dir, config))
 
 
 def attach_signups(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, the customers who first registered in it."""
     return _monthly_columns(spark, tables_dir, config, ["total_new_signups"])
 
 
 def prev_month_cumulatives(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Per report month, cumulative signups and first buyers at the end of the month before."""
     return _run(spark, tables_dir, config).prev_cumulatives
 
 
 def monthly_metrics(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Core metrics widened with signups, growth, shares, rates, cumulative bases and unit metrics."""
     return _run(spark, tables_dir, config).monthly
 
 
@@ -402,46 +433,56 @@ def _monthly_columns(spark, tables_dir, config, columns):
 
 
 def mom_growth(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Month-over-month growth of gross sales and transactions."""
     core = _run(spark, tables_dir, config).core.select("report_month", "gross_sales", "txn_total")
     return metrics.with_growth(core, ["gross_sales", "txn_total"]).select(
         "report_month", "gross_sales", "gross_sales_mom", "txn_total", "txn_total_mom")
 
 
 def segment_shares(spark, tables_dir, config=DEFAULT_CONFIG):
+    """The eighteen segment shares of revenue, buyers and transactions."""
     core = _run(spark, tables_dir, config).core
     from ..functions.expressions import share
     return core.select("report_month", *[share(a, b).alias(f"{a}_pct") for a, b in metrics.SHARE_SOURCES])
 
 
 def activation_rate(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Share of the month's new registrants who bought in the same month."""
     return _monthly_columns(spark, tables_dir, config, ["cust_new_same_month", "total_new_signups", "activation_rate"])
 
 
 def cumulative_non_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Registered customers minus customers who had bought, at the end of the month before."""
     return _monthly_columns(spark, tables_dir, config, ["cumulative_non_buyers"])
 
 
 def harvesting_activation_rate(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Share of earlier registrants without a purchase who first bought this month."""
     return _monthly_columns(spark, tables_dir, config, ["harvesting_activation_rate"])
 
 
 def new_user_share(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Share of the month's buyers who are new."""
     return _monthly_columns(spark, tables_dir, config, ["new_user_share"])
 
 
 def retention_rate(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Share of last month's buyers who bought again."""
     return _monthly_columns(spark, tables_dir, config, ["retention_rate"])
 
 
 def reactivation_rate(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Share of earlier buyers idle last month who came back."""
     return _monthly_columns(spark, tables_dir, config, ["reactivation_rate"])
 
 
 def transactions_per_customer(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Transactions per buyer for six customer groups."""
     return _monthly_columns(spark, tables_dir, config, [f"tpc_{g}" for g in metrics.UNIT_GROUPS])
 
 
 def revenue_per_user(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Revenue per buyer for six customer groups, in whole currency units."""
     return _monthly_columns(spark, tables_dir, config, [f"rpu_{g}" for g in metrics.UNIT_GROUPS])
 
 
@@ -460,26 +501,32 @@ def first_last_months(spark, tables_dir, config=DEFAULT_CONFIG, n: int = 3):
 # --- breakdowns -------------------------------------------------------------------------------
 
 def platform_raw_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Measures per month and raw marketplace name."""
     return _run(spark, tables_dir, config).platform_raw
 
 
 def category_raw_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Measures per month and raw category, through the catalogue."""
     return _run(spark, tables_dir, config).category_raw
 
 
 def platform_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Measures per month and platform label."""
     return _run(spark, tables_dir, config).platform_breakdown
 
 
 def category_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Measures per month and category label."""
     return _run(spark, tables_dir, config).category_breakdown
 
 
 def platform_breakdown_report(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Platform label measures with their growth and share of the month."""
     return _run(spark, tables_dir, config).platform_report
 
 
 def category_breakdown_report(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Category label measures with their growth and share of the month."""
     return _run(spark, tables_dir, config).category_report
 
 
@@ -519,43 +566,52 @@ def month_labels(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def metric_rows(spark, tables_dir, config=DEFAULT_CONFIG):
+    """The printed monthly metrics as labelled report rows."""
     return _run(spark, tables_dir, config, store=True).metric_rows
 
 
 def breakdown_rows(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Value, growth and share rows of every printed platform and category label."""
     return _run(spark, tables_dir, config).breakdown_rows
 
 
 def report_long(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Every report line and month in print order."""
     return _run(spark, tables_dir, config, store=True).report_long
 
 
 def report_wide(spark, tables_dir, config=DEFAULT_CONFIG):
+    """The report with one column per month."""
     return _run(spark, tables_dir, config, store=True).report_wide
 
 
 # --- checks and estimates ---------------------------------------------------------------------
 
 def dimension_values(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Distinct raw platform and category values of the window, for checking the label maps."""
     run = _run(spark, tables_dir, config)
     return quality.dimension_values(run.platform_raw, run.category_raw)
 
 
 def unmapped_platforms(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Raw marketplace names of the window that no platform label covers."""
     run = _run(spark, tables_dir, config)
     return quality.unmapped_platforms(run.platform_raw, run.platform_labels)
 
 
 def unmapped_categories(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Raw categories of the window that no category label covers."""
     run = _run(spark, tables_dir, config)
     return quality.unmapped_categories(run.category_raw, run.category_labels)
 
 
 def null_category_rows(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Aggregated category rows without a category, and their transactions."""
     return quality.null_category_rows(_run(spark, tables_dir, config).category_raw)
 
 
 def result_coverage(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Size and month range of each intermediate result, and the latest cumulative totals."""
     run = _run(spark, tables_dir, config, store=True)
     return quality.result_coverage(
         run.core, timeseries.monthly_signup_rows(run.users, config), run.platform_raw, run.category_raw,
@@ -563,20 +619,24 @@ def result_coverage(spark, tables_dir, config=DEFAULT_CONFIG):
 
 
 def approx_monthly_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Estimated distinct buyers per report month."""
     return approx.approx_monthly_buyers(_run(spark, tables_dir, config).transactions, config)
 
 
 def approx_platform_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Exact revenue and transactions with estimated buyers per month and platform label."""
     run = _run(spark, tables_dir, config)
     return approx.approx_platform_buyers(run.transactions, run.platform_labels, config)
 
 
 def approx_category_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Exact revenue and transactions with estimated buyers per month and category label."""
     run = _run(spark, tables_dir, config)
     return approx.approx_category_buyers(run.transactions, run.products, run.category_labels, config)
 
 
 def approx_segment_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Estimated distinct buyers per report month, in total and by segment."""
     return approx.approx_segment_buyers(_run(spark, tables_dir, config).lifecycle, config)
 
 
