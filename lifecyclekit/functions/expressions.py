@@ -50,16 +50,15 @@ def ts_lit(d: date) -> Column:
 
 
 def rnd(x: Column, digits: int) -> Column:
-    """Round half to even at ``digits`` decimals, the way pandas rounds.
+    """Round a double half to even at ``digits`` decimals, the way pandas rounds.
 
     Scale, round to the nearest even integer, unscale; adding 0.0 turns a
     negative zero into zero.
     """
-    x = x.cast("double")
     if digits == 0:
-        return F.rint(x) + F.lit(0.0)
+        return F.rint(x) + 0.0
     scale = float(10 ** digits)
-    return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    return F.rint(x * scale) / scale + 0.0
 
 
 def ratio(a: Column | str, b: Column | str) -> Column:
@@ -69,13 +68,13 @@ def ratio(a: Column | str, b: Column | str) -> Column:
 
 def share(a: Column | str, b: Column | str, digits: int = 2) -> Column:
     """a as a percentage of b, rounded half to even; null for a zero base."""
-    return rnd(ratio(a, b) * F.lit(100.0), digits)
+    return rnd(ratio(a, b) * 100.0, digits)
 
 
 def growth(x: Column | str, prior: Column | str, digits: int = 2) -> Column:
     """(x - prior) / |prior| * 100, rounded half to even; null when prior is 0 or null."""
     x, prior = col(x).cast("double"), col(prior).cast("double")
-    return rnd(F.try_divide(x - prior, F.abs(prior)) * F.lit(100.0), digits)
+    return rnd(F.try_divide(x - prior, F.abs(prior)) * 100.0, digits)
 
 
 def sum_or_zero(x: Column) -> Column:

@@ -201,9 +201,9 @@ def attach_month_totals(breakdown: DataFrame, totals: DataFrame) -> DataFrame:
 def breakdown_share(with_totals: DataFrame, digits: int = DEFAULT_CONFIG.share_digits) -> DataFrame:
     """Each measure as a percentage of the month's total; null for a zero total."""
     return with_totals.withColumns({
-        "revenue_share": rnd(ratio("revenue", "month_revenue") * F.lit(100.0), digits),
-        "transactions_share": rnd(ratio("transactions", "month_transactions") * F.lit(100.0), digits),
-        "customers_share": rnd(ratio("customers", "month_customers") * F.lit(100.0), digits),
+        "revenue_share": rnd(ratio("revenue", "month_revenue") * 100.0, digits),
+        "transactions_share": rnd(ratio("transactions", "month_transactions") * 100.0, digits),
+        "customers_share": rnd(ratio("customers", "month_customers") * 100.0, digits),
     })
 
 

@@ -46,7 +46,7 @@ def metric_rows(monthly: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Da
     """
     layout = metric_layout(monthly.sparkSession, config)
     columns = [c for _, c in METRIC_LAYOUT if c is not None]
-    values = monthly.select("report_month", *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+    values = monthly.selectExpr("report_month", *[f"CAST({c} AS DOUBLE) AS {c}" for c in columns]).unpivot(
         "report_month", columns, "column", "value"
     )
     return layout.join(values, "column", "left").select(*LONG_COLUMNS)
@@ -72,15 +72,13 @@ def _breakdown_layout(labels: DataFrame, config: ReportConfig) -> DataFrame:
         F.row_number().over(per_dim).alias("idx"),
         n_platform.alias("n_platform"), n_category.alias("n_category"),
     )
-    sections = F.array(*[
-        F.struct(F.lit(k).alias("k"), F.lit(dim).alias("dim"), F.lit(header).alias("header"),
-                 F.lit(measure).alias("measure"))
-        for k, (dim, header, measure) in enumerate(BREAKDOWN_SECTIONS)
-    ])
-    lines = F.array(*[
-        F.struct(F.lit(j).alias("j"), F.lit(text).alias("text"), F.lit(suffix).alias("suffix"))
-        for j, (text, suffix) in enumerate(BREAKDOWN_LINES, start=1)
-    ])
+    sections = F.expr("array({})".format(", ".join(
+        f"named_struct('k', {k}, 'dim', '{dim}', 'header', '{header}', 'measure', '{measure}')"
+        for k, (dim, header, measure) in enumerate(BREAKDOWN_SECTIONS))))
+    lines = F.expr("array({})".format(", ".join(
+        "named_struct('j', {}, 'text', {}, 'suffix', '{}')".format(
+            j, "CAST(NULL AS STRING)" if text is None else f"'{text}'", suffix)
+        for j, (text, suffix) in enumerate(BREAKDOWN_LINES, start=1))))
     per_section = indexed.select("*", F.explode(sections).alias("s")).where(F.col("s.dim") == F.col("dimension"))
     block_p = F.lit(1) + F.col("n_platform") * len(BREAKDOWN_LINES)
     block_c = F.lit(1) + F.col("n_category") * len(BREAKDOWN_LINES)
@@ -113,9 +111,9 @@ def breakdown_rows(platform_report: DataFrame, category_report: DataFrame, label
     A printed label without sales still gets its rows, with no month.
     """
     def values(report: DataFrame, dimension: str, label_col: str) -> DataFrame:
-        return report.select(
-            F.lit(dimension).alias("dimension"), F.col(label_col).alias("label"), "report_month",
-            *[F.col(c).cast("double").alias(c) for c in _VALUE_COLUMNS],
+        return report.selectExpr(
+            f"'{dimension}' AS dimension", f"{label_col} AS label", "report_month",
+            *[f"CAST({c} AS DOUBLE) AS {c}" for c in _VALUE_COLUMNS],
         ).unpivot(["dimension", "label", "report_month"], _VALUE_COLUMNS, "column", "value")
 
     all_values = values(platform_report, "platform", "platform_label").unionByName(
