@@ -65,7 +65,6 @@ SHARE_SOURCES = [
        "existing_reactivated")],
 ]
 UNIT_GROUPS = ["new_all", "new_same_month", "new_prev_month", "existing_all", "existing_retained", "existing_reactivated"]
-RATE_COLUMNS = ["activation_rate", "harvesting_activation_rate", "new_user_share", "retention_rate", "reactivation_rate"]
 
 
 def _in(segments: tuple[str, ...]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
-from ..functions.expressions import month_bucket, next_month
+from ..functions.expressions import month_bucket
 from .filters import time_range
 
 SIGNUP = "signup"
@@ -82,43 +82,7 @@ def cumulative_totals(spine: DataFrame) -> DataFrame:
     )
 
 
-def prev_month_cumulatives(report_months: DataFrame, history: DataFrame) -> DataFrame:
-    """Cumulative signups and first buyers at the end of the month before each report month.
-
-    Totals carry forward past the end of the history and are 0 before it. Each
-    report month adds a probe row at M-1 to the month series; a running sum
-    ordered by month, with the probe after that month's own counts, reads the
-    total as of M-1 without pairing months.
-    """
-    series = _split_history(history).select("month", "signups", "first_buyers", F.lit(None).cast("date").alias("probe_for"))
-    probes = report_months.select(
-        F.add_months("report_month", -1).alias("month"),
-        F.lit(0).cast("bigint").alias("signups"),
-        F.lit(0).cast("bigint").alias("first_buyers"),
-        F.col("report_month").alias("probe_for"),
-    )
-    running = (
-        Window.orderBy("month", F.col("probe_for").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        series.unionByName(probes)
-        .select(
-            "probe_for",
-            F.sum("signups").over(running).cast("bigint").alias("cum_signups_prev_month"),
-            F.sum("first_buyers").over(running).cast("bigint").alias("cum_buyers_prev_month"),
-        )
-        .where(F.col("probe_for").isNotNull())
-        .select(F.col("probe_for").alias("report_month"), "cum_signups_prev_month", "cum_buyers_prev_month")
-    )
-
-
 def chronological_order(history: DataFrame) -> DataFrame:
     """Acquisition history sorted by type then month, with an explicit position."""
     position = Window.orderBy("type", "month")
     return history.select("type", "month", "n", F.row_number().over(position).cast("bigint").alias("position"))
-
-
-def shift_to_next_month(df: DataFrame, month: str, value: str, alias: str) -> DataFrame:
-    """Key a monthly value to the following month."""
-    return df.select(next_month(month).alias("report_month"), F.col(value).alias(alias))
