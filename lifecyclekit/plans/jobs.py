@@ -33,11 +33,12 @@ class LifecycleRun:
     """The intermediate results of one report run over one set of tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
-                 store: bool = False):
+                 store: bool = False, lifecycle_path: str | None = None):
         self.spark = spark
         self.source = TableSource(spark, tables_dir)
         self.config = config
-        self.store = store
+        self.store = store or lifecycle_path is not None
+        self.lifecycle_path = lifecycle_path
 
     # inputs
     @cached_property
@@ -75,6 +76,11 @@ class LifecycleRun:
 
     @cached_property
     def lifecycle(self) -> DataFrame:
+        """The all-time lifecycle table: read from ``lifecycle_path`` when given
+        (as stored by ``customer_months``), else computed and, with ``store``,
+        stored in the shared folder."""
+        if self.lifecycle_path:
+            return self.spark.read.parquet(self.lifecycle_path)
         table = lifecycle.lifecycle_months(self.transactions, self.users, self.config)
         return store_in_shared_dir(table, "lifecycle_months") if self.store else table
 
@@ -310,11 +316,22 @@ def signup_first_purchase(spark, tables_dir, config=DEFAULT_CONFIG):
     return lifecycle.signup_first_purchase(run.users, run.transactions, config)
 
 
-def customer_months(spark, tables_dir, config=DEFAULT_CONFIG):
-    """The all-time lifecycle table, stored in the shared folder for reuse."""
+def customer_months(spark, tables_dir, config=DEFAULT_CONFIG, table_path: str | None = None):
+    """The all-time lifecycle table, stored for reuse, one row per buyer and active month.
+
+    The stored table at ``table_path`` (default: a new folder of the shared
+    folder) also keeps one row per month for payments without a customer id,
+    so the monthly metrics and the report can read it instead of recomputing
+    it: pass the path as ``lifecycle_path`` to ``LifecycleRun`` or the report
+    jobs. The returned rows are the identified buyers only.
+    """
+    from ..sources.storage import new_folder, shared_dir, store_table
     run = _run(spark, tables_dir, config)
-    table = lifecycle.customer_months(run.transactions, run.users, config)
-    return store_in_shared_dir(table, "customer_months")
+    path = table_path or new_folder(shared_dir(spark), "customer_months")
+    stored = store_table(lifecycle.lifecycle_months(run.transactions, run.users, config), path)
+    return stored.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "report_month", F.col("revenue").cast("double").alias("revenue"), "n_txn",
+        "first_purchase_month", "signup_month", "bought_prev_month", "segment")
 
 
 def cohort_retention_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -652,14 +669,16 @@ def _report_path(spark: SparkSession, output_path: str | None) -> str:
     return f"{new_folder(shared_dir(spark), 'reports')}/{REPORT_FILE}"
 
 
-def monthly_lifecycle_report(spark, tables_dir, config=DEFAULT_CONFIG, output_path: str | None = None):
+def monthly_lifecycle_report(spark, tables_dir, config=DEFAULT_CONFIG, output_path: str | None = None,
+                             lifecycle_path: str | None = None):
     """The whole monthly job: lifecycle metrics and breakdowns written as the wide CSV report.
 
     Returns the wide report as written. Without ``output_path`` the file goes
-    to a new folder under the session's shared folder.
+    to a new folder under the session's shared folder. ``lifecycle_path``
+    reuses a lifecycle table stored by ``customer_months``.
     """
     from ..sources.export import report_csv_export as write_csv
-    run = _run(spark, tables_dir, config, store=True)
+    run = LifecycleRun(spark, tables_dir, config, store=True, lifecycle_path=lifecycle_path)
     wide = store_in_shared_dir(run.report_wide, "report_wide")
     write_csv(wide, _report_path(spark, output_path))
     return wide

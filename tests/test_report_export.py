@@ -56,3 +56,14 @@ def test_long_report_sections(spark, data_dir):
         "Platform Breakdown - Revenue", "Platform Breakdown - Transactions", "Platform Breakdown - Users",
         "Category Breakdown - Revenue", "Category Breakdown - Transactions", "Category Breakdown - Users",
     ]
+
+
+def test_report_reuses_a_stored_lifecycle_table(spark, data_dir, tmp_path, written):
+    folder = f"{data_dir}/sf0.01"
+    stored = str(tmp_path / "lifecycle")
+    buyers = jobs.customer_months(spark, folder, table_path=stored)
+    assert buyers.where("customer_id IS NULL").count() == 0
+    assert spark.read.parquet(stored).where("customer_id IS NULL").count() > 0
+    _, wide, _ = written
+    again = jobs.monthly_lifecycle_report(spark, folder, output_path=str(tmp_path / "again.csv"), lifecycle_path=stored)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, wide.collect()))
