@@ -67,3 +67,14 @@ def test_report_reuses_a_stored_lifecycle_table(spark, data_dir, tmp_path, writt
     _, wide, _ = written
     again = jobs.monthly_lifecycle_report(spark, folder, output_path=str(tmp_path / "again.csv"), lifecycle_path=stored)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, wide.collect()))
+
+
+def test_other_rows_printed_on_request(spark, data_dir):
+    from dataclasses import replace
+
+    from lifecyclekit.config import DEFAULT_CONFIG
+    wide = jobs.report_wide(spark, f"{data_dir}/sf0.01", replace(DEFAULT_CONFIG, include_other=True))
+    rows = wide.orderBy("row_order").collect()
+    assert len(rows) == 258 + 6 * 3
+    others = [r for r in rows if r.Metric == "Other"]
+    assert len(others) == 6 and all(any(v is not None for v in list(r)[2:]) for r in others)
