@@ -31,9 +31,10 @@ MEASURES = ("revenue", "transactions", "customers")
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of ``df`` (from file sizes and column widths), if known."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def broadcastable(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
