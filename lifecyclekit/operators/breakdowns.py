@@ -247,22 +247,40 @@ def tracked_labels(platform_labels: DataFrame, category_labels: DataFrame,
     )
 
 
-def platform_segment_breakdown(transactions: DataFrame, platform_labels: DataFrame, segments: DataFrame,
-                               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Revenue, transactions and buyers per month, platform label and lifecycle segment.
+def _by_segment(rows: DataFrame, label: str, segments: DataFrame) -> DataFrame:
+    """Measures per month, label and segment from rows with ``amount`` and ``n_txn``.
 
-    ``segments`` has one row per (customer_id, report_month) with its
-    ``segment``. Payments are first aggregated to (month, label, customer), so
-    the join with the segments meets two aggregated tables on
-    (customer, month); payments without a customer id are ``unknown``.
+    Rows are first aggregated to (month, label, customer), so the join with
+    the segments meets two aggregated tables on (customer, month); payments
+    without a customer id are ``unknown``.
     """
-    sales = map_platform(window_sales(transactions, config, "marketplace_name"), platform_labels, config.other_label)
-    per_customer = sales.groupBy("report_month", "platform_label", "customer_id").agg(
-        sum_or_zero(F.col("amount")).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+    per_customer = rows.groupBy("report_month", label, "customer_id").agg(
+        sum_or_zero(F.col("amount")).alias("revenue"), F.sum("n_txn").alias("transactions"))
     joined = per_customer.join(segments.select("customer_id", "report_month", "segment"),
                                ["customer_id", "report_month"], "left")
-    return joined.groupBy("report_month", "platform_label", F.coalesce("segment", F.lit("unknown")).alias("segment")).agg(
+    return joined.groupBy("report_month", label, F.coalesce("segment", F.lit("unknown")).alias("segment")).agg(
         sum_or_zero(F.col("revenue")).cast("double").alias("revenue"),
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.count("customer_id").cast("bigint").alias("customers"),
     )
+
+
+def platform_segment_breakdown(transactions: DataFrame, platform_labels: DataFrame, segments: DataFrame,
+                               config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Revenue, transactions and buyers per month, platform label and lifecycle segment.
+
+    ``segments`` has one row per (customer_id, report_month) with its ``segment``.
+    """
+    sales = map_platform(window_sales(transactions, config, "marketplace_name"), platform_labels, config.other_label)
+    return _by_segment(sales.withColumn("n_txn", F.lit(1).cast("bigint")), "platform_label", segments)
+
+
+def category_segment_breakdown(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
+                               segments: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Revenue, transactions and buyers per month, category label and lifecycle segment.
+
+    Payments are paired with the catalogue as in the category breakdown, so a
+    variant listed twice counts twice.
+    """
+    rows = map_category(_category_rows(transactions, products, config), category_labels, config.other_label)
+    return _by_segment(rows, "category_label", segments)

@@ -555,6 +555,14 @@ def platform_segment_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
     return breakdowns.platform_segment_breakdown(run.transactions, run.platform_labels, segments, config)
 
 
+def category_segment_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
+    """Revenue, transactions and buyers per month, category label and lifecycle segment."""
+    run = _run(spark, tables_dir, config)
+    segments = lifecycle.in_report_months(
+        lifecycle.lifecycle_months(run.transactions, run.users, config, include_unidentified=False), config)
+    return breakdowns.category_segment_breakdown(run.transactions, run.products, run.category_labels, segments, config)
+
+
 def breakdown_growth(spark, tables_dir, config=DEFAULT_CONFIG):
     """Growth of each platform label's measures against the month before."""
     growth = breakdowns.breakdown_growth(_run(spark, tables_dir, config).platform_breakdown, "platform_label")

@@ -1,0 +1,6 @@
+SELECT w.m AS report_month, coalesce(cl.category_label, 'Other') AS category_label, coalesce(s.segment, 'unknown') AS segment,
+       CAST(coalesce(sum(w.amount), 0) AS DOUBLE) AS revenue, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT w.customer_id) AS BIGINT) AS customers
+FROM wc w LEFT JOIN category_labels cl ON cl.transformed_category = w.category_raw
+          LEFT JOIN seg_months s ON s.customer_id = w.customer_id AND s.m = w.m
+GROUP BY 1, 2, 3
