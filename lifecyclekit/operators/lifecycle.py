@@ -186,7 +186,10 @@ def enrich_transactions(transactions: DataFrame, users: DataFrame, config: Repor
     all-time lifecycle table joined on (customer, month); payments without a
     customer id get nulls.
     """
-    milestones = lifecycle_months(transactions, users, config, include_unidentified=False).select(
+    # Milestones come from all history; only the widened window's months can
+    # match a payment, so the join side is cut to them after the window ran.
+    widened = (F.col("report_month") >= F.lit(config.lookback_start)) & (F.col("report_month") < F.lit(config.lookback_end))
+    milestones = lifecycle_months(transactions, users, config, include_unidentified=False).where(widened).select(
         "customer_id", "report_month", "first_purchase_month", "signup_month", "bought_prev_month"
     )
     rows = successful_transactions(lookback_window(transactions, config), config.success_status).select(
