@@ -1,0 +1,72 @@
+"""Randomly generated tables full of odd rows give the same results as the
+reference SQL. The rows are made up for the test from a fixed seed."""
+
+from __future__ import annotations
+
+import random
+from datetime import datetime, timedelta
+
+import duckdb
+import pytest
+
+from helpers import same_rows, write_tables
+from lifecyclekit.plans import jobs
+from lifecyclekit.reference_sql import reference_queries
+
+SQL = reference_queries()
+QUERIES = [
+    "core_metrics", "classify_segments", "customer_months", "prev_month_cumulatives", "segment_shares",
+    "reactivation_rate", "harvesting_activation_rate", "platform_breakdown_report", "category_breakdown_report",
+    "acquisition_history", "month_spine", "enrich_transactions", "segment_transitions", "cohort_revenue_matrix",
+]
+STATUSES = ["SUCCESS"] * 6 + ["FAILED", "PENDING", "success", "SUCCESS ", None]
+PLATFORMS = [f"mp-{i:02d}" for i in range(12)] + ["MP-07", "mp-07 ", None]
+CATEGORIES = [f"cat-{i:02d}" for i in range(16)] + ["Cat-01", None]
+
+
+def random_tables(seed: int):
+    rng = random.Random(seed)
+    customers = [f"c{i}" for i in range(40)] + [None]
+    start = datetime(2023, 6, 1)
+
+    def moment():
+        if rng.random() < 0.1:
+            month = start + timedelta(days=31 * rng.randrange(0, 36))
+            first = month.replace(day=1)
+            return first if rng.random() < 0.5 else first - timedelta(microseconds=1)
+        return start + timedelta(seconds=rng.randrange(0, 3 * 365 * 86400))
+
+    transactions = []
+    for i in range(600):
+        price = rng.choice([None, 0.0, -5.0] + [float(rng.randrange(1, 500))] * 8)
+        row = (i + 1, rng.choice(customers), moment(), rng.choice(STATUSES), price,
+               rng.choice([None, 1.0, 2.5]), rng.choice([None, None, 3.0]), rng.choice(PLATFORMS),
+               rng.choice([None, 99] + list(range(1, 21))))
+        transactions.append(row)
+        if rng.random() < 0.05:
+            transactions.append(row)
+    users = [(c, (start + timedelta(days=rng.randrange(-200, 900))).isoformat(sep=" "))
+             for c in customers[:30] for _ in range(rng.choice([1, 1, 2]))]
+    users += [("C1", "2024-01-01 00:00:00"), ("c2 ", "2023-01-01 00:00:00")]
+    products = [(v, rng.choice(CATEGORIES), f"variant {v}") for v in range(1, 21)]
+    products += [(3, products[2][1], "variant 3 again"), (4, "cat-05", "variant 4 elsewhere")]
+    return transactions, users, products
+
+
+@pytest.fixture(scope="module", params=[1, 2])
+def tables(request, spark, tmp_path_factory):
+    transactions, users, products = random_tables(request.param)
+    folder = str(tmp_path_factory.mktemp(f"random{request.param}"))
+    write_tables(spark, folder, transactions, users, products)
+    con = duckdb.connect()
+    for t in ("transactions", "users", "products", "platform_labels", "category_labels"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_random_tables_match_reference_sql(spark, tables, name):
+    folder, con = tables
+    result = getattr(jobs, name)(spark, folder)
+    ok, why = same_rows([tuple(r) for r in result.collect()], con.sql(SQL[name]).fetchall())
+    assert ok, why
