@@ -1,0 +1,89 @@
+-- The whole monthly table: core metrics, signups, cumulative bases, growth against the
+-- calendar month before, shares, rates and unit metrics.
+SELECT c.report_month,
+       c.gross_sales,
+       c.rev_new_same_month,
+       c.rev_new_prev_month,
+       c.rev_new_all,
+       c.rev_existing_retained,
+       c.rev_existing_reactivated,
+       c.rev_existing_all,
+       c.txn_total,
+       c.txn_new_same_month,
+       c.txn_new_prev_month,
+       c.txn_harvested_new,
+       c.txn_new_all,
+       c.txn_existing_retained,
+       c.txn_existing_reactivated,
+       c.txn_existing_all,
+       c.cust_new_same_month,
+       c.cust_new_prev_month,
+       c.cust_harvested_new,
+       c.cust_new_all,
+       c.cust_existing_retained,
+       c.cust_existing_reactivated,
+       c.cust_existing_all,
+       c.cust_total,
+       c.prev_month_total_buyers,
+       c.prev_month_non_buyers_from_signups,
+       c.total_new_signups,
+       c.cum_signups_prev_month,
+       c.cum_buyers_prev_month,
+       round_even(((CAST(c.gross_sales AS DOUBLE) - CAST(p.gross_sales AS DOUBLE)) / nullif(abs(CAST(p.gross_sales AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS gross_sales_mom,
+       round_even(((CAST(c.rev_new_all AS DOUBLE) - CAST(p.rev_new_all AS DOUBLE)) / nullif(abs(CAST(p.rev_new_all AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_all_mom,
+       round_even(((CAST(c.rev_new_same_month AS DOUBLE) - CAST(p.rev_new_same_month AS DOUBLE)) / nullif(abs(CAST(p.rev_new_same_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_same_month_mom,
+       round_even(((CAST(c.rev_new_prev_month AS DOUBLE) - CAST(p.rev_new_prev_month AS DOUBLE)) / nullif(abs(CAST(p.rev_new_prev_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_prev_month_mom,
+       round_even(((CAST(c.rev_existing_all AS DOUBLE) - CAST(p.rev_existing_all AS DOUBLE)) / nullif(abs(CAST(p.rev_existing_all AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_all_mom,
+       round_even(((CAST(c.rev_existing_retained AS DOUBLE) - CAST(p.rev_existing_retained AS DOUBLE)) / nullif(abs(CAST(p.rev_existing_retained AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_retained_mom,
+       round_even(((CAST(c.rev_existing_reactivated AS DOUBLE) - CAST(p.rev_existing_reactivated AS DOUBLE)) / nullif(abs(CAST(p.rev_existing_reactivated AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_reactivated_mom,
+       round_even(((CAST(c.total_new_signups AS DOUBLE) - CAST(p.total_new_signups AS DOUBLE)) / nullif(abs(CAST(p.total_new_signups AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS total_new_signups_mom,
+       round_even(((CAST(c.cust_new_same_month AS DOUBLE) - CAST(p.cust_new_same_month AS DOUBLE)) / nullif(abs(CAST(p.cust_new_same_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_same_month_mom,
+       round_even(((CAST(c.cust_new_prev_month AS DOUBLE) - CAST(p.cust_new_prev_month AS DOUBLE)) / nullif(abs(CAST(p.cust_new_prev_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_prev_month_mom,
+       round_even(((CAST(c.cust_existing_all AS DOUBLE) - CAST(p.cust_existing_all AS DOUBLE)) / nullif(abs(CAST(p.cust_existing_all AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_all_mom,
+       round_even(((CAST(c.cust_existing_retained AS DOUBLE) - CAST(p.cust_existing_retained AS DOUBLE)) / nullif(abs(CAST(p.cust_existing_retained AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_retained_mom,
+       round_even(((CAST(c.cust_existing_reactivated AS DOUBLE) - CAST(p.cust_existing_reactivated AS DOUBLE)) / nullif(abs(CAST(p.cust_existing_reactivated AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_reactivated_mom,
+       round_even(((CAST(c.txn_total AS DOUBLE) - CAST(p.txn_total AS DOUBLE)) / nullif(abs(CAST(p.txn_total AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_total_mom,
+       round_even(((CAST(c.txn_new_all AS DOUBLE) - CAST(p.txn_new_all AS DOUBLE)) / nullif(abs(CAST(p.txn_new_all AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_all_mom,
+       round_even(((CAST(c.txn_new_same_month AS DOUBLE) - CAST(p.txn_new_same_month AS DOUBLE)) / nullif(abs(CAST(p.txn_new_same_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_same_month_mom,
+       round_even(((CAST(c.txn_new_prev_month AS DOUBLE) - CAST(p.txn_new_prev_month AS DOUBLE)) / nullif(abs(CAST(p.txn_new_prev_month AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_prev_month_mom,
+       round_even(((CAST(c.txn_harvested_new AS DOUBLE) - CAST(p.txn_harvested_new AS DOUBLE)) / nullif(abs(CAST(p.txn_harvested_new AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_harvested_new_mom,
+       round_even(((CAST(c.txn_existing_all AS DOUBLE) - CAST(p.txn_existing_all AS DOUBLE)) / nullif(abs(CAST(p.txn_existing_all AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_all_mom,
+       round_even(((CAST(c.txn_existing_retained AS DOUBLE) - CAST(p.txn_existing_retained AS DOUBLE)) / nullif(abs(CAST(p.txn_existing_retained AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_retained_mom,
+       round_even(((CAST(c.txn_existing_reactivated AS DOUBLE) - CAST(p.txn_existing_reactivated AS DOUBLE)) / nullif(abs(CAST(p.txn_existing_reactivated AS DOUBLE)), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_reactivated_mom,
+       round_even((CAST(c.rev_new_all AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_all_pct,
+       round_even((CAST(c.rev_existing_all AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_all_pct,
+       round_even((CAST(c.rev_new_same_month AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_same_month_pct,
+       round_even((CAST(c.rev_new_prev_month AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_new_prev_month_pct,
+       round_even((CAST(c.rev_existing_retained AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_retained_pct,
+       round_even((CAST(c.rev_existing_reactivated AS DOUBLE) / nullif(CAST(c.gross_sales AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS rev_existing_reactivated_pct,
+       round_even((CAST(c.cust_new_same_month AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_same_month_pct,
+       round_even((CAST(c.cust_new_prev_month AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_new_prev_month_pct,
+       round_even((CAST(c.cust_existing_all AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_all_pct,
+       round_even((CAST(c.cust_existing_retained AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_retained_pct,
+       round_even((CAST(c.cust_existing_reactivated AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS cust_existing_reactivated_pct,
+       round_even((CAST(c.txn_new_all AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_all_pct,
+       round_even((CAST(c.txn_new_same_month AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_same_month_pct,
+       round_even((CAST(c.txn_new_prev_month AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_new_prev_month_pct,
+       round_even((CAST(c.txn_harvested_new AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_harvested_new_pct,
+       round_even((CAST(c.txn_existing_all AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_all_pct,
+       round_even((CAST(c.txn_existing_retained AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_retained_pct,
+       round_even((CAST(c.txn_existing_reactivated AS DOUBLE) / nullif(CAST(c.txn_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS txn_existing_reactivated_pct,
+       c.cumulative_non_buyers,
+       round_even((CAST(c.cust_new_same_month AS DOUBLE) / nullif(CAST(c.total_new_signups AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS activation_rate,
+       round_even((CAST(c.cust_new_prev_month + c.cust_harvested_new AS DOUBLE) / nullif(CAST(c.cumulative_non_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS harvesting_activation_rate,
+       round_even((CAST(c.cust_new_all AS DOUBLE) / nullif(CAST(c.cust_total AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS new_user_share,
+       round_even((CAST(c.cust_existing_retained AS DOUBLE) / nullif(CAST(c.prev_month_total_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS retention_rate,
+       round_even((CAST(c.cust_existing_reactivated AS DOUBLE) / nullif(CAST(c.cum_buyers_prev_month - c.prev_month_total_buyers AS DOUBLE), 0)) * 100.0 * 100.0, 0) / 100.0 + 0.0 AS reactivation_rate,
+       round_even((CAST(c.txn_new_all AS DOUBLE) / nullif(CAST(c.cust_new_all AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_all,
+       round_even((CAST(c.txn_new_same_month AS DOUBLE) / nullif(CAST(c.cust_new_same_month AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_same_month,
+       round_even((CAST(c.txn_new_prev_month AS DOUBLE) / nullif(CAST(c.cust_new_prev_month AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_new_prev_month,
+       round_even((CAST(c.txn_existing_all AS DOUBLE) / nullif(CAST(c.cust_existing_all AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_all,
+       round_even((CAST(c.txn_existing_retained AS DOUBLE) / nullif(CAST(c.cust_existing_retained AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_retained,
+       round_even((CAST(c.txn_existing_reactivated AS DOUBLE) / nullif(CAST(c.cust_existing_reactivated AS DOUBLE), 0)) * 10.0, 0) / 10.0 + 0.0 AS tpc_existing_reactivated,
+       round_even(CAST(c.rev_new_all AS DOUBLE) / nullif(CAST(c.cust_new_all AS DOUBLE), 0), 0) + 0.0 AS rpu_new_all,
+       round_even(CAST(c.rev_new_same_month AS DOUBLE) / nullif(CAST(c.cust_new_same_month AS DOUBLE), 0), 0) + 0.0 AS rpu_new_same_month,
+       round_even(CAST(c.rev_new_prev_month AS DOUBLE) / nullif(CAST(c.cust_new_prev_month AS DOUBLE), 0), 0) + 0.0 AS rpu_new_prev_month,
+       round_even(CAST(c.rev_existing_all AS DOUBLE) / nullif(CAST(c.cust_existing_all AS DOUBLE), 0), 0) + 0.0 AS rpu_existing_all,
+       round_even(CAST(c.rev_existing_retained AS DOUBLE) / nullif(CAST(c.cust_existing_retained AS DOUBLE), 0), 0) + 0.0 AS rpu_existing_retained,
+       round_even(CAST(c.rev_existing_reactivated AS DOUBLE) / nullif(CAST(c.cust_existing_reactivated AS DOUBLE), 0), 0) + 0.0 AS rpu_existing_reactivated
+FROM wide c LEFT JOIN wide p ON p.report_month = CAST(c.report_month - INTERVAL 1 MONTH AS DATE)
