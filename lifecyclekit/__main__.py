@@ -15,7 +15,19 @@ import argparse
 from pyspark.sql import SparkSession
 
 from .config import ReportConfig
-from .plans import jobs
+from .plans import jobs, rerun
+from .streaming import jobs as stream_jobs
+
+
+def find_job(name: str):
+    """The job function called ``name`` in the batch, rerun or streaming jobs."""
+    if not name or name.startswith("_"):
+        return None
+    for module in (jobs, rerun, stream_jobs):
+        job = getattr(module, name, None)
+        if callable(job) and getattr(job, "__module__", "") == module.__name__:
+            return job
+    return None
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,8 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.monthly_lifecycle_report(spark, args.tables, config, output_path=args.output,
                                       lifecycle_path=args.lifecycle)
         return
-    job = getattr(jobs, args.name or "", None)
-    if job is None or not callable(job) or args.name.startswith("_"):
+    job = find_job(args.name or "")
+    if job is None:
         parser.error(f"unknown job {args.name!r}")
     result = job(spark, args.tables, config)
     if args.output:
