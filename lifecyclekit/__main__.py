@@ -11,6 +11,7 @@ is given.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,10 @@ def find_job(name: str):
         return None
     for module in (jobs, rerun, stream_jobs):
         job = getattr(module, name, None)
-        if callable(job) and getattr(job, "__module__", "") == module.__name__:
-            return job
+        if inspect.isfunction(job) and job.__module__ == module.__name__:
+            params = list(inspect.signature(job).parameters)
+            if params[:2] == ["spark", "tables_dir"]:
+                return job
     return None
 
 
