@@ -25,9 +25,9 @@ from .ledger import latest, payment_stream, read_log, run_to_log
 TRANSACTIONS_FILE = "transactions.parquet"
 
 
-def stream_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Stable state folder of ``job`` over ``tables_dir`` in the shared folder."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+def stream_folder(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Stable state folder of ``job`` over ``source_dir`` in the shared folder."""
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/streams/{job}/{key}"
 
 
