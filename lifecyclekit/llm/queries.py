@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from lifecyclekit.llm import chat_perspectives, exact_dedup, sharding, url_rules, warc
+from pyspark.sql import functions as F
+
+from lifecyclekit.llm import (
+    chat_perspectives,
+    decontamination,
+    exact_dedup,
+    language_id,
+    sharding,
+    url_rules,
+    warc,
+)
 from lifecyclekit.sources.storage import new_folder, shared_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -48,3 +57,20 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(shared_dir(spark), "page-archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder, payloads=False).drop("payload")
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    A quarter, chosen by the checksum of the id, is held out of the learning
+    so that the predictions can be judged on it.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2)
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the share of it that was found."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
