@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lifecyclekit.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    piece_sampling,
     sharding,
     url_rules,
     warc,
@@ -74,3 +77,15 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the share of it that was found."""
     return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of every document, and whether it decodes to the text.
+
+    The vocabulary is ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    return piece_sampling.encode(_table(spark, tables_dir, "documents"), piece_model())
+
+
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

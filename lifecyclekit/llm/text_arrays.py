@@ -62,14 +62,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, words: np.ndarray = PLAIN_
     folded = words[data]
     inside = np.zeros(len(data) + 1, "?")
     inside[:-1] = folded != 0
-    change = np.empty(len(data) + 1, "?")
-    change[0] = inside[0]
-    change[1:] = inside[1:] != inside[:-1]
-    edges = bounds[1:-1]  # a word also ends where its text does
-    edges = edges[(edges > 0) & (edges < len(data))]
-    edges = np.unique(edges[inside[edges] & inside[edges - 1]])
-    starts = np.union1d(np.flatnonzero(change & inside), edges)
-    stops = np.union1d(np.flatnonzero(change & ~inside), edges)
+    begins, ends = inside.copy(), np.zeros(len(data) + 1, "?")
+    begins[1:] &= ~inside[:-1]
+    ends[1:] = inside[:-1] & ~inside[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word also ends where its text does
+    edges = edges[inside[edges] & inside[edges - 1]]
+    begins[edges] = ends[edges] = True
+    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
     return span_hashes(folded.astype("u8"), starts, stops), np.searchsorted(bounds, starts, side="right") - 1
 
 
