@@ -14,6 +14,7 @@ from lifecyclekit.llm import (
     language_id,
     piece_sampling,
     sharding,
+    shingle_join,
     url_rules,
     warc,
 )
@@ -89,3 +90,8 @@ def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that links of at least 85 % common four-word shingles connect."""
+    return shingle_join.find_components(_table(spark, tables_dir, "documents"), size=4, percent=85)
