@@ -13,6 +13,7 @@ from lifecyclekit.llm import (
     exact_dedup,
     language_id,
     piece_sampling,
+    repeated_text,
     sharding,
     shingle_join,
     url_rules,
@@ -95,3 +96,8 @@ def piece_model() -> str:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that links of at least 85 % common four-word shingles connect."""
     return shingle_join.find_components(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier."""
+    return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")

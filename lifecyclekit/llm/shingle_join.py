@@ -6,7 +6,8 @@ threshold. No link between different sets is lost:
 1. Documents with equal sets are taken together.
 2. Two linked sets must share one of the first few shingles of each, in any
    common order. Shingles that very many documents have come last in it.
-   Documents that share such a shingle form a block; equal blocks count once.
+   Documents that share such a shingle form a block, without those whose sets
+   are too small or too large to link to any other; equal blocks count once.
 3. In each block the shingles' inverted lists are searched for documents that
    occur often enough. The short lists are merged; the longest, which can't
    decide alone, are only probed by binary search for the documents found.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from lifecyclekit.llm.text_arrays import PLAIN_WORDS, mixed, shingle_hashes, slices, text_bytes, word_hashes
 from lifecyclekit.sources.storage import store_in_shared_dir
 
-FREQUENT_SHARE = 0.005
+FREQUENT_SHARE = 0.0001
 BLOCK_ROWS = 4000
 
 
@@ -55,28 +56,6 @@ def overlap_needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return (size * percent + 99) // 100
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that about ``FREQUENT_SHARE`` of the documents have, or more, sorted.
-
-    At most mean set size / ``FREQUENT_SHARE`` of them exist. They only set
-    the order of shingles, so the result does not depend on which are found.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = np.sort(np.concatenate(shingle_sets(part.column("text"), size)))
-                starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else found.astype("i8")
-                counts = np.diff(starts, append=len(found))
-                often = counts >= max(8, 2 * FREQUENT_SHARE * part.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[starts[often]].view("i8")), pa.array(counts[often])], ["shingle", "documents"])
-
-    least = max(8, docs.count() * FREQUENT_SHARE)
-    rows = docs.select("text").mapInArrow(count, "shingle long, documents long").groupBy("shingle").agg(
-        F.sum("documents").alias("documents")).where(F.col("documents") >= least).select("shingle")
-    return np.sort(rows.toArrow().column("shingle").to_numpy().view("u8"))
-
-
 def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """``doc_id, n_shingles, set_hash, first_shingles`` of every document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,14 +77,29 @@ def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
     return docs.mapInArrow(read, "doc_id long, n_shingles long, set_hash binary, first_shingles array<long>")
 
 
-def blocks_of(postings: DataFrame) -> DataFrame:
+def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
+    """Shingles that are among the first of many documents when hashes alone set the order, sorted.
+
+    At most mean set size / ``FREQUENT_SHARE`` of them exist. They only set
+    the order of shingles, so the result does not depend on which are found.
+    """
+    least = max(10, docs.count() * FREQUENT_SHARE)
+    found = (
+        read_sets(docs, size, percent, np.empty(0, "u8")).select(F.explode("first_shingles").alias("shingle"))
+        .groupBy("shingle").count().where(F.col("count") >= least).select("shingle")
+    )
+    return np.sort(found.toArrow().column("shingle").to_numpy().view("u8"))
+
+
+def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
     """``block, doc_id``: the documents that share a shingle, each set of documents once.
 
-    ``postings`` are ``shingle, doc_id``. A set of more than ``BLOCK_ROWS``
+    ``postings`` are ``shingle, n_shingles, doc_id``. A set of more than ``BLOCK_ROWS``
     documents becomes several blocks, one for every two parts of it.
     """
-    def collect(shingles: np.ndarray, docs: np.ndarray, seen: set) -> Iterator[tuple[int, np.ndarray]]:
-        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    def collect(shingles: np.ndarray, sizes: np.ndarray, docs: np.ndarray, seen: set) -> Iterator[tuple[int, np.ndarray]]:
+        far = sizes[:-1] < overlap_needed(sizes[1:], percent)  # sizes ascend, so nobody links across such a gap
+        starts = np.flatnonzero(np.append(True, (shingles[1:] != shingles[:-1]) | far))
         counts = np.diff(starts, append=len(shingles))
         names = np.add.reduceat(mixed(docs.view("u8") + np.uint64(1)), starts)
         for i in np.flatnonzero(counts > 1):
@@ -123,27 +117,29 @@ def blocks_of(postings: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
-        waiting = [], []
+        waiting: list[tuple] = []
 
-        def rows(shingles: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
-            found = list(collect(shingles, docs, seen)) if len(docs) else []
+        def rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+            columns = [np.concatenate(c) for c in zip(*parts)]
+            found = list(collect(*columns, seen)) if len(columns[0]) else []
             if found:
                 names = np.repeat(np.array([n for n, _ in found], "u8").view("i8"), [len(d) for _, d in found])
                 yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate([d for _, d in found]))],
                                                  ["block", "doc_id"])
 
         for batch in batches:
-            shingles, docs = (batch.column(c).to_numpy() for c in ("shingle", "doc_id"))
-            last = int(np.searchsorted(shingles, shingles[-1])) if len(shingles) else 0
-            if last or waiting[0] and len(shingles) and waiting[0][-1][-1] != shingles[0]:
-                yield from rows(np.concatenate([*waiting[0], shingles[:last]]), np.concatenate([*waiting[1], docs[:last]]))
-                waiting = [], []
-            waiting[0].append(shingles[last:])
-            waiting[1].append(docs[last:])
-        if waiting[0]:
-            yield from rows(np.concatenate(waiting[0]), np.concatenate(waiting[1]))
-
-    return postings.repartition("shingle").sortWithinPartitions("shingle", "doc_id").mapInArrow(
+            now = [batch.column(c).to_numpy() for c in ("shingle", "n_shingles", "doc_id")]
+            if not batch.num_rows:
+                continue
+            last = int(np.searchsorted(now[0], now[0][-1]))  # the last shingle may go on in the next batch
+            if last or waiting and waiting[-1][0][-1] != now[0][0]:
+                yield from rows([*waiting, tuple(c[:last] for c in now)])
+                waiting = []
+            waiting.append(tuple(c[last:] for c in now))
+        if waiting:
+            yield from rows(waiting)
+
+    return postings.repartition("shingle").sortWithinPartitions("shingle", "n_shingles", "doc_id").mapInArrow(
         gather, "block long, doc_id long").distinct()
 
 
@@ -241,15 +237,16 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = store_in_shared_dir(read_sets(rows, size, percent, frequent_shingles(rows, size)), "shingle-sets")
+    sets = store_in_shared_dir(read_sets(rows, size, percent, frequent_shingles(rows, size, percent)), "shingle-sets")
     classes = store_in_shared_dir(
         sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
-        .agg(F.min("doc_id").alias("first_id"), F.first("first_shingles").alias("first_shingles")), "equal-sets")
-    blocks = store_in_shared_dir(
-        blocks_of(classes.select(F.explode("first_shingles").alias("shingle"), F.col("first_id").alias("doc_id"))), "blocks")
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+             F.first("first_shingles").alias("first_shingles")), "equal-sets")
+    postings = classes.select(F.explode("first_shingles").alias("shingle"), "n_shingles", F.col("first_id").alias("doc_id"))
+    blocks = store_in_shared_dir(blocks_of(postings, percent), "blocks")
     wanted = blocks.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
     members = rows.join(wanted, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "text")
-    components = connect(find_links(members.dropDuplicates(["block", "doc_id"]), size, percent))
+    components = connect(find_links(members, size, percent))
     named = classes.select("set_hash", "first_id").join(
         components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "set_hash", F.coalesce("component", "first_id").alias("component_id"))
