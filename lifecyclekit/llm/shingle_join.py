@@ -7,7 +7,7 @@ threshold. No link between different sets is lost:
 2. Two linked sets must share one of the first few shingles of each, in any
    common order. Shingles that very many documents have come last in it.
    Documents that share such a shingle form a block, without those whose sets
-   are too small or too large to link to any other; equal blocks count once.
+   are too small or too large to link to any other.
 3. In each block the shingles' inverted lists are searched for documents that
    occur often enough. The short lists are merged; the longest, which can't
    decide alone, are only probed by binary search for the documents found.
@@ -92,8 +92,10 @@ def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
 
 
 def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
-    """``block, doc_id``: the documents that share a shingle, each set of documents once.
+    """``block, doc_id``: the documents that share a shingle.
 
+    Sets of documents with the same smallest id become one block, so that a
+    group of near copies, which shares many shingles, is not sent many times.
     ``postings`` are ``shingle, n_shingles, doc_id``. A set of more than ``BLOCK_ROWS``
     documents becomes several blocks, one for every two parts of it.
     """
@@ -108,7 +110,7 @@ def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
                 seen.add(name)
                 own = docs[starts[i]:starts[i] + counts[i]]
                 if len(own) <= BLOCK_ROWS:
-                    yield name, own
+                    yield int(own.min()) & 2**64 - 1, own
                     continue
                 parts = np.array_split(own, -(-len(own) // (BLOCK_ROWS // 2)))
                 for a in range(len(parts)):
