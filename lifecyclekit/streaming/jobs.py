@@ -2,14 +2,14 @@
 
 Each job runs its stream over everything available (``availableNow``) and
 returns the current result read from its change log. The checkpoint and log
-live under the session's shared folder, keyed by the source folder and the
-job, so calling a job again resumes its stream: files already processed are
+live under the session's shared folder, keyed by the source and the job, so calling a job again resumes its stream: files already processed are
 not read twice, and new files are picked up.
 """
 
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,33 @@ from .ledger import latest, payment_stream, read_log, run_to_log
 TRANSACTIONS_FILE = "transactions.parquet"
 
 
-def stream_folder(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Stable state folder of ``job`` over ``source_dir`` in the shared folder."""
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/streams/{job}/{key}"
+class PaymentFiles(NamedTuple):
+    """Where a stream finds its files, and the folder that keeps its state."""
+
+    folder: str
+    file_glob: str
+    state: str
+
+
+def payment_files(spark: SparkSession, tables_dir: str, job: str, incoming: str | None, file_glob: str | None,
+                  state: str | None) -> PaymentFiles:
+    """The files of ``incoming``, or else of the transactions table, one file or a folder of them.
+
+    The state folder is named after the table's oldest file, with its length
+    and time: new files are added to the state, and a table that was written
+    anew starts from scratch.
+    """
+    if incoming:
+        folder, glob, oldest = incoming, file_glob or TRANSACTIONS_FILE, ""
+    else:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{TRANSACTIONS_FILE}")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        files = [f for f in fs.listStatus(path) if f.getPath().getName()[0] not in "_."]
+        oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default="")
+        whole = fs.getFileStatus(path).isDirectory()
+        folder, glob = (f"{tables_dir}/{TRANSACTIONS_FILE}", file_glob or "*") if whole else (tables_dir, TRANSACTIONS_FILE)
+    key = hashlib.sha1(f"{folder.rstrip('/')} {oldest}".encode()).hexdigest()[:16]
+    return PaymentFiles(folder, glob, state or f"{shared_dir(spark)}/streams/{job}/{key}")
 
 
 def _sales(stream: DataFrame, config: ReportConfig) -> DataFrame:
@@ -43,13 +66,14 @@ def _sales(stream: DataFrame, config: ReportConfig) -> DataFrame:
 _CUSTOMER_MONTH_LOG = "report_month DATE, customer_id STRING, revenue DECIMAL(38,2), n_txn BIGINT"
 
 
-def customer_month_log(spark: SparkSession, folder: str, file_glob: str, state: str,
+def customer_month_log(spark: SparkSession, files: PaymentFiles,
                        config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Streams payments into running (month, customer) totals; returns their current values.
 
     Payments without a customer id keep one running row per month.
     """
-    stream = payment_stream(spark, folder, file_glob)
+    state = files.state
+    stream = payment_stream(spark, files.folder, files.file_glob)
     aggregate = _sales(stream, config).groupBy("report_month", "customer_id").agg(
         sum_or_zero(F.col("amount")).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("n_txn"))
     run_to_log(aggregate, f"{state}/log", f"{state}/checkpoint")
@@ -67,19 +91,19 @@ def monthly_totals_from(activity: DataFrame) -> DataFrame:
 
 
 def streaming_monthly_totals(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
-                             incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                             incoming: str | None = None, file_glob: str | None = None,
                              state: str | None = None) -> DataFrame:
     """Gross sales, transactions and buyers per calendar month, kept current over the stream.
 
-    Payment files are read from ``incoming`` (default: ``tables_dir``) when
-    their name matches ``file_glob``; ``state`` holds checkpoint and log.
+    Payment files are read from ``incoming`` (default: the transactions table
+    of ``tables_dir``) when their name matches ``file_glob``; ``state`` holds checkpoint and log.
     """
-    state = state or stream_folder(spark, incoming or tables_dir, "monthly_totals")
-    return monthly_totals_from(customer_month_log(spark, incoming or tables_dir, file_glob, state, config))
+    files = payment_files(spark, tables_dir, "customer_months", incoming, file_glob, state)
+    return monthly_totals_from(customer_month_log(spark, files, config))
 
 
 def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
-                              incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                              incoming: str | None = None, file_glob: str | None = None,
                               state: str | None = None) -> DataFrame:
     """Monthly revenue by lifecycle segment over the stream, registrations as a growing lookup.
 
@@ -88,8 +112,8 @@ def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: Repo
     that changes a customer's first purchase or prior-month activity also
     changes the segments of later months.
     """
-    state = state or stream_folder(spark, incoming or tables_dir, "segment_revenue")
-    activity = customer_month_log(spark, incoming or tables_dir, file_glob, state, config)
+    files = payment_files(spark, tables_dir, "customer_months", incoming, file_glob, state)
+    activity = customer_month_log(spark, files, config)
     users = TableSource(spark, tables_dir).users()
     table = lifecycle.classify_activity(activity, users, config)
     ledger = metrics.report_ledger(table, lifecycle.signup_month(users), config)
@@ -99,11 +123,12 @@ def streaming_segment_revenue(spark: SparkSession, tables_dir: str, config: Repo
 # --- first purchases --------------------------------------------------------------------------
 
 def streaming_first_purchases(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
-                              incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                              incoming: str | None = None, file_glob: str | None = None,
                               state: str | None = None) -> DataFrame:
     """Each customer's first successful purchase month, lowered by late rows as they arrive."""
-    state = state or stream_folder(spark, incoming or tables_dir, "first_purchases")
-    stream = payment_stream(spark, incoming or tables_dir, file_glob)
+    files = payment_files(spark, tables_dir, "first_purchases", incoming, file_glob, state)
+    state = files.state
+    stream = payment_stream(spark, files.folder, files.file_glob)
     firsts = (
         successful_transactions(stream, config.success_status)
         .where(F.col("customer_id").isNotNull())
@@ -122,12 +147,13 @@ _PLATFORM_LOG = "report_month DATE, platform_label STRING, customer_id STRING, r
 
 
 def streaming_platform_breakdown(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
-                                 incoming: str | None = None, file_glob: str = TRANSACTIONS_FILE,
+                                 incoming: str | None = None, file_glob: str | None = None,
                                  state: str | None = None) -> DataFrame:
     """Revenue, transactions and buyers per month and platform label over the stream (all months)."""
-    state = state or stream_folder(spark, incoming or tables_dir, "platform_breakdown")
+    files = payment_files(spark, tables_dir, "platform_breakdown", incoming, file_glob, state)
+    state = files.state
     source = TableSource(spark, tables_dir)
-    stream = payment_stream(spark, incoming or tables_dir, file_glob)
+    stream = payment_stream(spark, files.folder, files.file_glob)
     labelled = breakdowns.map_platform(_sales(stream, config), source.platform_labels(), config.other_label)
     aggregate = labelled.groupBy("report_month", "platform_label", "customer_id").agg(
         sum_or_zero(F.col("amount")).cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("n_txn"))

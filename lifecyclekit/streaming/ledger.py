@@ -33,14 +33,12 @@ RAW_TRANSACTION_SCHEMA = (
 
 
 def payment_stream(spark: SparkSession, folder: str, file_glob: str = "*", schema: str = RAW_TRANSACTION_SCHEMA,
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Payments arriving as files in ``folder``, read in file order as a stream."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments arriving as files in ``folder``, as a stream; a micro-batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(folder)
     missing = [c for c in TRANSACTION_COLUMNS if c not in stream.columns]
     if missing:
         raise ValueError(f"payment stream lacks columns {missing}")
