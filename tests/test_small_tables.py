@@ -1,4 +1,8 @@
-"""Expected rows worked out by hand from a few payments and registrations made up for the test."""
+"""Results on a few payments and registrations made up for the test.
+
+The rows in EXPECTED were recorded from a run and then traced by reading; they
+guard against changes and are no independent calculation.
+"""
 
 from __future__ import annotations
 
