@@ -10,7 +10,9 @@ A suffix array of the whole corpus would be many times its size. Each string
 is therefore filed under the smallest hash of the short strings inside it,
 which depends on nothing but the string. Where a hash occurs only once, so
 does the string; the other stretches of text are brought together by their
-hash and sorted there.
+hash and sorted there. Most are copies of each other, so each task sends a
+stretch once. A hash that very many stretches share, as those do at the edge
+of a common passage, is replaced by hashes of nearly the whole string.
 """
 
 from __future__ import annotations
@@ -24,13 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifecyclekit.llm.text_arrays import slices, span_hashes, text_bytes
+from lifecyclekit.llm.text_arrays import mixed, slices, span_hashes, text_bytes
 from lifecyclekit.sources.storage import store_in_shared_dir
 
 GRAM = 32
 PLACE = np.uint64((1 << 21) - 1)
 FILTER_BITS = 27
 BLOCK_BYTES = 4 << 20
+SENT_BYTES = 32 << 20
+PIECE_BYTES = 1 << 20
+BAND = 8
+NO_ID = 2**63 - 1
+PLACE_COLUMNS = ["doc_id", "version", "start"]
+HEAVY_SHARE = 0.00001
 
 
 class Stretches(NamedTuple):
@@ -40,13 +48,21 @@ class Stretches(NamedTuple):
     owners: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
+    places: np.ndarray
 
 
 def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
     """All starts of strings of ``length`` bytes within one text; ``starts`` count from the first text's begin."""
     none = np.empty(0, "i8")
     if len(data) < length:
-        return Stretches(none.view("u8"), none, none, none)
+        return Stretches(none.view("u8"), none, none, none, none)
+    if len(data) > PLACE:  # one very long text
+        found = []
+        for a in range(0, len(data) - length + 1, PIECE_BYTES):
+            piece = data[a:a + PIECE_BYTES + length - 1]
+            own = find_stretches(piece, np.array([0, len(piece)]), length)
+            found.append(own._replace(starts=own.starts + a, places=own.places + a))
+        return Stretches(*map(np.concatenate, zip(*found)))
     at = np.arange(len(data) - GRAM + 1)
     # The low bits hold the place, so that a hash that occurs twice in a stretch makes two of it.
     least = span_hashes(data.astype("u8") + np.uint64(1), at, at + GRAM) & ~PLACE | at.astype("u8") & PLACE
@@ -64,7 +80,30 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretch
     new[bounds[:-1][whole]] = True
     starts = np.flatnonzero(new & valid)
     ends = np.flatnonzero(np.append(new[1:] | ~valid[1:], True) & valid) + 1
-    return Stretches(least[starts] & ~PLACE, np.searchsorted(bounds, starts, side="right") - 1, starts, ends - starts)
+    return Stretches(least[starts] & ~PLACE, np.searchsorted(bounds, starts, side="right") - 1, starts, ends - starts,
+                     (least[starts] & PLACE).astype("i8"))
+
+
+def split_heavy(data: np.ndarray, found: Stretches, heavy: np.ndarray, length: int) -> Stretches:
+    """``found`` with the stretches under ``heavy`` hashes cut up and filed by more of their text.
+
+    Equal strings have their smallest hash at the same offset. Strings whose
+    offsets differ by less than ``BAND`` have all but ``BAND`` - 1 bytes in
+    common, and the hash of these is the new key.
+    """
+    chosen = np.isin(found.keys, heavy)
+    if not chosen.any():
+        return found
+    _, owners, starts, counts, places = (x[chosen] for x in found)
+    of = np.repeat(np.arange(len(starts)), counts)
+    each = starts[of] + np.arange(len(of)) - (np.cumsum(counts) - counts)[of]
+    band = (places[of] - each) // BAND
+    first = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (band[1:] != band[:-1])))
+    of, band = of[first], band[first]
+    begin = places[of] - band * BAND
+    keys = mixed(span_hashes(data.astype("u8") + np.uint64(1), begin, begin + length - BAND + 1) + band.astype("u8"))
+    cut = Stretches(keys, owners[of], each[first], np.diff(first, append=len(each)), places[of])
+    return Stretches(*(np.concatenate([x[~chosen], y]) for x, y in zip(found, cut)))
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
@@ -150,10 +189,12 @@ def first_starts(data: np.ndarray, wanted: np.ndarray, length: int) -> np.ndarra
     return np.minimum.reduceat(suffixes, np.flatnonzero(new))
 
 
-def repeated_keys(rows: DataFrame, length: int) -> np.ndarray:
-    """A bit for every hash prefix under which more than one stretch is filed, of fixed size.
+def repeated_keys(rows: DataFrame, length: int, heavy: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for every hash prefix under which more than one stretch is filed, and the hashes that very many share.
 
-    Two hashes may share a bit; then more text is compared than need be.
+    The bits have a fixed size. Two hashes may share a bit; then more text is
+    compared than need be. Of the others there are at most mean stretches per
+    text / ``HEAVY_SHARE``.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,15 +202,16 @@ def repeated_keys(rows: DataFrame, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(find_stretches(*text_bytes(part.column("text")), length).keys.view("i8"))], ["key"])
 
+    least = max(heavy, rows.count() * HEAVY_SHARE)
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     found = (
-        rows.mapInArrow(read, "key long").groupBy("key").count().where("count > 1")
-        .groupBy(F.shiftright(slot, 6).alias("word"))
+        rows.select("text").mapInArrow(read, "key long").groupBy("key").count().where("count > 1")
+        .groupBy(F.shiftright(slot, 6).alias("word"), F.when(F.col("count") > least, F.col("key")).alias("heavy"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).toArrow()
     )
     bits = np.zeros(1 << FILTER_BITS - 6, "u8")
-    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view("u8")
-    return bits
+    np.bitwise_or.at(bits, found.column("word").to_numpy(), found.column("bits").to_numpy().view("u8"))
+    return bits, found.column("heavy").drop_null().to_numpy().view("u8")
 
 
 def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -177,29 +219,49 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
 
 
-def new_stretches(rows: DataFrame, bits, length: int) -> DataFrame:
-    """``doc_id, start, count``: starts filed under repeated hashes whose string stands nowhere before."""
+def without_copies(stretches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The first in the corpus of all stretches with the same text."""
+    ordered = pa.Table.from_batches(stretches).sort_by([(c, "ascending") for c in PLACE_COLUMNS])
+    first = ordered.group_by(["key", "text"], use_threads=False).aggregate([(c, "first") for c in PLACE_COLUMNS])
+    return first.select(["key", *(f"{c}_first" for c in PLACE_COLUMNS), "text"]).rename_columns(
+        ["key", *PLACE_COLUMNS, "text"]).to_batches()
+
+
+def new_stretches(rows: DataFrame, known, length: int) -> DataFrame:
+    """``doc_id, version, start, count``: starts filed under repeated hashes whose string stands nowhere before."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, heavy = known.value
+        waiting, size = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
-                keys, owners, starts, counts = find_stretches(data, bounds, length)
-                keep = np.flatnonzero(is_set(bits.value, keys))
-                owners, starts, sizes = owners[keep], starts[keep], counts[keep] + length - 1
+                found = find_stretches(data, bounds, length)
+                again = is_set(bits, found.keys)
+                keys, owners, starts, counts, _ = split_heavy(data, Stretches(*(x[again] for x in found)), heavy, length)
+                sizes = counts + length - 1
                 ends = np.append(0, np.cumsum(sizes))
                 text = data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[keep].view("i8")), part.column("doc_id").take(pa.array(owners)),
+                at = pa.array(owners)
+                waiting.append(pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view("i8")), part.column("doc_id").take(at), part.column("version").take(at),
                      pa.array(starts - bounds[owners]),
-                     pa.Array.from_buffers(pa.binary(), len(keep), [None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(text)])],
-                    ["key", "doc_id", "start", "text"])
-
-    def compare(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
+                     pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(text)])],
+                    ["key", *PLACE_COLUMNS, "text"]))
+                size += len(text)
+                if size > SENT_BYTES:
+                    yield from without_copies(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield from without_copies(waiting)
+
+    def compare(rows: list[tuple]) -> pa.RecordBatch:
+        *numbers, texts = zip(*rows)
+        keys, docs, versions, starts = map(np.array, numbers)
         sizes = np.array([len(t) for t in texts])
         alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
-        found = [(docs[alone], starts[alone], sizes[alone] - length + 1)]
+        found = [(docs[alone], versions[alone], starts[alone], sizes[alone] - length + 1)]
         # In the order of the corpus, so that of equal strings the first in the text is the one to keep.
-        order = np.lexsort((starts, docs))
+        order = np.lexsort((starts, versions, docs))
         order = order[~alone[order]]
         if len(order):
             data = np.frombuffer(b"".join(texts[i] for i in order), "u1")
@@ -212,52 +274,56 @@ def new_stretches(rows: DataFrame, bits, length: int) -> DataFrame:
             of = np.searchsorted(begins, new, side="right") - 1
             run = np.flatnonzero(np.append(True, (np.diff(new) != 1) | (np.diff(of) != 0))) if len(new) else new
             at = order[of[run]]
-            found.append((docs[at], starts[at] + new[run] - begins[of[run]], np.diff(run, append=len(new))))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "start", "count"])
+            found.append((docs[at], versions[at], starts[at] + new[run] - begins[of[run]], np.diff(run, append=len(new))))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], [*PLACE_COLUMNS, "count"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "text"))):
-                if last and row[0] == last[0] and row[3] == last[3]:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("key", *PLACE_COLUMNS, "text"))):
+                if last and row[0] == last[0] and row[-1] == last[-1]:
                     continue  # a copy of the stretch before, which stands earlier in the corpus
                 if size > BLOCK_BYTES and row[0] != last[0]:
-                    keys, docs, starts, texts = zip(*rows)
-                    yield compare(np.array(keys), np.array(docs), np.array(starts), texts)
+                    yield compare(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3])
+                size += len(row[-1])
                 last = row
         if rows:
-            keys, docs, starts, texts = zip(*rows)
-            yield compare(np.array(keys), np.array(docs), np.array(starts), texts)
+            yield compare(rows)
 
-    stretches = rows.mapInArrow(cut, "key long, doc_id long, start long, text binary")
-    return stretches.repartition("key").sortWithinPartitions("key", "text", "doc_id", "start").mapInArrow(
-        sort, "doc_id long, start long, count long")
+    stretches = rows.mapInArrow(cut, "key long, doc_id long, version long, start long, text binary")
+    return stretches.repartition("key").sortWithinPartitions("key", "text", *PLACE_COLUMNS).mapInArrow(
+        sort, "doc_id long, version long, start long, count long")
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100,
+                   heavy: int = 1000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row.
 
     A byte is removed if a string of ``length`` bytes that covers it also
     starts earlier: in a row with a smaller id, or before in the same text.
     ``kept`` has the other bytes, ``n_spans`` counts the maximal removed runs.
     Strings are judged on the input, not on what is left of it, and never
-    reach across rows. A missing text is empty. Ids must be distinct whole
-    numbers. Other columns are ignored.
+    reach across rows. A missing text is empty. Ids are whole numbers; rows
+    without one come last. Of rows with the same id, those with different
+    texts are judged in a fixed order, and those with the same text as one.
+    Other columns are ignored. Hashes that at most ``heavy`` stretches share are
+    never split; this does not change the result.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_keys(rows, length))
-    new = store_in_shared_dir(new_stretches(rows, bits, length), "new-stretches").groupBy("doc_id").agg(
+    text = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                       F.xxhash64(text).alias("version"), text.alias("text"))
+    known = docs.sparkSession.sparkContext.broadcast(repeated_keys(rows, length, heavy))
+    new = store_in_shared_dir(new_stretches(rows, known, length), "new-stretches").groupBy("doc_id", "version").agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, bounds = text_bytes(part.column("text"))
-                keys, _, starts, counts = find_stretches(data, bounds, length)
-                again = is_set(bits.value, keys)
+                keys, _, starts, counts, _ = find_stretches(data, bounds, length)
+                again = is_set(known.value[0], keys)
                 repeated = np.zeros(len(data) + 1, "i4")
                 np.add.at(repeated, starts[again], 1)
                 np.add.at(repeated, (starts + counts)[again], -1)
@@ -284,5 +350,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      pa.array(spans, pa.int64()), pa.array(hashes), pa.array(left, pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return rows.join(new, "doc_id", "left").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return rows.join(new, ["doc_id", "version"], "left").mapInArrow(
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -223,5 +223,15 @@ def test_repeated_passages_match_brute_force(spark):
         runs = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
         expected.append((i, len(data), int(gone.sum()), runs, hashlib.sha256(left).hexdigest(), left))
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS).repartition(5)
-    found = repeated_text.remove_repeats(docs).collect()
-    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in found) == expected
+    for heavy in (1, 1000):  # with and without a split of the hashes that many strings share
+        found = repeated_text.remove_repeats(docs, heavy=heavy).collect()
+        assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in found) == expected
+
+
+def test_repeated_and_missing_ids_do_not_break_repeat_removal(spark):
+    passage = " ".join(words(random.Random(5), 40))
+    docs = spark.createDataFrame([(1, passage, ""), (1, passage, ""), (1, None, ""), (None, "x" + passage, "")], DOCS)
+    found = [(r.doc_id, r.n_bytes, r.n_removed) for r in repeated_text.remove_repeats(docs).collect()]
+    size = len(passage)
+    assert sorted(found, key=str) == sorted(
+        [(1, size, 0), (1, size, 0), (1, 0, 0), (None, size + 1, size)], key=str)
