@@ -99,6 +99,11 @@ def best_of(rank: Column, group) -> Column:
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row has too, all columns kept."""
-    dropped = find_copies(docs, doc_id, text).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("_dropped_id")), "left_anti")
+    """``docs`` without the copies of texts that stay in another row, all columns kept.
+
+    A row with another text stays even if its id is that of a dropped one.
+    """
+    dropped = find_copies(docs, doc_id, text).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped_id"), F.unhex("text_sha256").alias("_dropped_text"))
+    same_row = F.col(doc_id).eqNullSafe(F.col("_dropped_id")) & (text_digest(F.col(text)) == F.col("_dropped_text"))
+    return docs.join(dropped, same_row, "left_anti")

@@ -42,6 +42,8 @@ def test_exact_copies_match_brute_force(spark):
     assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == sorted(
         min(ids, key=lambda i: (-len(texts[i] or ""), i)) for ids in groups.values())
     assert exact_dedup.find_copies(docs.limit(0)).count() == 0
+    shared_id = spark.createDataFrame([(1, "copy", ""), (2, "copy", ""), (2, "only here", "")], DOCS)
+    assert sorted(r.text for r in exact_dedup.drop_copies(shared_id).collect()) == ["copy", "only here"]
 
 
 @given(st.lists(st.lists(st.sampled_from("abcdefgh"), max_size=20), max_size=6))
