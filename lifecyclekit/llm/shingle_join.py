@@ -6,13 +6,17 @@ threshold. No link between different sets is lost:
 1. Documents with equal sets are taken together.
 2. Two linked sets must share one of the first few shingles of each, in any
    common order. Shingles that very many documents have come last in it.
-   Documents that share such a shingle form a block, without those whose sets
+   Documents that share such a shingle form a group, without those whose sets
    are too small or too large to link to any other.
-3. In each block the shingles' inverted lists are searched for documents that
+3. Each document is first searched together with the smallest id of its groups
+   and a few more of the same group. That connects most near copies, however
+   many there are of a text, and sends each text about once.
+4. Groups that are still in several parts are searched in full, in blocks of
+   bounded size. Two blocks of what is already connected never meet.
+5. In each block the shingles' inverted lists are searched for documents that
    occur often enough. The short lists are merged; the longest, which can't
    decide alone, are only probed by binary search for the documents found.
-   Links within what is already connected are not looked for.
-4. The links of all blocks are joined to components by alternating stars.
+6. The links of all blocks are joined to components by alternating stars.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from lifecyclekit.llm.text_arrays import PLAIN_WORDS, mixed, shingle_hashes, sli
 from lifecyclekit.sources.storage import store_in_shared_dir
 
 FREQUENT_SHARE = 0.0001
-BLOCK_ROWS = 4000
+BLOCK_ROWS = 250
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -91,13 +95,11 @@ def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
     return np.sort(found.toArrow().column("shingle").to_numpy().view("u8"))
 
 
-def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
-    """``block, doc_id``: the documents that share a shingle.
+def groups_of(postings: DataFrame, percent: int) -> DataFrame:
+    """``head, doc_id``: the documents that share a shingle, under the smallest id among them.
 
-    Sets of documents with the same smallest id become one block, so that a
-    group of near copies, which shares many shingles, is not sent many times.
-    ``postings`` are ``shingle, n_shingles, doc_id``. A set of more than ``BLOCK_ROWS``
-    documents becomes several blocks, one for every two parts of it.
+    ``postings`` are ``shingle, n_shingles, doc_id``. Groups with the same head
+    become one, so that near copies, which share many shingles, are one group.
     """
     def collect(shingles: np.ndarray, sizes: np.ndarray, docs: np.ndarray, seen: set) -> Iterator[tuple[int, np.ndarray]]:
         far = sizes[:-1] < overlap_needed(sizes[1:], percent)  # sizes ascend, so nobody links across such a gap
@@ -109,13 +111,7 @@ def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
             if name not in seen:
                 seen.add(name)
                 own = docs[starts[i]:starts[i] + counts[i]]
-                if len(own) <= BLOCK_ROWS:
-                    yield int(own.min()) & 2**64 - 1, own
-                    continue
-                parts = np.array_split(own, -(-len(own) // (BLOCK_ROWS // 2)))
-                for a in range(len(parts)):
-                    for b in range(a):
-                        yield int(mixed(np.array([name + a * 1_000_003 + b + 1 & 2**64 - 1], "u8"))[0]), np.append(parts[a], parts[b])
+                yield int(own.min()), own
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
@@ -125,9 +121,9 @@ def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
             columns = [np.concatenate(c) for c in zip(*parts)]
             found = list(collect(*columns, seen)) if len(columns[0]) else []
             if found:
-                names = np.repeat(np.array([n for n, _ in found], "u8").view("i8"), [len(d) for _, d in found])
+                names = np.repeat(np.array([n for n, _ in found], "i8"), [len(d) for _, d in found])
                 yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate([d for _, d in found]))],
-                                                 ["block", "doc_id"])
+                                                 ["head", "doc_id"])
 
         for batch in batches:
             now = [batch.column(c).to_numpy() for c in ("shingle", "n_shingles", "doc_id")]
@@ -142,13 +138,54 @@ def blocks_of(postings: DataFrame, percent: int) -> DataFrame:
             yield from rows(waiting)
 
     return postings.repartition("shingle").sortWithinPartitions("shingle", "n_shingles", "doc_id").mapInArrow(
-        gather, "block long, doc_id long").distinct()
+        gather, "head long, doc_id long").distinct()
 
 
-def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def first_blocks(groups: DataFrame) -> DataFrame:
+    """``block, doc_id, head, members``: each document with the smallest head of its groups.
+
+    Where ``members`` documents are too many for one block, each of the blocks has the head.
+    """
+    nearest = groups.where("doc_id != head").groupBy("doc_id").agg(F.min("head").alias("head"))
+    heads = nearest.groupBy("head").agg(F.count("doc_id").alias("members")).withColumn(
+        "parts", F.ceil(F.col("members") / BLOCK_ROWS))
+    spread = nearest.join(heads, "head").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    each = heads.withColumn("doc_id", F.col("head")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return spread.unionByName(each).select(F.xxhash64("head", "part").alias("block"), "doc_id", "head", "members")
+
+
+def open_blocks(groups: DataFrame, first: DataFrame, components: DataFrame) -> DataFrame:
+    """``block, doc_id, component``: the groups that are not connected yet, for a full search.
+
+    The documents outside a group's largest component are dealt into parts,
+    and so are those inside. Every part outside meets all other parts.
+    """
+    named = groups.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    searched = first.where(f"doc_id = head and members <= {BLOCK_ROWS}").select("head", "members")
+    part = BLOCK_ROWS // 2
+    wanted = (
+        named.groupBy("head", "component").count().groupBy("head")
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all"))
+        .where("all > main.count").join(searched, "head", "left").where("members is null or members + 1 < all")
+        .select("head", F.col("main.component").alias("main"), F.ceil(F.col("main.count") / part).alias("inside"),
+                F.ceil((F.col("all") - F.col("main.count")) / part).alias("outside"))
+    )
+    out = F.col("component") != F.col("main")
+    placed = named.join(wanted, "head").withColumn(
+        "own", F.pmod(F.xxhash64("doc_id"), F.when(out, F.col("outside")).otherwise(F.col("inside"))) + 1)
+    outside, inside = F.sequence(F.lit(1), "outside"), F.sequence(F.lit(1), "inside")
+    blocks = F.when(out, F.concat(
+        F.transform(inside, lambda i: F.xxhash64("head", "own", -i)),
+        F.transform(F.filter(outside, lambda i: i != F.col("own")),
+                    lambda i: F.xxhash64("head", F.least("own", i), F.greatest("own", i))),
+    )).otherwise(F.transform(outside, lambda i: F.xxhash64("head", i, -F.col("own"))))
+    return placed.select(F.explode(blocks).alias("block"), "doc_id", "component")
+
+
+def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets of a block that any links connect.
 
-    For each set, from small to large, the sets before it are searched for
+    Sets with the same ``group`` are connected already. For each set, from small to large, the sets before it are searched for
     those that occur in enough of its shingles' inverted lists.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
@@ -164,7 +201,7 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     start, before = np.empty_like(list_start), np.empty_like(list_start)
     start[by_shingle] = list_start
     before[by_shingle] = np.arange(len(lists)) - list_start  # sets before this one in the shingle's list
-    group, links = np.arange(len(sets)), []
+    group, links = group[order], []
     for x in range(1, len(sets)):
         own, needed = slice(bounds[x], bounds[x + 1]), int(overlap_needed(sizes[x], percent))
         lengths = before[own]
@@ -193,17 +230,19 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def find_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a, b`` with a > b for linked documents of ``members`` (``block, doc_id, text``)."""
+def find_links(rows: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b`` with a > b: links between components within each of ``blocks`` (``block, doc_id, component``)."""
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         sets = [s for batch in table.to_batches() for part in slices(batch, "text")
                 for s in shingle_sets(part.column("text"), size)]
-        links = np.array(link_block(sets, percent), "i8").reshape(-1, 2)
+        links = np.array(link_block(sets, percent, table.column("component").to_numpy()), "i8").reshape(-1, 2)
         pairs = np.sort(ids[links], axis=1)
         return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
 
-    return members.groupBy("block").applyInArrow(search, "a long, b long").distinct()
+    wanted = blocks.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"), F.first("component").alias("component"))
+    members = rows.join(wanted, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "component", "text")
+    return members.groupBy("block").applyInArrow(search, "a long, b long").where("a > b").distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -245,10 +284,11 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("first_shingles").alias("first_shingles")), "equal-sets")
     postings = classes.select(F.explode("first_shingles").alias("shingle"), "n_shingles", F.col("first_id").alias("doc_id"))
-    blocks = store_in_shared_dir(blocks_of(postings, percent), "blocks")
-    wanted = blocks.groupBy("doc_id").agg(F.collect_list("block").alias("blocks"))
-    members = rows.join(wanted, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "text")
-    components = connect(find_links(members, size, percent))
+    groups = store_in_shared_dir(groups_of(postings, percent), "groups")
+    first = store_in_shared_dir(first_blocks(groups), "first-blocks")
+    near = connect(find_links(rows, first.withColumn("component", F.col("doc_id")), size, percent))
+    others = find_links(rows, open_blocks(groups, first, near), size, percent)
+    components = connect(others.unionByName(near.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     named = classes.select("set_hash", "first_id").join(
         components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
         "set_hash", F.coalesce("component", "first_id").alias("component_id"))
