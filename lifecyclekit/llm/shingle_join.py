@@ -13,10 +13,12 @@ threshold. No link between different sets is lost:
    many there are of a text, and sends each text about once.
 4. Groups that are still in several parts are searched in full, in blocks of
    bounded size. Two blocks of what is already connected never meet.
-5. In each block the shingles' inverted lists are searched for documents that
+5. Before any text is sent, counts of each document's shingles by a few bits of
+   their hashes show which documents of a block can't have enough in common.
+6. In each block the shingles' inverted lists are searched for documents that
    occur often enough. The short lists are merged; the longest, which can't
    decide alone, are only probed by binary search for the documents found.
-6. The links of all blocks are joined to components by alternating stars.
+7. The links of all blocks are joined to components by alternating stars.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from lifecyclekit.sources.storage import store_in_shared_dir
 
 FREQUENT_SHARE = 0.0001
 BLOCK_ROWS = 250
+COUNT_BITS = 7
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -61,24 +64,30 @@ def overlap_needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, first_shingles`` of every document."""
+    """``doc_id, n_shingles, set_hash, counts, first_shingles`` of every document.
+
+    ``counts`` has a byte for each value of the first ``COUNT_BITS`` bits of a shingle: how many begin so, up to 255.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
-                hashes, firsts = [], []
+                hashes, counts, firsts = [], [], []
                 for own in sets:
                     hashes.append(np.array([mixed(own).sum(dtype="u8"), mixed(own * np.uint64(3)).sum(dtype="u8")]).tobytes())
+                    begins = np.searchsorted(own, np.arange(1 << COUNT_BITS, dtype="u8") << np.uint64(64 - COUNT_BITS))
+                    counts.append(np.minimum(np.diff(begins, append=len(own)), 255).astype("u1").tobytes())
                     common = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own if len(
                         frequent) else np.zeros(len(own), "?")
                     firsts.append(np.concatenate([own[~common], own[common]])[:len(own) - overlap_needed(len(own), percent) + 1])
                 bounds = np.cumsum([0, *map(len, firsts)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(list(map(len, sets)), pa.int64()), pa.array(hashes, pa.binary()),
+                     pa.array(counts, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(firsts).view("i8")))],
-                    ["doc_id", "n_shingles", "set_hash", "first_shingles"])
+                    ["doc_id", "n_shingles", "set_hash", "counts", "first_shingles"])
 
-    return docs.mapInArrow(read, "doc_id long, n_shingles long, set_hash binary, first_shingles array<long>")
+    return docs.mapInArrow(read, "doc_id long, n_shingles long, set_hash binary, counts binary, first_shingles array<long>")
 
 
 def frequent_shingles(docs: DataFrame, size: int, percent: int) -> np.ndarray:
@@ -230,8 +239,29 @@ def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[
     return links
 
 
-def find_links(rows: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
+def may_link(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set could link to one of another component.
+
+    Two sets have no more in common than the smaller of their counts, for each
+    begin of a shingle, plus what neither count has room for.
+    """
+    beyond = sizes - counts.sum(axis=1, dtype="i8")
+    found = np.zeros(len(sizes), "?")
+    for i in range(len(sizes) - 1):
+        most = np.minimum(counts[i], counts[i + 1:]).sum(axis=1, dtype="i8") + np.minimum(beyond[i], beyond[i + 1:])
+        hits = (100 * most >= percent * (sizes[i] + sizes[i + 1:] - most)) & (component[i] != component[i + 1:])
+        found[i] |= hits.any()
+        found[i + 1:] |= hits
+    return found
+
+
+def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
     """``a, b`` with a > b: links between components within each of ``blocks`` (``block, doc_id, component``)."""
+    def choose(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "u1").reshape(-1, 1 << COUNT_BITS)
+        found = may_link(table.column("n_shingles").to_numpy(), counts, table.column("component").to_numpy(), percent)
+        return table.select(["block", "doc_id", "component"]).filter(pa.array(found))
+
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         sets = [s for batch in table.to_batches() for part in slices(batch, "text")
@@ -240,9 +270,13 @@ def find_links(rows: DataFrame, blocks: DataFrame, size: int, percent: int) -> D
         pairs = np.sort(ids[links], axis=1)
         return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
 
-    wanted = blocks.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"), F.first("component").alias("component"))
-    members = rows.join(wanted, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "component", "text")
-    return members.groupBy("block").applyInArrow(search, "a long, b long").where("a > b").distinct()
+    counted = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "counts")
+    # Stored, so that Spark knows its size and moves the texts only if it is large.
+    chosen = store_in_shared_dir(blocks.join(counted, "doc_id").select(
+        "block", "doc_id", "component", "n_shingles", "counts").groupBy("block").applyInArrow(
+        choose, "block long, doc_id long, component long"), "candidates")
+    return rows.join(chosen, "doc_id").select("block", "doc_id", "component", "text").groupBy("block").applyInArrow(
+        search, "a long, b long").where("a > b").distinct()
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -282,12 +316,12 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = store_in_shared_dir(
         sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-             F.first("first_shingles").alias("first_shingles")), "equal-sets")
+             F.first("counts").alias("counts"), F.first("first_shingles").alias("first_shingles")), "equal-sets")
     postings = classes.select(F.explode("first_shingles").alias("shingle"), "n_shingles", F.col("first_id").alias("doc_id"))
     groups = store_in_shared_dir(groups_of(postings, percent), "groups")
     first = store_in_shared_dir(first_blocks(groups), "first-blocks")
-    near = connect(find_links(rows, first.withColumn("component", F.col("doc_id")), size, percent))
-    others = find_links(rows, open_blocks(groups, first, near), size, percent)
+    near = connect(find_links(rows, classes, first.withColumn("component", F.col("doc_id")), size, percent))
+    others = find_links(rows, classes, open_blocks(groups, first, near), size, percent)
     components = connect(others.unionByName(near.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     named = classes.select("set_hash", "first_id").join(
         components.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(

@@ -180,6 +180,20 @@ def components(texts: list, size: int, percent: int) -> list:
     return [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, of))]
 
 
+def test_sets_that_link_are_never_ruled_out():
+    rng = np.random.default_rng(5)
+    for n in (1, 30, 400, 60_000):  # the last has more shingles than the counts have room for
+        own = np.sort(rng.integers(0, 2**64, n, "u8"))
+        other = np.sort(np.append(own[:n - n // 20], rng.integers(0, 2**64, n // 20, "u8")))
+        far = np.sort(rng.integers(0, 2**64, n, "u8"))
+        counts = np.array([np.minimum(np.bincount((s >> np.uint64(57)).astype("i8"), minlength=128), 255)
+                           for s in (own, other, far)], "u1")
+        found = shingle_join.may_link(np.array([n] * 3), counts, np.arange(3), 85)
+        assert found[:2].all()
+        assert n not in (30, 400) or not found[2]
+        assert not shingle_join.may_link(np.array([n] * 2), counts[:2], np.array([7, 7]), 85).any()
+
+
 def test_similar_documents_match_brute_force(spark, monkeypatch):
     rng = random.Random(3)
     texts = [None, "", "one two", "One  two", "one two three"]
