@@ -36,12 +36,6 @@ def prev_month(month: Column | str) -> Column:
     return F.add_months(col(month), -1)
 
 
-def next_month(month: Column | str) -> Column:
-    return F.add_months(col(month), 1)
-
-
-def date_lit(d: date) -> Column:
-    return F.lit(d)
 
 
 def ts_lit(d: date) -> Column:
@@ -90,7 +84,3 @@ def sum_if(cond: Column, x: Column) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as a bigint (0 when none)."""
     return F.count_if(cond)
-
-
-def money_to_double(x: Column) -> Column:
-    return x.cast("double")

@@ -1,4 +1,4 @@
-"""Approximate distinct buyers with HyperLogLog++ sketches.
+"""Approximate distinct buyers with HyperLogLog sketches.
 
 The exact counts elsewhere need a (key, customer) aggregation level; these
 variants aggregate once per key with a fixed-size sketch per group, trading a
@@ -15,44 +15,41 @@ from ..functions.expressions import sum_or_zero
 from .breakdowns import _category_rows, map_category, map_platform, window_sales
 from .lifecycle import EXISTING_SEGMENTS, NEW_SEGMENTS, in_report_months
 
-# Relative standard error of the sketches: 0.0075 gives 2^15 registers
-# (26 KB per sketch). Small groups are counted by linear counting, where two
-# ids sharing a register already cost one; with this many registers that
-# stays within 5% even for groups of a few dozen buyers, while the sketch of
-# every (month, label) group still fits easily in a task's memory.
-DEFAULT_RSD = 0.0075
+# Base-2 logarithm of a sketch's size. Small groups are counted exactly, large
+# ones with a standard error of about 0.8%.
+SKETCH_BITS = 14
 
 
-def _approx(col: str | F.Column, rsd: float) -> F.Column:
-    return F.approx_count_distinct(col, rsd).cast("bigint")
+def _approx(col: str, bits: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, bits)).cast("bigint")
 
 
 def approx_monthly_buyers(transactions: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
-                          rsd: float = DEFAULT_RSD) -> DataFrame:
+                          bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct identified buyers per report month."""
     sales = window_sales(transactions, config).where(F.col("customer_id").isNotNull())
-    return sales.groupBy("report_month").agg(_approx("customer_id", rsd).alias("approx_customers"))
+    return sales.groupBy("report_month").agg(_approx("customer_id", bits).alias("approx_customers"))
 
 
 def approx_platform_buyers(transactions: DataFrame, platform_labels: DataFrame,
-                           config: ReportConfig = DEFAULT_CONFIG, rsd: float = DEFAULT_RSD) -> DataFrame:
+                           config: ReportConfig = DEFAULT_CONFIG, bits: int = SKETCH_BITS) -> DataFrame:
     """Exact revenue and transactions with estimated buyers per month and platform label."""
     sales = map_platform(window_sales(transactions, config, "marketplace_name"), platform_labels, config.other_label)
     return sales.groupBy("report_month", "platform_label").agg(
         sum_or_zero(F.col("amount")).cast("double").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
-        _approx("customer_id", rsd).alias("approx_customers"),
+        _approx("customer_id", bits).alias("approx_customers"),
     )
 
 
 def approx_category_buyers(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
-                           config: ReportConfig = DEFAULT_CONFIG, rsd: float = DEFAULT_RSD) -> DataFrame:
+                           config: ReportConfig = DEFAULT_CONFIG, bits: int = SKETCH_BITS) -> DataFrame:
     """Exact revenue and transactions with estimated buyers per month and category label."""
     rows = map_category(_category_rows(transactions, products, config), category_labels, config.other_label)
     return rows.groupBy("report_month", "category_label").agg(
         sum_or_zero(F.col("amount")).cast("double").alias("revenue"),
         F.sum("n_txn").cast("bigint").alias("transactions"),
-        _approx("customer_id", rsd).alias("approx_customers"),
+        _approx("customer_id", bits).alias("approx_customers"),
     )
 
 
@@ -67,17 +64,15 @@ _SEGMENT_GROUPS = {
 }
 
 
-def approx_segment_buyers(lifecycle: DataFrame, config: ReportConfig = DEFAULT_CONFIG,
-                          rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct buyers per report month, in total and by segment.
+def approx_segment_buyers(lifecycle: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distinct buyers per report month, in total and by segment.
 
-    A customer has one segment per month, so one sketch per (month, segment)
-    suffices: the estimates of disjoint segments add up to the estimates of
-    their unions and of the month's total.
+    The segments need one row per customer and month anyway, so the buyers are
+    counted there, exactly and without sketches.
     """
-    # Null ids are ignored by the sketch; their rows still mark the month as one with sales.
+    # Null ids are not counted; their rows still mark the month as one with sales.
     rows = in_report_months(lifecycle, config)
-    per_segment = rows.groupBy("report_month", "segment").agg(_approx("customer_id", rsd).alias("n"))
+    per_segment = rows.groupBy("report_month", "segment").agg(F.count("customer_id").alias("n"))
 
     def total(segments: tuple[str, ...] | None) -> F.Column:
         picked = F.col("n") if segments is None else F.when(F.col("segment").isin(*segments), F.col("n"))

@@ -46,7 +46,7 @@ def cohort_revenue_matrix(customer_months: DataFrame) -> DataFrame:
     matrix = (
         customer_months.where(F.col("customer_id").isNotNull())
         .groupBy(F.col("first_purchase_month").alias("cohort_month"), months_since.alias("months_since"))
-        .agg(F.sum("revenue").cast("double").alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("active_customers"))
+        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("active_customers"))
     )
     by_cohort = Window.partitionBy("cohort_month")
     running = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(
@@ -55,7 +55,7 @@ def cohort_revenue_matrix(customer_months: DataFrame) -> DataFrame:
     return matrix.select(
         "cohort_month", "months_since",
         F.add_months("cohort_month", F.col("months_since")).alias("activity_month"),
-        "revenue", "active_customers", size.alias("cohort_size"),
+        F.col("revenue").cast("double").alias("revenue"), "active_customers", size.alias("cohort_size"),
         rnd(ratio("revenue", size), 2).alias("revenue_per_customer"),
         rnd(ratio(F.sum("revenue").over(running), size), 2).alias("cumulative_revenue_per_customer"),
     )

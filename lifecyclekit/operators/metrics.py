@@ -99,14 +99,6 @@ def _segment_aggs(active: Column) -> list[Column]:
     return aggs
 
 
-def segment_aggregates(lifecycle: DataFrame) -> DataFrame:
-    """The 23 segment aggregates for every month of the lifecycle table.
-
-    ``lifecycle`` holds one row per (customer, month) including one row per
-    month for payments without a customer id, with exact decimal revenue.
-    """
-    return lifecycle.groupBy("report_month").agg(*_segment_aggs(F.lit(True)))
-
 
 def monthly_ledger(lifecycle: DataFrame, signups: DataFrame) -> DataFrame:
     """One row per calendar month of the whole history with everything the

@@ -343,7 +343,8 @@ def cohort_retention_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
 def cohort_revenue_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
     """Revenue per first-purchase cohort and months since the first purchase."""
     run = _run(spark, tables_dir, config)
-    return cohorts.cohort_revenue_matrix(lifecycle.customer_months(run.transactions, run.users, config))
+    months = lifecycle.lifecycle_months(run.transactions, run.users, config, include_unidentified=False)
+    return cohorts.cohort_revenue_matrix(months)  # revenue is still decimal here, so sums are exact
 
 
 def segment_transitions(spark, tables_dir, config=DEFAULT_CONFIG):

@@ -108,7 +108,3 @@ BREAKDOWN_SECTIONS: list[tuple[str, str, str]] = [
 
 # Rows printed under each breakdown label: (display text or None for the label itself, column suffix).
 BREAKDOWN_LINES: list[tuple[str | None, str]] = [(None, ""), (GROWTH, "_mom"), (SHARE, "_share")]
-
-
-def printed_metric_columns() -> list[str]:
-    return [c for _, c in METRIC_LAYOUT if c is not None]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lifecyclekit.operators import approx
 from lifecyclekit.plans import jobs
 
 
@@ -36,3 +38,15 @@ def test_monthly_and_label_estimates(spark, data_dir):
         e = category[(r.report_month, r.category_label)]
         assert (r.revenue, r.transactions) == (e.revenue, e.transactions)
         assert within(r.approx_customers, e.customers)
+
+
+def test_small_groups_stay_within_bounds(spark):
+    ids = spark.range(400_000)
+    size = F.lit(5) + F.pmod(F.col("id"), F.lit(2000)) % 36  # 5 to 40 buyers in each of 2,000 groups
+    rows = ids.select(F.pmod("id", F.lit(2000)).alias("g"), size.alias("size"), F.floor(F.col("id") / 2000).alias("i"), "id")
+    found = rows.where("i < size").groupBy("g").agg(
+        F.count("id").alias("exact"), approx._approx("id", approx.SKETCH_BITS).alias("estimate"))
+    assert found.count() == 2000
+    assert found.where("abs(estimate - exact) > 0.05 * exact").count() == 0
+    none = spark.sql("select cast(null as bigint) as id").agg(approx._approx("id", approx.SKETCH_BITS)).first()
+    assert none[0] == 0
