@@ -307,9 +307,9 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Documents link when 100 * common shingles >= ``percent`` * all shingles of
     both; ``component_id`` is the smallest id that links lead to. Words end at
     white space, A-Z and a-z are alike. A missing text, or one without words,
-    has no shingles and no links. Ids are whole numbers; rows without one keep
-    a null component, and repeated ids should not have different texts. Other
-    columns are ignored.
+    has no shingles and no links. Ids are whole numbers; a row without one has
+    the component of rows with the same shingles, or null if there are none.
+    Repeated ids should not have different texts. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = store_in_shared_dir(read_sets(rows, size, percent, frequent_shingles(rows, size, percent)), "shingle-sets")
