@@ -56,7 +56,7 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretch
     none = np.empty(0, "i8")
     if len(data) < length:
         return Stretches(none.view("u8"), none, none, none, none)
-    if len(data) > PLACE:  # one very long text
+    if len(data) > int(PLACE) + 1:  # more places than PLACE can tell apart: one very long text
         found = []
         for a in range(0, len(data) - length + 1, PIECE_BYTES):
             piece = data[a:a + PIECE_BYTES + length - 1]

@@ -251,3 +251,13 @@ def test_repeated_and_missing_ids_do_not_break_repeat_removal(spark):
     size = len(passage)
     assert sorted(found, key=str) == sorted(
         [(1, size, 0), (1, size, 0), (1, 0, 0), (None, size + 1, size)], key=str)
+
+
+def test_texts_that_together_fill_a_slice_keep_their_bounds(spark):
+    rng = random.Random(6)
+    passage = rng.randbytes(100).hex()  # its halves also stand in neighbouring texts
+    texts = [rng.randbytes((1 << 20) - 300).hex(), passage[:100], passage[100:], passage, passage]
+    assert sum(map(len, texts)) == 2 << 20
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    found = repeated_text.remove_repeats(docs, length=120).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in found) == [(0, 0), (1, 0), (2, 0), (3, 0), (4, len(passage))]
