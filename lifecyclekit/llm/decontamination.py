@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifecyclekit.llm.text_arrays import LETTER_WORDS, shingle_hashes, slices, text_bytes, word_hashes
+from lifecyclekit.llm.text_arrays import caseless, letter_words, shingle_hashes, slices, text_bytes, word_hashes
 from lifecyclekit.sources.storage import store_in_shared_dir
 
 SHINGLE_WORDS = 5
@@ -68,9 +68,14 @@ class ItemIndex(NamedTuple):
         return np.unique(np.stack([texts, self.items[place]], 1), axis=0)
 
 
+def text_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``words`` words, and the number of its text."""
+    return shingle_hashes(*word_hashes(*caseless(*text_bytes(texts)), letter_words()), words)
+
+
 def find_in_batch(index: ItemIndex, texts: pa.Array, words: int, containment: float) -> list[tuple[int, int, int]]:
     """(text, item, shared shingles) of every leak."""
-    hashes, owners = shingle_hashes(*word_hashes(*text_bytes(texts), LETTER_WORDS), words)
+    hashes, owners = text_shingles(texts, words)
     found, text, own = [], -1, hashes
     for at, item in index.candidates(hashes, owners).tolist():
         if at != text:
@@ -88,7 +93,7 @@ def item_blocks(items: DataFrame, item_id: str, text: str, words: int, containme
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, owners = shingle_hashes(*word_hashes(*text_bytes(part.column("text")), LETTER_WORDS), words)
+                hashes, owners = text_shingles(part.column("text"), words)
                 own = [np.unique(x) for x in np.split(hashes, np.searchsorted(owners, np.arange(1, part.num_rows)))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("item_id"), pa.array([x.view("i8") for x in own], pa.list_(pa.int64()))],
@@ -111,11 +116,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
                block_shingles: int = 2_000_000) -> DataFrame:
     """``doc_id, item_id, shared, shingles, containment`` for each item found in a document.
 
-    Words are runs of letters and digits, A-Z and a-z alike. Items with fewer
-    than ``words`` words, or without text, are in no document, and a document
-    without text has no item. Repeated items count once, repeated documents
-    are reported each. The items go to the executors in blocks of bounded
-    size, and each block takes one pass over the documents.
+    Words are runs of letters and digits of any script, capitals and small
+    letters alike. Items with fewer than ``words`` words, or without text, are
+    in no document, and a document without text has no item. Repeated items
+    count once, repeated documents are reported each. The items go to the
+    executors in blocks of bounded size, and each block takes one pass over
+    the documents.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     doc_kind = plain.schema["doc_id"].dataType.simpleString()

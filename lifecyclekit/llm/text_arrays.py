@@ -6,7 +6,10 @@ each text or word.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,6 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Byte to byte, 0 for separators. Words end at white space; A-Z are folded to a-z.
 PLAIN_WORDS = np.array([0 if b == 0x20 or 0x09 <= b <= 0x0D else b + 32 * (65 <= b <= 90) + 256 * (b == 0)
                         for b in range(256)], "u2")
-#: Words of letters and digits alone; all bytes beyond ASCII count as letters.
-LETTER_WORDS = np.array([b + 32 * (65 <= b <= 90) if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], "u2")
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -42,6 +43,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+@cache
+def letter_words() -> np.ndarray:
+    """Code point to itself, 0 for separators. Words are made of letters, their marks and digits in any script."""
+    return np.array([c if unicodedata.category(chr(c))[0] in "LMN" else 0 for c in range(sys.maxunicode + 1)], "u4")
+
+
+def caseless(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 texts end to end, and their bounds; equal for texts that differ in case alone.
+
+    Accents may be part of their letter or follow it. Bytes that are no UTF-8 become U+FFFD.
+    """
+    whole = data.tobytes()
+    texts = [unicodedata.normalize("NFC", whole[a:b].decode("utf-8", "replace").casefold())
+             for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), np.cumsum([0, *map(len, texts)])
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
     return hashes ^ (hashes >> np.uint64(29))
@@ -58,7 +76,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray, words: np.ndarray = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the number of the text it stands in."""
+    """The hash of every word, and the number of the text it stands in.
+
+    ``words`` maps the values in ``data``, bytes or code points, to what is hashed.
+    """
     folded = words[data]
     inside = np.zeros(len(data) + 1, "?")
     inside[:-1] = folded != 0

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,17 @@ def test_leaks_match_brute_force_in_short_and_long_texts(spark):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in expected}
 
 
+def test_leaks_are_found_in_any_case_and_punctuation(spark):
+    item = "Où l’élève señala la größte Straße, même «après» l'été à Évora"  # made up for the test
+    decomposed = unicodedata.normalize("NFD", item)
+    texts = [item.upper(), item.lower(), decomposed, item.replace(" ", "\u00a0—\u2009"), item.replace("é", "e").replace("ß", "s")]
+    docs = spark.createDataFrame([(i, f"„{t}“ …", "s") for i, t in enumerate(texts)], DOCS)
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = find_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.containment) for r in found) == [(i, 1.0) for i in range(4)]
+    assert [r.doc_id for r in drop_leaked(docs, bench).collect()] == [4]
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return piece_sampling.PieceTable.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
