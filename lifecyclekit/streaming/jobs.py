@@ -42,7 +42,7 @@ def payment_files(spark: SparkSession, tables_dir: str, job: str, incoming: str
     anew starts from scratch.
     """
     if incoming:
-        folder, glob, oldest = incoming, file_glob or TRANSACTIONS_FILE, ""
+        folder, glob, oldest = incoming, file_glob or "*", ""
     else:
         path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{TRANSACTIONS_FILE}")
         fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -96,7 +96,7 @@ def streaming_monthly_totals(spark: SparkSession, tables_dir: str, config: Repor
     """Gross sales, transactions and buyers per calendar month, kept current over the stream.
 
     Payment files are read from ``incoming`` (default: the transactions table
-    of ``tables_dir``) when their name matches ``file_glob``; ``state`` holds checkpoint and log.
+    of ``tables_dir``), all of them unless ``file_glob`` names some; ``state`` holds checkpoint and log.
     """
     files = payment_files(spark, tables_dir, "customer_months", incoming, file_glob, state)
     return monthly_totals_from(customer_month_log(spark, files, config))

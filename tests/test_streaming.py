@@ -89,6 +89,18 @@ def test_stream_matches_batch_after_each_run(spark, tmp_path, name):
     assert ok, why
 
 
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_all_incoming_files_are_read_by_default(spark, tmp_path, name):
+    base = str(tmp_path)
+    os.makedirs(f"{base}/incoming")
+    tables = batch_tables(spark, f"{base}/tables", EARLY + LATER)
+    write_batch(spark, base, "part-00000", EARLY, 1)
+    write_batch(spark, base, "part-00001", LATER, 100)
+    found = getattr(stream_jobs, name)(spark, tables, incoming=f"{base}/incoming", state=f"{base}/state").collect()
+    ok, why = same_rows([tuple(r) for r in found], expected(spark, name, tables))
+    assert ok, why
+
+
 def test_replayed_batch_changes_nothing(spark):
     schema = "k STRING, v BIGINT, batch_id INT"
     log = spark.createDataFrame([("a", 1, 0), ("a", 3, 1), ("a", 3, 1), ("b", 2, 0)], schema)
