@@ -68,14 +68,15 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", cou
 
     Texts are equal when they differ in white space alone; a missing text is
     an empty one. Of equal texts the row with the most code points stays, then
-    the one with the smallest id; rows without an id come last. Rows that
-    repeat the id of the one that stays share its verdict. Other columns are
-    ignored; an empty table gives no rows.
+    the one with the smallest id; rows without an id come last. Exactly one row
+    of each group is ``kept``, also where ids are missing or repeated. Other
+    columns are ignored; an empty table gives no rows.
     """
     digests = store_in_shared_dir(
         docs.select(F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest"),
-                    F.coalesce(F.length(text), F.lit(0)).alias("points")), "text-digests")
-    rank = F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
+                    F.coalesce(F.length(text), F.lit(0)).alias("points"),
+                    F.monotonically_increasing_id().alias("row")), "text-digests")
+    rank = F.struct((-F.col("points")).alias("points"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     best, size = F.min(rank).alias("best"), F.count(F.lit(1)).alias("group_size")
 
     frequent = frequent_digests(digests, counters, least)
@@ -86,11 +87,11 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", cou
     group = Window.partitionBy("digest")
     others = (
         digests.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
-        .select("digest", "doc_id", "points", best_of(rank, group), F.count(F.lit(1)).over(group).alias("group_size"))
+        .select("digest", "doc_id", "row", best_of(rank, group), F.count(F.lit(1)).over(group).alias("group_size"))
     )
     return settled.select(others.columns).unionByName(others).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"),
+        (F.col("row") == F.col("best.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -103,7 +104,16 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     A row with another text stays even if its id is that of a dropped one.
     """
-    dropped = find_copies(docs, doc_id, text).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_dropped_id"), F.unhex("text_sha256").alias("_dropped_text"))
-    same_row = F.col(doc_id).eqNullSafe(F.col("_dropped_id")) & (text_digest(F.col(text)) == F.col("_dropped_text"))
-    return docs.join(dropped, same_row, "left_anti")
+    copies = find_copies(docs, doc_id, text).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_copy_id"), F.unhex("text_sha256").alias("_copy_text"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_same_id"))
+    copies = store_in_shared_dir(copies, "copies")
+    same_row = F.col(doc_id).eqNullSafe(F.col("_copy_id")) & (text_digest(F.col(text)) == F.col("_copy_text"))
+    # The id does not tell these from the row that stays.
+    repeated = copies.where("_same_id").distinct()
+    left = docs.join(copies, same_row, "left_anti")
+    if repeated.isEmpty():
+        return left
+    longest = F.max_by(F.struct(*(F.col(c) for c in docs.columns)), F.struct(F.length(text), F.col(text)))
+    return left.unionByName(
+        docs.join(repeated, same_row).groupBy("_copy_id", "_copy_text").agg(longest.alias("_row")).select("_row.*"))

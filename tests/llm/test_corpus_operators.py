@@ -47,6 +47,17 @@ def test_exact_copies_match_brute_force(spark):
     assert sorted(r.text for r in exact_dedup.drop_copies(shared_id).collect()) == ["copy", "only here"]
 
 
+def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "no id", "")] * 3 + [(1, "twice", ""), (1, "twi ce", ""), (2, "twice", ""), (1, "other", ""), (3, None, ""), (3, "", "")]
+    docs = spark.createDataFrame(rows, DOCS)
+    for least in (1, 1000):
+        found = exact_dedup.find_copies(docs, counters=3, least=least).where("kept")
+        assert sorted((r.keep_id or 0, r.group_size) for r in found.collect()) == [(0, 3), (1, 1), (1, 3), (3, 2)]
+    left = exact_dedup.drop_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, "no id"), (1, "other"), (1, "twi ce"), (3, "")]
+
+
 @given(st.lists(st.lists(st.sampled_from("abcdefgh"), max_size=20), max_size=6))
 def test_frequent_keys_are_never_lost_from_the_counters(batches):
     counts, true = pd.Series(dtype="float64"), Counter(x for b in batches for x in b)
