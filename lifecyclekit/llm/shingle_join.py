@@ -191,8 +191,8 @@ def open_blocks(groups: DataFrame, first: DataFrame, components: DataFrame) -> D
     return placed.select(F.explode(blocks).alias("block"), "doc_id", "component")
 
 
-def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all sets of a block that any links connect.
+def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray, every: bool = False) -> list[tuple[int, int]]:
+    """Links that connect all sets of a block that any links connect, or ``every`` link between the groups.
 
     Sets with the same ``group`` are connected already. For each set, from small to large, the sets before it are searched for
     those that occur in enough of its shingles' inverted lists.
@@ -232,10 +232,11 @@ def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[
             shared = int(seen[y] + (sets[y][at] == probes).sum())
             if 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
                 links.append((order[x], order[y]))
-                group[group == group[y]] = group[x]
-                found = found[group[found] != group[x]]
-            else:
-                found = found[1:]
+                if not every:
+                    group[group == group[y]] = group[x]
+                    found = found[group[found] != group[x]]
+                    continue
+            found = found[1:]
     return links
 
 
@@ -255,8 +256,12 @@ def may_link(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, perce
     return found
 
 
-def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a, b`` with a > b: links between components within each of ``blocks`` (``block, doc_id, component``)."""
+def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int, percent: int,
+               every: bool = False) -> DataFrame:
+    """``a, b`` with a > b: links between components within each of ``blocks`` (``block, doc_id, component``).
+
+    As many as connect the components, or ``every`` one.
+    """
     def choose(table: pa.Table) -> pa.Table:
         counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "u1").reshape(-1, 1 << COUNT_BITS)
         found = may_link(table.column("n_shingles").to_numpy(), counts, table.column("component").to_numpy(), percent)
@@ -266,7 +271,7 @@ def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int
         ids = table.column("doc_id").to_numpy()
         sets = [s for batch in table.to_batches() for part in slices(batch, "text")
                 for s in shingle_sets(part.column("text"), size)]
-        links = np.array(link_block(sets, percent, table.column("component").to_numpy()), "i8").reshape(-1, 2)
+        links = np.array(link_block(sets, percent, table.column("component").to_numpy(), every), "i8").reshape(-1, 2)
         pairs = np.sort(ids[links], axis=1)
         return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
 
@@ -300,6 +305,32 @@ def connect(links: DataFrame) -> DataFrame:
         links = store_in_shared_dir(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
 
 
+def sets_and_groups(rows: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The shingle set of every row, the different sets by their smallest id, and the groups in which any two link."""
+    sets = store_in_shared_dir(read_sets(rows, size, percent, frequent_shingles(rows, size, percent)), "shingle-sets")
+    classes = store_in_shared_dir(
+        sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+             F.first("counts").alias("counts"), F.first("first_shingles").alias("first_shingles")), "equal-sets")
+    postings = classes.select(F.explode("first_shingles").alias("shingle"), "n_shingles", F.col("first_id").alias("doc_id"))
+    return sets, classes, store_in_shared_dir(groups_of(postings, percent), "groups")
+
+
+def find_similar_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
+                       percent: int = 80) -> DataFrame:
+    """``a, b`` with a > b: every link between documents with different shingle sets.
+
+    Documents link as in ``find_components``. Those with equal sets stand
+    under the smallest id among them. The links of a group can be as many as
+    the square of its documents, and so can the work.
+    """
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    _, classes, groups = sets_and_groups(rows, size, percent)
+    apart = docs.sparkSession.createDataFrame([], "doc_id long, component long")
+    blocks = open_blocks(groups, first_blocks(groups).limit(0), apart)
+    return find_links(rows, classes, blocks, size, percent, every=True)
+
+
 def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
@@ -312,13 +343,7 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Repeated ids should not have different texts. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = store_in_shared_dir(read_sets(rows, size, percent, frequent_shingles(rows, size, percent)), "shingle-sets")
-    classes = store_in_shared_dir(
-        sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-             F.first("counts").alias("counts"), F.first("first_shingles").alias("first_shingles")), "equal-sets")
-    postings = classes.select(F.explode("first_shingles").alias("shingle"), "n_shingles", F.col("first_id").alias("doc_id"))
-    groups = store_in_shared_dir(groups_of(postings, percent), "groups")
+    sets, classes, groups = sets_and_groups(rows, size, percent)
     first = store_in_shared_dir(first_blocks(groups), "first-blocks")
     near = connect(find_links(rows, classes, first.withColumn("component", F.col("doc_id")), size, percent))
     others = find_links(rows, classes, open_blocks(groups, first, near), size, percent)

@@ -239,6 +239,23 @@ def test_similar_documents_match_brute_force(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in expected})
 
 
+def test_every_similar_pair_is_found(spark, monkeypatch):
+    rng = random.Random(7)
+    texts = []
+    for base in (words(rng, 60), words(rng, 90)):
+        for i in range(10):
+            texts.append(" ".join(base[i:] + words(rng, i % 3)))
+    texts += [texts[0].upper(), None, ""]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in ((t or "").lower().split() for t in texts)]
+    expected = [(x, y) for x in range(20) for y in range(x) if 100 * len(sets[x] & sets[y]) >= 85 * len(sets[x] | sets[y])]
+    assert len(expected) > 40
+    for rows in (4000, 6):  # the second cuts large blocks into pairs of parts
+        monkeypatch.setattr(shingle_join, "BLOCK_ROWS", rows)
+        found = shingle_join.find_similar_pairs(docs, size=4, percent=85).collect()
+        assert sorted((r.a, r.b) for r in found) == expected
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab\x00", min_size=1, max_size=60))
 def test_suffixes_are_sorted(text):
