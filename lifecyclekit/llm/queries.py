@@ -19,6 +19,7 @@ from lifecyclekit.llm import (
     url_rules,
     warc,
 )
+from lifecyclekit.llm.phrases import mine_phrases
 from lifecyclekit.sources.storage import new_folder, shared_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -101,3 +102,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that stand earlier."""
     return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of up to three words in each language that hold together most."""
+    return mine_phrases(_table(spark, tables_dir, "documents"))

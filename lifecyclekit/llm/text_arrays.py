@@ -75,22 +75,28 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return mixed((sums[stops] - sums[starts]) * np.cumprod(powers)[starts])
 
 
+def word_spans(folded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of the text it stands in; ``folded`` is 0 between words."""
+    inside = np.zeros(len(folded) + 1, "?")
+    inside[:-1] = folded != 0
+    begins, ends = inside.copy(), np.zeros(len(folded) + 1, "?")
+    begins[1:] &= ~inside[:-1]
+    ends[1:] = inside[:-1] & ~inside[1:]
+    edges = bounds[(bounds > 0) & (bounds < len(folded))]  # a word also ends where its text does
+    edges = edges[inside[edges] & inside[edges - 1]]
+    begins[edges] = ends[edges] = True
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(ends), np.searchsorted(bounds, starts, side="right") - 1
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, words: np.ndarray = PLAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the number of the text it stands in.
 
     ``words`` maps the values in ``data``, bytes or code points, to what is hashed.
     """
     folded = words[data]
-    inside = np.zeros(len(data) + 1, "?")
-    inside[:-1] = folded != 0
-    begins, ends = inside.copy(), np.zeros(len(data) + 1, "?")
-    begins[1:] &= ~inside[:-1]
-    ends[1:] = inside[:-1] & ~inside[1:]
-    edges = bounds[(bounds > 0) & (bounds < len(data))]  # a word also ends where its text does
-    edges = edges[inside[edges] & inside[edges - 1]]
-    begins[edges] = ends[edges] = True
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    return span_hashes(folded.astype("u8"), starts, stops), np.searchsorted(bounds, starts, side="right") - 1
+    starts, stops, owners = word_spans(folded, bounds)
+    return span_hashes(folded.astype("u8"), starts, stops), owners
 
 
 def shingle_hashes(hashes: np.ndarray, owners: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
