@@ -2,9 +2,10 @@
 
 Nearly all strings of words in a corpus occur once or twice, so their text is
 never moved. Rabin-Karp fingerprints, taken from one prefix polynomial over the
-words of many texts, stand for every string of up to a few words. A shuffle
-adds up their counts and keeps, for each, one place where it occurs. Only the
-strings that are frequent enough are then read from there.
+words of many texts, stand for the strings. Shuffles add up their counts, first
+for single words, then for ever longer strings whose parts are all frequent,
+and keep for each a document where it occurs. Only the frequent ones are then
+read from there.
 
 A second fingerprint, over another alphabet, tells whether different strings
 share a first one. Those few are counted again by their text.
@@ -13,6 +14,8 @@ share a first one. Those few are counted again by their text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,103 +30,148 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PHRASE_WORDS = np.array([0 if b in b" \t" + BREAKS else b + 32 * (65 <= b <= 90) + 256 * (b == 0) for b in range(256)], "u2")
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 ADDED_STRINGS = 2 << 20
+FILTER_BITS = 28
 TOP_PARTS = 64
 
 
-def strings(part: pa.RecordBatch, longest: int) -> tuple[np.ndarray, ...]:
-    """Every string of up to ``longest`` words within one piece of a text, size by size.
+class Words(NamedTuple):
+    """The words of several texts: hashes over two alphabets, text, piece, begin and end, and a hash per text's language."""
 
-    Arrays of the fingerprint, the second one, the text's number in ``part``,
-    and begin and end in its bytes. Texts of another ``lang`` have other fingerprints.
-    """
+    hashes: np.ndarray
+    others: np.ndarray
+    owners: np.ndarray
+    pieces: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    langs: np.ndarray
+
+
+def read_words(part: pa.RecordBatch) -> Words:
     data, bounds = text_bytes(part.column("text"))
-    _, names = text_bytes(part.column("lang"))
-    langs = span_hashes(text_bytes(part.column("lang"))[0].astype("u8") + np.uint64(1), names[:-1], names[1:])
+    names, ends = text_bytes(part.column("lang"))
+    langs = span_hashes(names.astype("u8") + np.uint64(1), ends[:-1], ends[1:])
     folded = PHRASE_WORDS[data]
     starts, stops, owners = word_spans(folded, bounds)
-    pieces = np.cumsum(IS_BREAK[data])[starts]
-    wide, found = folded.astype("u8"), []
-    words = [span_hashes(wide, starts, stops), span_hashes(mixed(wide), starts, stops)]
-    for size in range(1, longest + 1):
-        first = np.arange(max(len(starts) - size + 1, 0))
-        last = first + size - 1
-        first = first[(owners[first] == owners[last]) & (pieces[first] == pieces[last])]
-        seed = langs[owners[first]] * np.uint64(2 * size + 1)
-        prints = [mixed(span_hashes(w, first, first + size) + seed) for w in words]
-        found.append((*prints, owners[first], starts[first], stops[first + size - 1]))
-    return tuple(map(np.concatenate, zip(*found)))
+    wide = folded.astype("u8")
+    return Words(span_hashes(wide, starts, stops), span_hashes(mixed(wide), starts, stops), owners,
+                 np.cumsum(IS_BREAK[data])[starts], starts, stops, langs)
+
+
+def fingerprint(words: Words, first: np.ndarray, size: int, bits: int, other: bool = False) -> np.ndarray:
+    """A number of ``bits`` for each string of ``size`` words; the same string in another language has another one."""
+    own = span_hashes(words.others if other else words.hashes, first, first + size)
+    return (mixed(own + words.langs[words.owners[first]] * np.uint64(2 * size + 1)) >> np.uint64(64 - bits)).view("i8")
+
+
+def strings(words: Words, size: int) -> np.ndarray:
+    """The first word of every string of ``size`` words within one piece of a text."""
+    first = np.arange(max(len(words.starts) - size + 1, 0))
+    last = first + size - 1
+    return first[(words.owners[first] == words.owners[last]) & (words.pieces[first] == words.pieces[last])]
+
+
+def slot(prints: np.ndarray, width: int) -> np.ndarray:
+    return mixed(prints.view("u8")) >> np.uint64(64 - width)
 
 
 def spell(text: bytes) -> str:
     return b" ".join(text.lower().split()).decode("utf-8", "replace")
 
 
-def count_strings(rows: DataFrame, longest: int, bits: int) -> DataFrame:
-    """``print, low, high, n, doc_id, start, length``: how often each string occurs, and one place where it does.
+def known_prints(found: DataFrame) -> np.ndarray:
+    """A bit for the fingerprint of each row, at most 2 ** ``FILTER_BITS`` of them.
 
-    ``low`` and ``high`` differ where several strings have the same first ``bits`` of a fingerprint.
+    With more rows than that, more strings are counted than need be.
     """
+    rows = max(found.count(), 1)
+    width = min(max((8 * rows).bit_length(), 16), FILTER_BITS)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = slot(batch.column("print").to_numpy(), width)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((at >> np.uint64(6)).view("i8")), pa.array((np.uint64(1) << (at & np.uint64(63))).view("i8"))], ["word", "bit"])
+
+    set_bits = found.select("print").mapInArrow(place, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << width - 6, "u8")
+    bits[set_bits.column("word").to_numpy()] = set_bits.column("bits").to_numpy().view("u8")
+    return bits
+
+
+def is_known(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
+    at = slot(prints, len(known).bit_length() + 5)
+    return known[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
+
+
+def count_strings(rows: DataFrame, size: int, bits: int, shorter: DataFrame | None) -> DataFrame:
+    """``print, low, high, n, doc_id``: how often each string of ``size`` words occurs, and a document with it.
+
+    Only strings whose parts of one word less are among ``shorter`` are sure to be there. ``low`` and ``high``
+    differ where several strings have the same fingerprint.
+    """
+    known = None if shorter is None else rows.sparkSession.sparkContext.broadcast(known_prints(shorter))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, length = [], 0
 
         def added_up() -> pa.RecordBatch:
-            prints, seconds, *place = map(np.concatenate, zip(*waiting))
+            prints, seconds, docs = map(np.concatenate, zip(*waiting))
             order = np.argsort(prints, kind="stable")
             prints, seconds = prints[order], seconds[order]
-            first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
-            columns = [prints[first], np.minimum.reduceat(seconds, first), np.maximum.reduceat(seconds, first),
-                       np.diff(first, append=len(prints)), *(p[order[first]] for p in place)]
-            return pa.RecordBatch.from_arrays([pa.array(c.astype("i8", copy=False)) for c in columns],
-                                              ["print", "low", "high", "n", "doc_id", "start", "length"])
+            first = np.flatnonzero(np.append(True, (prints[1:] != prints[:-1]) | (seconds[1:] != seconds[:-1])))
+            columns = [prints[first], seconds[first], np.diff(first, append=len(prints)), docs[order[first]]]
+            return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["print", "second", "n", "doc_id"])
 
         for batch in batches:
             for part in slices(batch, "text"):
-                prints, seconds, owners, starts, stops = strings(part, longest)
-                if len(prints):
-                    begins = text_bytes(part.column("text"))[1]
-                    waiting.append(((prints >> np.uint64(64 - bits)).view("i8"), seconds >> np.uint64(32),
-                                    part.column("doc_id").to_numpy()[owners], starts - begins[owners], stops - starts))
-                    size += len(prints)
-                if size > ADDED_STRINGS:
+                words = read_words(part)
+                first = strings(words, size)
+                if known and len(first):
+                    frequent = is_known(fingerprint(words, np.arange(len(words.starts) - size + 2), size - 1, bits), known.value)
+                    first = first[frequent[first] & frequent[first + 1]]
+                if len(first):
+                    waiting.append((fingerprint(words, first, size, bits), fingerprint(words, first, size, 16, other=True),
+                                    part.column("doc_id").to_numpy()[words.owners[first]]))
+                    length += len(first)
+                if length > ADDED_STRINGS:
                     yield added_up()
-                    waiting, size = [], 0
+                    waiting, length = [], 0
         if waiting:
             yield added_up()
 
-    found = rows.mapInArrow(count, "print long, low long, high long, n long, doc_id long, start long, length long")
     # Each task has added up its own strings, so they are dealt before Spark adds up the rest.
-    return found.repartition("print").groupBy("print").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"),
-        *(F.first(c).alias(c) for c in ("doc_id", "start", "length")))
+    found = rows.mapInArrow(count, "print long, second long, n long, doc_id long").repartition("print").groupBy("print")
+    return found.agg(F.min("second").alias("low"), F.max("second").alias("high"), F.sum("n").alias("n"),
+                     F.first("doc_id").alias("doc_id"))
 
 
 def read_strings(rows: DataFrame, found: DataFrame, longest: int, bits: int) -> DataFrame:
-    """``lang, phrase, a`` of the strings ``found``, read from the places where they occur.
-
-    Ids can repeat, so a string is only taken from a text where its fingerprint fits.
-    """
+    """``lang, phrase, a`` of the strings ``found``, read from the documents that have them."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("lang", "text", "places"))
-            places = [(lang, text[p["start"]:p["start"] + p["length"]], p["print"], p["n"])
-                      for lang, text, own in zip(*columns) for p in own]
-            if not places:
-                continue
-            langs, texts, wanted, counts = zip(*places)
-            part = pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.binary())], ["lang", "text"])
-            prints, _, owners, starts, stops = strings(part, longest)
-            begins = text_bytes(part.column("text"))[1]
-            whole = (starts == begins[owners]) & (stops == begins[owners + 1])
-            fits = whole & ((prints >> np.uint64(64 - bits)).view("i8") == np.array(wanted)[owners])
-            kept = np.unique(owners[fits]).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([wanted[i] for i in kept], pa.int64()), pa.array([langs[i] for i in kept], pa.string()),
-                 pa.array([spell(texts[i]) for i in kept], pa.string()), pa.array([counts[i] for i in kept], pa.int64())],
-                ["print", "lang", "phrase", "a"])
-
-    places = found.groupBy("doc_id").agg(F.collect_list(F.struct("print", "start", "length", "n")).alias("places"))
-    return rows.withColumn("text", F.col("text").cast("binary")).join(places, "doc_id").mapInArrow(
-        read, "print long, lang string, phrase string, a long").dropDuplicates(["print"]).drop("print")
+            for part in slices(batch, "text"):
+                words, whole = read_words(part), text_bytes(part.column("text"))[0].tobytes()
+                wanted = part.column("wanted")
+                owners = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy())
+                size, prints, counts = (wanted.flatten().field(i).to_numpy() for i in range(3))
+                for length in range(1, longest + 1):
+                    first, chosen = strings(words, length), size == length
+                    # Strings are looked up together with the document that is to be read.
+                    have = slot(fingerprint(words, first, length, bits), 64) + words.owners[first].astype("u8")
+                    want = slot(prints[chosen], 64) + owners[chosen].astype("u8")
+                    have, at = np.unique(have, return_index=True)
+                    place = np.minimum(np.searchsorted(have, want), max(len(have) - 1, 0))
+                    hit = np.flatnonzero(have[place] == want) if len(have) else place[:0]
+                    begin = first[at[place[hit]]]
+                    phrases = [spell(whole[a:b]) for a, b in zip(words.starts[begin].tolist(), words.stops[begin + length - 1].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(prints[chosen][hit]), part.column("lang").take(pa.array(words.owners[begin])),
+                         pa.array(phrases, pa.string()), pa.array(counts[chosen][hit])], ["print", "lang", "phrase", "a"])
+
+    wanted = found.groupBy("doc_id").agg(F.collect_list(F.struct("size", "print", "n")).alias("wanted"))
+    # Rows with the same id may each have the string.
+    return rows.join(wanted, "doc_id").mapInArrow(read, "print long, lang string, phrase string, a long").dropDuplicates(
+        ["print", "phrase"]).drop("print")
 
 
 def count_by_text(rows: DataFrame, doubtful: DataFrame, longest: int, bits: int) -> DataFrame:
@@ -136,23 +184,28 @@ def count_by_text(rows: DataFrame, doubtful: DataFrame, longest: int, bits: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                prints, _, owners, starts, stops = strings(part, longest)
-                hits = np.flatnonzero(np.isin((prints >> np.uint64(64 - bits)).view("i8"), shared))
-                whole = text_bytes(part.column("text"))[0].tobytes()
-                phrases = [spell(whole[a:b]) for a, b in zip(starts[hits].tolist(), stops[hits].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("lang").take(pa.array(owners[hits])), pa.array(phrases, pa.string())], ["lang", "phrase"])
+                words, whole = read_words(part), text_bytes(part.column("text"))[0].tobytes()
+                for size in range(1, longest + 1):
+                    first = strings(words, size)
+                    first = first[np.isin(fingerprint(words, first, size, bits), shared)]
+                    phrases = [spell(whole[a:b]) for a, b in zip(words.starts[first].tolist(), words.stops[first + size - 1].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("lang").take(pa.array(words.owners[first])), pa.array(phrases, pa.string())], ["lang", "phrase"])
 
     return rows.mapInArrow(count, "lang string, phrase string").groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("a"))
 
 
 def frequent_strings(rows: DataFrame, longest: int, least: int, bits: int = 64) -> DataFrame:
     """``lang, phrase, a``: every string of up to ``longest`` words that occurs ``least`` times or more."""
-    found = store_in_shared_dir(count_strings(rows, longest, bits).where(F.col("n") >= least), "frequent-strings")
+    levels: list[DataFrame] = []
+    for size in range(1, longest + 1):
+        found = count_strings(rows, size, bits, levels[-1] if levels else None).where(F.col("n") >= least)
+        levels.append(store_in_shared_dir(found.withColumn("size", F.lit(size)), "frequent-strings"))
+    found = reduce(DataFrame.unionByName, levels)
     phrases = read_strings(rows, found.where("low = high"), longest, bits)
     doubtful = found.where("low != high")
     if not doubtful.isEmpty():
-        phrases = phrases.unionByName(count_by_text(rows, doubtful, longest, bits).where(F.col("a") >= least))
+        phrases = phrases.unionByName(count_by_text(rows, doubtful, longest, bits).where(F.col("a") >= least)).distinct()
     return store_in_shared_dir(phrases, "phrases")
 
 
