@@ -16,7 +16,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from .config import ReportConfig
-from .plans import jobs, rerun
+from .plans import customer_jobs, jobs, rerun
 from .streaming import jobs as stream_jobs
 
 
@@ -24,7 +24,7 @@ def find_job(name: str):
     """The job function called ``name`` in the batch, rerun or streaming jobs."""
     if not name or name.startswith("_"):
         return None
-    for module in (jobs, rerun, stream_jobs):
+    for module in (jobs, customer_jobs, rerun, stream_jobs):
         job = getattr(module, name, None)
         if inspect.isfunction(job) and job.__module__ == module.__name__:
             params = list(inspect.signature(job).parameters)

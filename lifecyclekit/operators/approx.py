@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import sum_or_zero
-from .breakdowns import _category_rows, map_category, map_platform, window_sales
+from .breakdowns import category_rows, map_category, map_platform, window_sales
 from .lifecycle import EXISTING_SEGMENTS, NEW_SEGMENTS, in_report_months
 
 # Base-2 logarithm of a sketch's size. Small groups are counted exactly, large
@@ -45,7 +45,7 @@ def approx_platform_buyers(transactions: DataFrame, platform_labels: DataFrame,
 def approx_category_buyers(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
                            config: ReportConfig = DEFAULT_CONFIG, bits: int = SKETCH_BITS) -> DataFrame:
     """Exact revenue and transactions with estimated buyers per month and category label."""
-    rows = map_category(_category_rows(transactions, products, config), category_labels, config.other_label)
+    rows = map_category(category_rows(transactions, products, config), category_labels, config.other_label)
     return rows.groupBy("report_month", "category_label").agg(
         sum_or_zero(F.col("amount")).cast("double").alias("revenue"),
         F.sum("n_txn").cast("bigint").alias("transactions"),

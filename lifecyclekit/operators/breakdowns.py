@@ -7,9 +7,9 @@ counts use two aggregation levels -- (month, label, customer), then
 partially aggregated map-side, so a customer holding a large share of the
 rows shrinks to one row per task before any shuffle.
 
-Label tables are joined with a broadcast only after their size is checked;
-the product catalogue is broadcast when small and otherwise joined after
-payments are pre-aggregated to (month, variant, customer).
+Label tables and the product catalogue are joined as Spark sees fit: it
+broadcasts them only if it knows or measures that they are small. Payments are
+added up to (month, variant, customer) before they meet the catalogue.
 """
 
 from __future__ import annotations
@@ -21,38 +21,9 @@ from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import gross_amount, growth, month_bucket, prev_month, ratio, rnd, sum_or_zero
 from .filters import report_window, successful_transactions
 
-# Largest dimension table (estimated in-memory bytes) that is broadcast;
-# larger ones take a shuffle join.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
 MEASURES = ("revenue", "transactions", "customers")
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes and column widths), if known."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    except Exception:
-        return None
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def broadcastable(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """Whether the estimated size of ``df`` is known and at most ``max_bytes``."""
-    size = estimated_bytes(df)
-    return size is not None and size <= max_bytes
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its estimated size is at most ``max_bytes``.
-
-    The estimate needs no Spark job; without one the table is left to the
-    planner (and adaptive execution), which broadcasts only what it measured
-    to be small.
-    """
-    return F.broadcast(df) if broadcastable(df, max_bytes) else df
-
-
 def window_sales(transactions: DataFrame, config: ReportConfig = DEFAULT_CONFIG, *extra: str) -> DataFrame:
     """Successful payments of the report window with month, amount and ``extra`` columns."""
     rows = successful_transactions(report_window(transactions, config), config.success_status)
@@ -89,9 +60,8 @@ def month_totals(sales: DataFrame) -> DataFrame:
 def map_platform(values: DataFrame, platform_labels: DataFrame, other: str = DEFAULT_CONFIG.other_label,
                  column: str = "marketplace_name") -> DataFrame:
     """Adds ``platform_label``: exact match in the label table, else ``other``."""
-    labels = bounded_broadcast(platform_labels.select(
-        F.col("marketplace_name").alias("_raw_platform"), F.col("platform_label").alias("_platform_label")
-    ))
+    labels = platform_labels.select(
+        F.col("marketplace_name").alias("_raw_platform"), F.col("platform_label").alias("_platform_label"))
     joined = values.join(labels, F.col(column) == F.col("_raw_platform"), "left")
     return joined.withColumn("platform_label", F.coalesce("_platform_label", F.lit(other))).drop(
         "_raw_platform", "_platform_label"
@@ -124,7 +94,7 @@ def attach_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     A variant listed twice yields two rows; a null or unmatched variant keeps
     one row with a null category.
     """
-    return rows.join(bounded_broadcast(_catalogue(products)), "variant_id", "left")
+    return rows.join(_catalogue(products), "variant_id", "left")
 
 
 def _catalogue(products: DataFrame) -> DataFrame:
@@ -134,36 +104,36 @@ def _catalogue(products: DataFrame) -> DataFrame:
 def map_category(values: DataFrame, category_labels: DataFrame, other: str = DEFAULT_CONFIG.other_label,
                  column: str = "category_raw") -> DataFrame:
     """Adds ``category_label``: exact match in the label table, else ``other``."""
-    labels = bounded_broadcast(category_labels.select(
-        F.col("transformed_category").alias("_raw_category"), F.col("category_label").alias("_category_label")
-    ))
+    labels = category_labels.select(
+        F.col("transformed_category").alias("_raw_category"), F.col("category_label").alias("_category_label"))
     joined = values.join(labels, F.col(column) == F.col("_raw_category"), "left")
     return joined.withColumn("category_label", F.coalesce("_category_label", F.lit(other))).drop(
         "_raw_category", "_category_label"
     )
 
 
-def _category_rows(transactions: DataFrame, products: DataFrame, config: ReportConfig) -> DataFrame:
+def category_rows(transactions: DataFrame, products: DataFrame, config: ReportConfig) -> DataFrame:
     """Window sales paired with the catalogue, with ``amount`` and ``n_txn`` per row.
 
-    A catalogue small enough to broadcast is joined map-side to the payments.
-    A larger one is joined after the payments are pre-aggregated to
-    (month, variant, customer), which keeps the shuffle join small and free
-    of hot keys. Either way a variant listed twice counts its payments twice.
+    Payments are first added up by (month, variant, customer). That makes the
+    join small and free of hot variants, whether Spark broadcasts the catalogue
+    or not. A variant listed twice counts its payments twice.
     """
-    sales = window_sales(transactions, config, "variant_id").withColumn("n_txn", F.lit(1).cast("bigint"))
-    catalogue = _catalogue(products)
-    if broadcastable(catalogue):
-        return sales.join(F.broadcast(catalogue), "variant_id", "left")
-    pre = sales.groupBy("report_month", "variant_id", "customer_id").agg(
-        sum_or_zero(F.col("amount")).alias("amount"), F.sum("n_txn").alias("n_txn"))
-    return pre.join(catalogue, "variant_id", "left")
+    sales = window_sales(transactions, config, "variant_id").groupBy("report_month", "variant_id", "customer_id").agg(
+        sum_or_zero(F.col("amount")).alias("amount"), F.count(F.lit(1)).alias("n_txn"))
+    return sales.join(_catalogue(products), "variant_id", "left")
+
+
+def category_sales(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
+                   config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The window's sales with their category label, added up by month, variant and customer."""
+    return map_category(category_rows(transactions, products, config), category_labels, config.other_label)
 
 
 def category_raw_breakdown(transactions: DataFrame, products: DataFrame,
                            config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measures per month and exact raw category, joined through the catalogue."""
-    rows = _category_rows(transactions, products, config)
+    rows = category_rows(transactions, products, config)
     return _measure_by(rows, ["report_month", "category_raw"], count="n_txn").select(
         "report_month", "category_raw",
         F.col("revenue").alias("rev_category"),
@@ -175,7 +145,7 @@ def category_raw_breakdown(transactions: DataFrame, products: DataFrame,
 def category_breakdown(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
                        config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Measures per month and display category label."""
-    rows = map_category(_category_rows(transactions, products, config), category_labels, config.other_label)
+    rows = category_sales(transactions, products, category_labels, config)
     return _measure_by(rows, ["report_month", "category_label"], count="n_txn")
 
 
@@ -282,5 +252,5 @@ def category_segment_breakdown(transactions: DataFrame, products: DataFrame, cat
     Payments are paired with the catalogue as in the category breakdown, so a
     variant listed twice counts twice.
     """
-    rows = map_category(_category_rows(transactions, products, config), category_labels, config.other_label)
+    rows = category_sales(transactions, products, category_labels, config)
     return _by_segment(rows, "category_label", segments)

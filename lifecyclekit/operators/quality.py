@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import count_if, sum_if
-from .breakdowns import bounded_broadcast
+from ..config import DEFAULT_CONFIG, ReportConfig
+from ..functions.expressions import count_if, sum_if, sum_or_zero
+from .breakdowns import category_rows, window_sales
 
 
 def dimension_values(platform_raw: DataFrame, category_raw: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def dimension_values(platform_raw: DataFrame, category_raw: DataFrame) -> DataFr
 
 def unmapped_values(raw_values: DataFrame, raw_column: str, labels: DataFrame, label_key: str) -> DataFrame:
     """Distinct non-null raw values that equal no key of the label table exactly."""
-    keys = bounded_broadcast(labels.select(F.col(label_key).alias(raw_column)).distinct())
+    keys = labels.select(F.col(label_key).alias(raw_column)).distinct()
     return raw_values.where(F.col(raw_column).isNotNull()).select(raw_column).distinct().join(
         keys, raw_column, "left_anti")
 
@@ -79,3 +80,26 @@ def result_coverage(core: DataFrame, signup_rows: DataFrame, platform_raw: DataF
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _without_label(rows: DataFrame, dimension: str, raw: str, keys: DataFrame) -> DataFrame:
+    """Sales per exact ``raw`` value that is not among ``keys``; a missing value is one of them."""
+    missed = rows.join(keys.toDF("_key").distinct(), F.col(raw) == F.col("_key"), "left_anti")
+    per_customer = missed.groupBy(raw, "customer_id").agg(
+        sum_or_zero(F.col("amount")).alias("amount"), F.sum("n_txn").alias("n_txn"),
+        F.min("report_month").alias("first_month"), F.max("report_month").alias("last_month"))
+    return per_customer.groupBy(F.lit(dimension).alias("dimension"), F.col(raw).alias("raw")).agg(
+        sum_or_zero(F.col("amount")).cast("double").alias("revenue"), F.sum("n_txn").cast("bigint").alias("transactions"),
+        F.count("customer_id").alias("customers"), F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month"))
+
+
+def unlabelled_sales(transactions: DataFrame, products: DataFrame, platform_labels: DataFrame, category_labels: DataFrame,
+                     config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The window's sales that the report counts as ``Other``, per dimension and raw value.
+
+    Shows new merchants and categories that the label tables do not know yet.
+    """
+    platforms = window_sales(transactions, config, "marketplace_name").withColumn("n_txn", F.lit(1).cast("bigint"))
+    return _without_label(platforms, "platform", "marketplace_name", platform_labels.select("marketplace_name")).unionByName(
+        _without_label(category_rows(transactions, products, config), "category", "category_raw",
+                       category_labels.select("transformed_category")))

@@ -19,7 +19,8 @@ from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import gross_amount as gross_amount_expr
 from ..functions.expressions import month_bucket as month_bucket_expr
 from ..operators import approx, breakdowns, cohorts, filters, lifecycle, metrics, quality, timeseries
-from ..sources.storage import store_in_shared_dir
+from ..sources.export import report_csv_export as write_csv
+from ..sources.storage import latest_version, place_for, store_in_shared_dir, store_table, store_version
 from ..sources.tables import TableSource
 from . import report
 
@@ -32,10 +33,11 @@ RAW_TRANSACTION_COLUMNS = [
 class LifecycleRun:
     """The intermediate results of one report run over one set of tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG,
+    def __init__(self, spark: SparkSession, tables: str | TableSource, config: ReportConfig = DEFAULT_CONFIG,
                  store: bool = False, lifecycle_path: str | None = None):
+        """``tables`` is a folder of Parquet files or any other source, such as ``CatalogueSource``."""
         self.spark = spark
-        self.source = TableSource(spark, tables_dir)
+        self.source = TableSource(spark, tables) if isinstance(tables, str) else tables
         self.config = config
         self.store = store or lifecycle_path is not None
         self.lifecycle_path = lifecycle_path
@@ -45,6 +47,11 @@ class LifecycleRun:
     def transactions(self) -> DataFrame:
         return self.source.transactions()
 
+    @cached_property
+    def window_transactions(self) -> DataFrame:
+        """At least the payments of the report window; only its months are read where payments are stored by month."""
+        return self.source.transactions(window=(self.config.start, self.config.end))
+
     @cached_property
     def transactions_with_id(self) -> DataFrame:
         return self.source.transactions(keep_id=True)
@@ -135,19 +142,19 @@ class LifecycleRun:
     # breakdowns
     @cached_property
     def platform_raw(self) -> DataFrame:
-        return breakdowns.platform_raw_breakdown(self.transactions, self.config)
+        return breakdowns.platform_raw_breakdown(self.window_transactions, self.config)
 
     @cached_property
     def category_raw(self) -> DataFrame:
-        return breakdowns.category_raw_breakdown(self.transactions, self.products, self.config)
+        return breakdowns.category_raw_breakdown(self.window_transactions, self.products, self.config)
 
     @cached_property
     def platform_breakdown(self) -> DataFrame:
-        return breakdowns.platform_breakdown(self.transactions, self.platform_labels, self.config)
+        return breakdowns.platform_breakdown(self.window_transactions, self.platform_labels, self.config)
 
     @cached_property
     def category_breakdown(self) -> DataFrame:
-        return breakdowns.category_breakdown(self.transactions, self.products, self.category_labels, self.config)
+        return breakdowns.category_breakdown(self.window_transactions, self.products, self.category_labels, self.config)
 
     @cached_property
     def month_totals(self) -> DataFrame:
@@ -160,7 +167,7 @@ class LifecycleRun:
             return self.core.select(
                 "report_month", F.col("gross_sales").alias("month_revenue"),
                 F.col("txn_total").alias("month_transactions"), F.col("cust_total").alias("month_customers"))
-        return breakdowns.month_totals(breakdowns.window_sales(self.transactions, self.config))
+        return breakdowns.month_totals(breakdowns.window_sales(self.window_transactions, self.config))
 
     @cached_property
     def platform_report(self) -> DataFrame:
@@ -227,12 +234,15 @@ def successful_transactions(spark, tables_dir, config=DEFAULT_CONFIG):
 
 def report_window(spark, tables_dir, config=DEFAULT_CONFIG):
     """Payments made inside the report window, columns unchanged."""
-    return filters.report_window(_run(spark, tables_dir, config).raw_transactions, config)
+    return filters.report_window(
+        _run(spark, tables_dir, config).source.payments(config.start, config.end).select(*RAW_TRANSACTION_COLUMNS), config)
 
 
 def lookback_window(spark, tables_dir, config=DEFAULT_CONFIG):
     """Payments inside the window widened by a month on each side, columns unchanged."""
-    return filters.lookback_window(_run(spark, tables_dir, config).raw_transactions, config)
+    return filters.lookback_window(
+        _run(spark, tables_dir, config).source.payments(config.lookback_start, config.lookback_end).select(
+            *RAW_TRANSACTION_COLUMNS), config)
 
 
 def gross_amount(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -266,7 +276,8 @@ def map_category(spark, tables_dir, config=DEFAULT_CONFIG):
 def attach_category(spark, tables_dir, config=DEFAULT_CONFIG):
     """Raw category of each successful window payment, one row per catalogue match."""
     run = _run(spark, tables_dir, config)
-    rows = filters.successful_transactions(filters.report_window(run.transactions_with_id, config),
+    payments = run.source.transactions(keep_id=True, window=(config.start, config.end))
+    rows = filters.successful_transactions(filters.report_window(payments, config),
                                            config.success_status).select("transaction_id", "variant_id")
     return breakdowns.attach_category(rows, run.products).select("transaction_id", "variant_id", "category_raw")
 
@@ -319,21 +330,25 @@ def signup_first_purchase(spark, tables_dir, config=DEFAULT_CONFIG):
 def customer_months(spark, tables_dir, config=DEFAULT_CONFIG, table_path: str | None = None):
     """The all-time lifecycle table, stored for reuse, one row per buyer and active month.
 
-    The stored table at ``table_path`` (default: a new folder of the shared
-    folder) also keeps one row per month for payments without a customer id,
-    so the monthly metrics and the report can read it instead of recomputing
-    it: pass the path as ``lifecycle_path`` to ``LifecycleRun`` or the report
-    jobs. The returned rows are the identified buyers only.
+    Without ``table_path``, a new folder, it becomes the newest version that
+    ``stored_customer_months`` finds for these tables. It also keeps one row
+    per month for payments without a customer id, so the monthly metrics and
+    the report can read it instead of computing it again: pass its path as
+    ``lifecycle_path``. The returned rows are the identified buyers only.
     """
-    from ..sources.storage import new_folder, shared_dir, store_table
     run = _run(spark, tables_dir, config)
-    path = table_path or new_folder(shared_dir(spark), "customer_months")
-    stored = store_table(lifecycle.lifecycle_months(run.transactions, run.users, config), path)
+    table = lifecycle.lifecycle_months(run.transactions, run.users, config)
+    stored = store_table(table, table_path) if table_path else store_version(table, place_for(spark, "customer_months", tables_dir))
     return stored.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "report_month", F.col("revenue").cast("double").alias("revenue"), "n_txn",
         "first_purchase_month", "signup_month", "bought_prev_month", "segment")
 
 
+def stored_customer_months(spark, tables_dir) -> str | None:
+    """The path of the lifecycle table that ``customer_months`` stored last for these tables, or None."""
+    return latest_version(spark, place_for(spark, "customer_months", tables_dir))
+
+
 def cohort_retention_matrix(spark, tables_dir, config=DEFAULT_CONFIG):
     """Active customers per first-purchase cohort and months since the first purchase."""
     run = _run(spark, tables_dir, config)
@@ -356,9 +371,12 @@ def segment_transitions(spark, tables_dir, config=DEFAULT_CONFIG):
 
 # --- monthly metrics --------------------------------------------------------------------------
 
-def core_metrics(spark, tables_dir, config=DEFAULT_CONFIG):
-    """Per report month, the 23 segment aggregates and the two prior-month bases."""
-    return _run(spark, tables_dir, config).core
+def core_metrics(spark, tables_dir, config=DEFAULT_CONFIG, lifecycle_path: str | None = None):
+    """Per report month, the 23 segment aggregates and the two prior-month bases.
+
+    ``lifecycle_path`` reads a lifecycle table stored by ``customer_months``.
+    """
+    return LifecycleRun(spark, tables_dir, config, lifecycle_path=lifecycle_path).core
 
 
 def revenue_by_segment(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -441,9 +459,12 @@ def prev_month_cumulatives(spark, tables_dir, config=DEFAULT_CONFIG):
     return _run(spark, tables_dir, config).prev_cumulatives
 
 
-def monthly_metrics(spark, tables_dir, config=DEFAULT_CONFIG):
-    """Core metrics widened with signups, growth, shares, rates, cumulative bases and unit metrics."""
-    return _run(spark, tables_dir, config).monthly
+def monthly_metrics(spark, tables_dir, config=DEFAULT_CONFIG, lifecycle_path: str | None = None):
+    """Core metrics widened with signups, growth, shares, rates, cumulative bases and unit metrics.
+
+    ``lifecycle_path`` reads a lifecycle table stored by ``customer_months``.
+    """
+    return LifecycleRun(spark, tables_dir, config, lifecycle_path=lifecycle_path).monthly
 
 
 def _monthly_columns(spark, tables_dir, config, columns):
@@ -553,7 +574,7 @@ def platform_segment_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
     run = _run(spark, tables_dir, config)
     segments = lifecycle.in_report_months(
         lifecycle.lifecycle_months(run.transactions, run.users, config, include_unidentified=False), config)
-    return breakdowns.platform_segment_breakdown(run.transactions, run.platform_labels, segments, config)
+    return breakdowns.platform_segment_breakdown(run.window_transactions, run.platform_labels, segments, config)
 
 
 def category_segment_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -561,7 +582,7 @@ def category_segment_breakdown(spark, tables_dir, config=DEFAULT_CONFIG):
     run = _run(spark, tables_dir, config)
     segments = lifecycle.in_report_months(
         lifecycle.lifecycle_months(run.transactions, run.users, config, include_unidentified=False), config)
-    return breakdowns.category_segment_breakdown(run.transactions, run.products, run.category_labels, segments, config)
+    return breakdowns.category_segment_breakdown(run.window_transactions, run.products, run.category_labels, segments, config)
 
 
 def breakdown_growth(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -646,19 +667,19 @@ def result_coverage(spark, tables_dir, config=DEFAULT_CONFIG):
 
 def approx_monthly_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
     """Estimated distinct buyers per report month."""
-    return approx.approx_monthly_buyers(_run(spark, tables_dir, config).transactions, config)
+    return approx.approx_monthly_buyers(_run(spark, tables_dir, config).window_transactions, config)
 
 
 def approx_platform_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
     """Exact revenue and transactions with estimated buyers per month and platform label."""
     run = _run(spark, tables_dir, config)
-    return approx.approx_platform_buyers(run.transactions, run.platform_labels, config)
+    return approx.approx_platform_buyers(run.window_transactions, run.platform_labels, config)
 
 
 def approx_category_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
     """Exact revenue and transactions with estimated buyers per month and category label."""
     run = _run(spark, tables_dir, config)
-    return approx.approx_category_buyers(run.transactions, run.products, run.category_labels, config)
+    return approx.approx_category_buyers(run.window_transactions, run.products, run.category_labels, config)
 
 
 def approx_segment_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
@@ -671,11 +692,9 @@ def approx_segment_buyers(spark, tables_dir, config=DEFAULT_CONFIG):
 REPORT_FILE = "lifecycle_report.csv"
 
 
-def _report_path(spark: SparkSession, output_path: str | None) -> str:
-    if output_path:
-        return output_path
-    from ..sources.storage import new_folder, shared_dir
-    return f"{new_folder(shared_dir(spark), 'reports')}/{REPORT_FILE}"
+def report_path(spark: SparkSession, tables: str) -> str:
+    """Where the report on these tables is written unless another path is given; each run replaces the file."""
+    return f"{place_for(spark, 'reports', tables)}/{REPORT_FILE}"
 
 
 def monthly_lifecycle_report(spark, tables_dir, config=DEFAULT_CONFIG, output_path: str | None = None,
@@ -683,20 +702,18 @@ def monthly_lifecycle_report(spark, tables_dir, config=DEFAULT_CONFIG, output_pa
     """The whole monthly job: lifecycle metrics and breakdowns written as the wide CSV report.
 
     Returns the wide report as written. Without ``output_path`` the file goes
-    to a new folder under the session's shared folder. ``lifecycle_path``
+    to ``report_path`` in the session's shared folder. ``lifecycle_path``
     reuses a lifecycle table stored by ``customer_months``.
     """
-    from ..sources.export import report_csv_export as write_csv
     run = LifecycleRun(spark, tables_dir, config, store=True, lifecycle_path=lifecycle_path)
     wide = store_in_shared_dir(run.report_wide, "report_wide")
-    write_csv(wide, _report_path(spark, output_path))
+    write_csv(wide, output_path or report_path(spark, tables_dir))
     return wide
 
 
 def report_csv_export(spark, tables_dir, config=DEFAULT_CONFIG, output_path: str | None = None):
     """Writes the wide report as one CSV and returns the file read back as text columns."""
-    from ..sources.export import report_csv_export as write_csv
     run = _run(spark, tables_dir, config, store=True)
-    path = write_csv(run.report_wide, _report_path(spark, output_path))
+    path = write_csv(run.report_wide, output_path or report_path(spark, tables_dir))
     return spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
         "ignoreTrailingWhiteSpace", False).csv(path)

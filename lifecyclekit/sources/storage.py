@@ -9,22 +9,27 @@ overwrites another run's files.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The shared folder that the session names, if any."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream state, from the session."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = shared_folder(spark)
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
             "to a folder that every executor can reach"
         )
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(base: str, name: str) -> str:
@@ -64,3 +69,53 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Creates an empty marker file at ``path``; fails if it already exists."""
     jpath, fs = _fs(spark, path)
     fs.create(jpath, False).close()
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Length and time of every data file of a table: of ``path`` itself, or of all files below it."""
+    jpath, fs = _fs(spark, path)
+    found, at = {}, fs.listFiles(jpath, True)
+    while at.hasNext():
+        file = at.next()
+        if file.getPath().getName()[0] not in "_.":
+            found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return found
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file in one step; fails if ``path`` exists, so only one of several writers succeeds."""
+    jvm = spark._jvm
+    target, fs = _fs(spark, path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(draft, target, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def store_version(df: DataFrame, path: str) -> DataFrame:
+    """Stores ``df`` as the newest version of the table at ``path`` and reads it back; older versions stay."""
+    spark = df.sparkSession
+    folder = f"{path}/versions/{uuid.uuid4().hex}"
+    stored = store_table(df, folder)
+    published = [n for n in list_names(spark, f"{path}/published") if n.endswith(".txt")]
+    number = int(published[-1].removesuffix(".txt")) + 1 if published else 1
+    publish_text(spark, f"{path}/published/{number:08d}.txt", folder)
+    return stored
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest version of the table at ``path``, or None if there is none."""
+    published = [n for n in list_names(spark, f"{path}/published") if n.endswith(".txt")]
+    return read_text(spark, f"{path}/published/{published[-1]}") if published else None
+
+
+def place_for(spark: SparkSession, kind: str, tables: str) -> str:
+    """The lasting place in the shared folder of what is stored for one set of tables."""
+    return f"{shared_dir(spark)}/{kind}/{hashlib.sha1(tables.rstrip('/').encode()).hexdigest()[:16]}"

@@ -9,10 +9,15 @@ those columns.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import history
+
 MONEY = T.DecimalType(18, 2)
 
 _STRING = (T.StringType, T.VarcharType, T.CharType)
@@ -110,19 +115,34 @@ def scan_category_labels(df: DataFrame) -> DataFrame:
 class TableSource:
     """Reads the input tables from a folder of ``<name>.parquet`` files.
 
-    Any other source works as well: the operators take DataFrames, so a caller
-    can pass ``spark.table(...)`` or a JDBC read through the ``scan_*`` helpers.
+    Where the payment log is also stored by month (``sources.history``) and
+    has not changed since, a window of payments is read from its months alone.
+    ``history_path`` names that storage if it is not at its default place.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, history_path: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.history_path = history_path
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
-    def transactions(self, keep_id: bool = False) -> DataFrame:
-        return scan_transactions(self.raw("transactions"), keep_id=keep_id)
+    @cached_property
+    def stored_by_month(self) -> str | None:
+        """The path of an up-to-date payment history, or None."""
+        log = f"{self.folder}/transactions.parquet"
+        path = self.history_path or history.default_path(self.spark, log)
+        return path if history.is_current(self.spark, log, path) else None
+
+    def payments(self, start: date, end: date) -> DataFrame:
+        """The log's rows from ``start`` on and before ``end``, both month starts, and maybe others."""
+        path = self.stored_by_month
+        return history.read_history(self.spark, path, start, end) if path else self.raw("transactions")
+
+    def transactions(self, keep_id: bool = False, window: tuple[date, date] | None = None) -> DataFrame:
+        """All payments, or at least those of ``window``."""
+        return scan_transactions(self.payments(*window) if window else self.raw("transactions"), keep_id=keep_id)
 
     def users(self) -> DataFrame:
         return scan_users(self.raw("users"))
@@ -135,3 +155,18 @@ class TableSource:
 
     def category_labels(self) -> DataFrame:
         return scan_category_labels(self.raw("category_labels"))
+
+
+class CatalogueSource(TableSource):
+    """Reads the input tables by name from a database of the session's catalogue."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+
+    def raw(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.folder}.{name}")
+
+    @property
+    def stored_by_month(self) -> None:
+        """The catalogue knows how its tables are stored."""
+        return None

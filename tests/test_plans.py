@@ -37,13 +37,7 @@ def test_breakdown_pushes_filters_and_prunes_columns(spark, data_dir):
     assert "variant_id" not in text.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_small_dimensions_are_broadcast(spark, data_dir):
-    from lifecyclekit.operators.breakdowns import broadcastable, estimated_bytes
-    from lifecyclekit.sources.tables import TableSource
-    source = TableSource(spark, f"{data_dir}/sf0.01")
-    assert estimated_bytes(source.platform_labels()) > 0
-    assert broadcastable(source.products())
-    assert not broadcastable(source.products(), max_bytes=1)
+def test_payments_are_added_up_before_they_meet_the_catalogue(spark, data_dir):
     text = plan(jobs.category_breakdown(spark, f"{data_dir}/sf0.01"))
-    # The catalogue is joined map-side, so payments are shuffled only after labelling.
-    assert text.count("Exchange hashpartitioning") == 2
+    joined = text.index("variant_id", text.index("Join"))
+    assert text.index("HashAggregate", joined) > joined
