@@ -71,6 +71,11 @@ def write_marker(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def list_files(spark: SparkSession, path: str) -> dict[str, list[int]]:
     """Length and time of every data file of a table: of ``path`` itself, or of all files below it."""
     jpath, fs = _fs(spark, path)

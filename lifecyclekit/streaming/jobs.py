@@ -2,13 +2,16 @@
 
 Each job runs its stream over everything available (``availableNow``) and
 returns the current result read from its change log. The checkpoint and log
-live under the session's shared folder, keyed by the source and the job, so calling a job again resumes its stream: files already processed are
-not read twice, and new files are picked up.
+live under the session's shared folder, keyed by the source and the job, so calling a job
+again resumes its stream: files already processed are not read twice, and new
+files are picked up.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from ..config import DEFAULT_CONFIG, ReportConfig
 from ..functions.expressions import gross_amount, month_bucket, sum_or_zero
 from ..operators import breakdowns, lifecycle, metrics
 from ..operators.filters import successful_transactions
-from ..sources.storage import shared_dir
+from ..sources.storage import is_folder, list_files, list_names, place_for, publish_text, read_text, shared_dir
 from ..sources.tables import TableSource
 from .ledger import latest, payment_stream, read_log, run_to_log
 
@@ -37,21 +40,37 @@ def payment_files(spark: SparkSession, tables_dir: str, job: str, incoming: str
                   state: str | None) -> PaymentFiles:
     """The files of ``incoming``, or else of the transactions table, one file or a folder of them.
 
-    The state folder is named after the table's oldest file, with its length
-    and time: new files are added to the state, and a table that was written
-    anew starts from scratch.
+    A table's files can be rewritten, merged or deleted. Its state therefore
+    comes with a list of the files it was made from: while they are all as they
+    were, new files are added to it; otherwise the stream starts afresh. Files
+    of ``incoming`` are read once and may be cleared away afterwards.
     """
     if incoming:
-        folder, glob, oldest = incoming, file_glob or "*", ""
-    else:
-        path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{TRANSACTIONS_FILE}")
-        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        files = [f for f in fs.listStatus(path) if f.getPath().getName()[0] not in "_."]
-        oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default="")
-        whole = fs.getFileStatus(path).isDirectory()
-        folder, glob = (f"{tables_dir}/{TRANSACTIONS_FILE}", file_glob or "*") if whole else (tables_dir, TRANSACTIONS_FILE)
-    key = hashlib.sha1(f"{folder.rstrip('/')} {oldest}".encode()).hexdigest()[:16]
-    return PaymentFiles(folder, glob, state or f"{shared_dir(spark)}/streams/{job}/{key}")
+        key = hashlib.sha1(incoming.rstrip("/").encode()).hexdigest()[:16]
+        return PaymentFiles(incoming, file_glob or "*", state or f"{shared_dir(spark)}/streams/{job}/{key}")
+    table = f"{tables_dir.rstrip('/')}/{TRANSACTIONS_FILE}"
+    base = state or place_for(spark, f"streams/{job}", table)
+    known = latest_files(spark, base)
+    files = list_files(spark, table)
+    if known is None or any(files.get(name) != was for name, was in known["files"].items()):
+        known = {"files": {}, "state": f"{base}/{uuid.uuid4().hex}"}
+    # Noted before the files are read, so that a run that stops is continued.
+    if files != known["files"]:
+        note_files(spark, base, files, known["state"])
+    whole = is_folder(spark, table)
+    return PaymentFiles(table if whole else tables_dir, file_glob or ("*" if whole else TRANSACTIONS_FILE), known["state"])
+
+
+def latest_files(spark: SparkSession, base: str) -> dict | None:
+    """The files that the state was made from, and its folder; None before the first run."""
+    notes = [n for n in list_names(spark, f"{base}/files") if n.endswith(".json")]
+    return json.loads(read_text(spark, f"{base}/files/{notes[-1]}")) if notes else None
+
+
+def note_files(spark: SparkSession, base: str, files: dict, state: str) -> None:
+    notes = [n for n in list_names(spark, f"{base}/files") if n.endswith(".json")]
+    number = int(notes[-1].removesuffix(".json")) + 1 if notes else 1
+    publish_text(spark, f"{base}/files/{number:08d}.json", json.dumps({"files": files, "state": state}))
 
 
 def _sales(stream: DataFrame, config: ReportConfig) -> DataFrame:

@@ -5,11 +5,12 @@ resumed stream neither loses nor double-counts rows."""
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date
 
 import pytest
 
-from helpers import TRANSACTIONS, same_rows, txn, write_tables
+from helpers import PLATFORM_LABELS, PLATFORM_ROWS, TRANSACTIONS, USERS as USERS_SCHEMA, same_rows, ts, txn, write_tables
 from lifecyclekit.config import ReportConfig
 from lifecyclekit.plans import jobs
 from lifecyclekit.streaming import jobs as stream_jobs
@@ -101,6 +102,39 @@ def test_all_incoming_files_are_read_by_default(spark, tmp_path, name):
     assert ok, why
 
 
+def write_table_file(spark, folder, name, rows, first_id):
+    """One file of the transactions table, replacing the one of the same name."""
+    draft = f"{folder}/{uuid.uuid4().hex}"
+    data = [(first_id + i, *r[1:]) for i, r in enumerate(rows)]
+    spark.createDataFrame(data, TRANSACTIONS).coalesce(1).write.parquet(draft)
+    os.makedirs(f"{folder}/transactions.parquet", exist_ok=True)
+    os.replace(_parts(draft)[0], f"{folder}/transactions.parquet/{name}.parquet")
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_changed_table_files_give_the_result_of_the_whole_table(spark, tmp_path, name):
+    tables = str(tmp_path / "tables")
+    users = [(i, c, ts(t)) for i, (c, t) in enumerate(USERS)]
+    for table, rows, schema in (("users", users, USERS_SCHEMA), ("platform_labels", PLATFORM_ROWS, PLATFORM_LABELS)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tables}/{table}.parquet")
+
+    def check():
+        found = [tuple(r) for r in getattr(stream_jobs, name)(spark, tables).collect()]
+        ok, why = same_rows(found, expected(spark, name, tables))
+        assert ok, why
+
+    write_table_file(spark, tables, "a", EARLY, 1)
+    check()
+    write_table_file(spark, tables, "b", LATER, 100)  # new
+    check()
+    write_table_file(spark, tables, "b", LATER[:2], 100)  # rewritten
+    check()
+    write_table_file(spark, tables, "merged", EARLY + LATER, 1)  # compacted
+    for old in ("a", "b"):
+        os.remove(f"{tables}/transactions.parquet/{old}.parquet")
+    check()
+
+
 def test_replayed_batch_changes_nothing(spark):
     schema = "k STRING, v BIGINT, batch_id INT"
     log = spark.createDataFrame([("a", 1, 0), ("a", 3, 1), ("a", 3, 1), ("b", 2, 0)], schema)
