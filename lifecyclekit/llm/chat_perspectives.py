@@ -27,33 +27,44 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     """One row per conversation, participant and part of the dialogue.
 
     Columns: ``conversation``, ``assistant`` (the participant whose view it
-    is), ``block`` and ``piece`` (order of the parts), ``n_turns``,
+    is), ``part`` (from 0), ``n_turns`` (the dialogue's turns in this part),
     ``rendered`` and ``mask``, the ``[start, stop)`` character ranges of
     ``rendered`` that the assistant said, end markers included.
 
-    A dialogue is cut into parts of at most ``turns_per_part`` turns, by turn
-    number, so that no row grows without bound; the parts in order are the
-    whole dialogue. Narrators keep their role in every view and get none of
-    their own. Turns are ordered by number, then speaker, then text, missing
+    A dialogue of more than ``turns_per_part`` turns is cut into parts of that
+    many, so that no row grows without bound. Each later part begins with what
+    narrators said before anyone else spoke; apart from that, the parts in order
+    are the whole dialogue. Narrators keep their role in every view and get none
+    of their own. Turns are ordered by number, then speaker, then text, missing
     ones first. Exactly repeated turns count once, a missing text is an empty
     turn, and turns without a speaker are said by an unnamed user. A
     conversation without participants gives no rows. Other input columns are
     ignored.
     """
     said = turns.select(F.col(conversation).alias("conv"), F.col(turn).alias("turn"),
-                        F.col(speaker).alias("speaker"), F.col(text).alias("text"))
+                        F.col(speaker).alias("speaker"), F.col(text).alias("text")).distinct()
     speakers = said.where(F.col("speaker").isNotNull() & ~F.col("speaker").isin(*narrators)).select(
         F.col("conv").alias("of"), F.col("speaker").alias("assistant")).distinct()
 
-    block = F.floor(F.col("turn") / turns_per_part)
+    # Turns are numbered in blocks, which very long dialogues have many of, and blocks by the turns before them.
+    said = said.withColumn("block", F.floor(F.col("turn") / turns_per_part))
+    earlier = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = said.groupBy("conv", "block").count().select(
+        F.col("conv").alias("of"), F.col("block").alias("at"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     order = Window.partitionBy("conv", "block").orderBy("turn", "speaker", "text")
+    place = F.col("before") + F.row_number().over(order) - 1
     parts = (
-        said.distinct()
-        .withColumn("block", block)
-        .withColumn("piece", F.floor((F.row_number().over(order) - 1) / turns_per_part))
-        .groupBy("conv", "block", "piece")
+        said.join(blocks, F.col("conv").eqNullSafe(F.col("of")) & F.col("block").eqNullSafe(F.col("at")))
+        .withColumn("part", F.floor(place / turns_per_part)).groupBy("conv", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+        .withColumn("n_turns", F.size("turns"))
     )
+    others = F.transform("turns", lambda t: ~F.coalesce(t["speaker"].isin(*narrators), F.lit(False)))
+    opening = parts.where("part = 0").select(
+        F.col("conv").alias("of"), F.slice("turns", 1, F.array_position(others, True).cast("int") - 1).alias("opening"))
+    later = parts.where("part > 0").join(opening, F.col("conv").eqNullSafe(F.col("of")), "left")
+    parts = parts.where("part = 0").unionByName(later.withColumn(
+        "turns", F.concat(F.coalesce("opening", F.slice("turns", 1, 0)), "turns")).drop("of", "opening"))
 
     def header(t: Column) -> Column:
         return (
@@ -78,7 +89,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         parts.join(speakers, F.col("conv").eqNullSafe(F.col("of")))
         .withColumn("messages", F.transform("turns", message))
         .select(
-            F.col("conv").alias(conversation), "assistant", "block", "piece", F.size("turns").alias("n_turns"),
+            F.col("conv").alias(conversation), "assistant", "part", "n_turns",
             F.array_join(F.transform("messages", lambda m: F.concat(m["header"], m["body"], F.lit("\n"))), "")
             .alias("rendered"),
             F.transform(F.filter(ranges, lambda r: r["own"]),

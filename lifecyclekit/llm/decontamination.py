@@ -68,14 +68,18 @@ class ItemIndex(NamedTuple):
         return np.unique(np.stack([texts, self.items[place]], 1), axis=0)
 
 
-def text_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``words`` words, and the number of its text."""
-    return shingle_hashes(*word_hashes(*caseless(*text_bytes(texts)), letter_words()), words)
-
-
-def find_in_batch(index: ItemIndex, texts: pa.Array, words: int, containment: float) -> list[tuple[int, int, int]]:
-    """(text, item, shared shingles) of every leak."""
-    hashes, owners = text_shingles(texts, words)
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of its text."""
+    return word_hashes(*caseless(*text_bytes(texts)), letter_words())
+
+
+def find_in_batch(index: ItemIndex, texts: pa.Array, sizes: list[int], containment: float) -> list[tuple[int, int, int]]:
+    """(text, item, shared shingles) of every leak; ``sizes`` are the numbers of words in the items' shingles."""
+    found = text_words(texts)
+    hashes, owners = map(np.concatenate, zip(*(shingle_hashes(*found, size) for size in sizes)))
+    if len(sizes) > 1:
+        order = np.argsort(owners, kind="stable")
+        hashes, owners = hashes[order], owners[order]
     found, text, own = [], -1, hashes
     for at, item in index.candidates(hashes, owners).tolist():
         if at != text:
@@ -87,38 +91,45 @@ def find_in_batch(index: ItemIndex, texts: pa.Array, words: int, containment: fl
     return found
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, words: int, containment: float,
-                block_shingles: int) -> Iterator[tuple[pa.Array, ItemIndex]]:
-    """The items' ids and index, in blocks of about ``block_shingles`` shingles."""
+def item_blocks(items: DataFrame, item_id: str, text: str, words: int, containment: float, block_shingles: int,
+                shortest: int) -> Iterator[tuple[pa.Array, ItemIndex, list[int]]]:
+    """The items' ids, index and sizes of shingles, in blocks of about ``block_shingles`` shingles.
+
+    Items of fewer than ``words`` words, but at least ``shortest``, are one shingle.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, owners = text_shingles(part.column("text"), words)
-                own = [np.unique(x) for x in np.split(hashes, np.searchsorted(owners, np.arange(1, part.num_rows)))]
+                found, owners = text_words(part.column("text"))
+                own = np.split(found, np.searchsorted(owners, np.arange(1, part.num_rows)))
+                sizes = [min(len(w), words) if len(w) >= shortest else 0 for w in own]
+                sets = [np.unique(shingle_hashes(w, np.zeros(len(w), "i8"), n)[0]) if n else w[:0] for w, n in zip(own, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("item_id"), pa.array([x.view("i8") for x in own], pa.list_(pa.int64()))],
-                    ["item_id", "shingles"])
+                    [part.column("item_id"), pa.array(sizes, pa.int32()), pa.array([x.view("i8") for x in sets], pa.list_(pa.int64()))],
+                    ["item_id", "size", "shingles"])
 
     plain = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).distinct()
     kind = plain.schema["item_id"].dataType.simpleString()
     sets = store_in_shared_dir(
-        plain.mapInArrow(read, f"item_id {kind}, shingles array<long>").where(F.size("shingles") > 0), "item-shingles")
+        plain.mapInArrow(read, f"item_id {kind}, size int, shingles array<long>").where(F.size("shingles") > 0), "item-shingles")
     total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     blocks = -(-total // block_shingles)
     for block in range(blocks):
         own = sets.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(blocks)) == block).toArrow()
         lists = own.column("shingles").to_pylist()
-        yield own.column("item_id").combine_chunks(), ItemIndex.build([np.array(x, "i8").view("u8") for x in lists], containment)
+        yield own.column("item_id").combine_chunks(), ItemIndex.build(
+            [np.array(x, "i8").view("u8") for x in lists], containment), sorted(set(own.column("size").to_pylist())) or [words]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
                item_text: str = "text", words: int = SHINGLE_WORDS, containment: float = CONTAINMENT,
-               block_shingles: int = 2_000_000) -> DataFrame:
+               block_shingles: int = 2_000_000, shortest: int = 1) -> DataFrame:
     """``doc_id, item_id, shared, shingles, containment`` for each item found in a document.
 
     Words are runs of letters and digits of any script, capitals and small
-    letters alike. Items with fewer than ``words`` words, or without text, are
-    in no document, and a document without text has no item. Repeated items
+    letters alike. An item with fewer than ``words`` words must stand whole in
+    the document; one with fewer than ``shortest``, or without text, is in no
+    document, and a document without text has no item. Repeated items
     count once, repeated documents are reported each. The items go to the
     executors in blocks of bounded size, and each block takes one pass over
     the documents.
@@ -128,11 +139,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     item_kind = items.schema[item_id].dataType.simpleString()
     schema = f"doc_id {doc_kind}, item_id {item_kind}, shared int, shingles int, containment double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for ids, index in item_blocks(items, item_id, item_text, words, containment, block_shingles):
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, index=index) -> Iterator[pa.RecordBatch]:
+    for ids, index, sizes in item_blocks(items, item_id, item_text, words, containment, block_shingles, shortest):
+        def search(batches: Iterator[pa.RecordBatch], ids=ids, index=index, lengths=sizes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text"):
-                    rows = find_in_batch(index, part.column("text"), words, containment)
+                    rows = find_in_batch(index, part.column("text"), lengths, containment)
                     if rows:
                         at, item, shared = map(list, zip(*rows))
                         sizes = [len(index.shingles[i]) for i in item]
@@ -147,14 +158,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
 def drop_leaked(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                 item_text: str = "text", words: int = SHINGLE_WORDS, containment: float = CONTAINMENT,
-                block_shingles: int = 2_000_000) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, all columns kept and nothing shuffled."""
-    for _, index in item_blocks(items, item_id, item_text, words, containment, block_shingles):
-        def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+                block_shingles: int = 2_000_000, shortest: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` without those that hold a benchmark item, all columns kept and nothing shuffled.
+
+    Items of fewer than ``shortest`` words are left out: a document that has such a phrase need not have it from there.
+    """
+    for _, index, sizes in item_blocks(items, item_id, item_text, words, containment, block_shingles, shortest):
+        def clean(batches: Iterator[pa.RecordBatch], index=index, sizes=sizes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, text):
                     keep = np.ones(part.num_rows, "?")
-                    keep[[at for at, _, _ in find_in_batch(index, part.column(text), words, containment)]] = False
+                    keep[[at for at, _, _ in find_in_batch(index, part.column(text), sizes, containment)]] = False
                     yield part.filter(pa.array(keep))
         docs = docs.mapInArrow(clean, docs.schema)
     return docs

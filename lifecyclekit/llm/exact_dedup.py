@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lifecyclekit.sources.storage import store_in_shared_dir
+from lifecyclekit.llm.members import Members
+from lifecyclekit.sources.storage import new_folder, passing_tables, shared_dir, store_in_shared_dir, store_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -104,14 +105,17 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     A row with another text stays even if its id is that of a dropped one.
     """
-    copies = find_copies(docs, doc_id, text).where(~F.col("kept")).select(
-        F.col("doc_id").alias("_copy_id"), F.unhex("text_sha256").alias("_copy_text"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_same_id"))
-    copies = store_in_shared_dir(copies, "copies")
+    spark = docs.sparkSession
+    with passing_tables(spark):
+        copies = find_copies(docs, doc_id, text).where(~F.col("kept")).select(
+            F.col("doc_id").alias("_copy_id"), F.unhex("text_sha256").alias("_copy_text"),
+            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_same_id"))
+        copies = store_table(copies, new_folder(shared_dir(spark), "copies"))
+    named = Members(copies, "_copy_id")
     same_row = F.col(doc_id).eqNullSafe(F.col("_copy_id")) & (text_digest(F.col(text)) == F.col("_copy_text"))
+    left = named.without(docs, doc_id).unionByName(named.among(docs, doc_id).join(copies.hint("merge"), same_row, "left_anti"))
     # The id does not tell these from the row that stays.
     repeated = copies.where("_same_id").distinct()
-    left = docs.join(copies, same_row, "left_anti")
     if repeated.isEmpty():
         return left
     longest = F.max_by(F.struct(*(F.col(c) for c in docs.columns)), F.struct(F.length(text), F.col(text)))

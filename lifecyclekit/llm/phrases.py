@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifecyclekit.llm.members import Members, may_have, slot
 from lifecyclekit.llm.text_arrays import mixed, slices, span_hashes, text_bytes, word_spans
 from lifecyclekit.sources.storage import store_in_shared_dir
 
@@ -30,7 +31,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 PHRASE_WORDS = np.array([0 if b in b" \t" + BREAKS else b + 32 * (65 <= b <= 90) + 256 * (b == 0) for b in range(256)], "u2")
 IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 ADDED_STRINGS = 2 << 20
-FILTER_BITS = 28
 TOP_PARTS = 64
 
 
@@ -70,46 +70,17 @@ def strings(words: Words, size: int) -> np.ndarray:
     return first[(words.owners[first] == words.owners[last]) & (words.pieces[first] == words.pieces[last])]
 
 
-def slot(prints: np.ndarray, width: int) -> np.ndarray:
-    return mixed(prints.view("u8")) >> np.uint64(64 - width)
-
-
 def spell(text: bytes) -> str:
     return b" ".join(text.lower().split()).decode("utf-8", "replace")
 
 
-def known_prints(found: DataFrame) -> np.ndarray:
-    """A bit for the fingerprint of each row, at most 2 ** ``FILTER_BITS`` of them.
-
-    With more rows than that, more strings are counted than need be.
-    """
-    rows = max(found.count(), 1)
-    width = min(max((8 * rows).bit_length(), 16), FILTER_BITS)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = slot(batch.column("print").to_numpy(), width)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((at >> np.uint64(6)).view("i8")), pa.array((np.uint64(1) << (at & np.uint64(63))).view("i8"))], ["word", "bit"])
-
-    set_bits = found.select("print").mapInArrow(place, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << width - 6, "u8")
-    bits[set_bits.column("word").to_numpy()] = set_bits.column("bits").to_numpy().view("u8")
-    return bits
-
-
-def is_known(prints: np.ndarray, known: np.ndarray) -> np.ndarray:
-    at = slot(prints, len(known).bit_length() + 5)
-    return known[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1) == 1
-
-
 def count_strings(rows: DataFrame, size: int, bits: int, shorter: DataFrame | None) -> DataFrame:
     """``print, low, high, n, doc_id``: how often each string of ``size`` words occurs, and a document with it.
 
     Only strings whose parts of one word less are among ``shorter`` are sure to be there. ``low`` and ``high``
     differ where several strings have the same fingerprint.
     """
-    known = None if shorter is None else rows.sparkSession.sparkContext.broadcast(known_prints(shorter))
+    known = None if shorter is None else Members(shorter, "print").bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, length = [], 0
@@ -127,7 +98,7 @@ def count_strings(rows: DataFrame, size: int, bits: int, shorter: DataFrame | No
                 words = read_words(part)
                 first = strings(words, size)
                 if known and len(first):
-                    frequent = is_known(fingerprint(words, np.arange(len(words.starts) - size + 2), size - 1, bits), known.value)
+                    frequent = may_have(known.value, fingerprint(words, np.arange(len(words.starts) - size + 2), size - 1, bits))
                     first = first[frequent[first] & frequent[first + 1]]
                 if len(first):
                     waiting.append((fingerprint(words, first, size, bits), fingerprint(words, first, size, 16, other=True),

@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lifecyclekit.llm.members import Members
 from lifecyclekit.llm.text_arrays import PLAIN_WORDS, mixed, shingle_hashes, slices, text_bytes, word_hashes
-from lifecyclekit.sources.storage import store_in_shared_dir
+from lifecyclekit.sources.storage import new_folder, passing_tables, shared_dir, store_in_shared_dir, store_table
 
 FREQUENT_SHARE = 0.0001
 BLOCK_ROWS = 250
@@ -359,6 +360,11 @@ def find_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
                      percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one with the smallest id; all columns kept."""
-    dropped = find_components(docs, doc_id, text, size, percent).where("doc_id != component_id").select(
-        F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(doc_id) == F.col("_dropped_id"), "left_anti")
+    spark = docs.sparkSession
+    with passing_tables(spark):
+        dropped = find_components(docs, doc_id, text, size, percent).where("doc_id != component_id").select(
+            F.col("doc_id").alias("_dropped_id"))
+        dropped = store_table(dropped, new_folder(shared_dir(spark), "near-copies"))
+    named = Members(dropped, "_dropped_id")
+    return named.without(docs, doc_id).unionByName(
+        named.among(docs, doc_id).join(dropped.hint("merge"), F.col(doc_id) == F.col("_dropped_id"), "left_anti"))

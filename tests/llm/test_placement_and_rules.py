@@ -72,21 +72,28 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", None), (1, 2, "bob", None),
             (1, 3, None, "who?"), (1, 300, "ann", "Bye"), (2, None, "system", "alone"), (None, 1, "cat", "lost")]
     found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    views = {(r.conv_id, r.assistant, r.block): r for r in found}
-    assert set(views) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (None, "cat", 0)} and len(found) == 5
+    views = {(r.conv_id, r.assistant, r.part): r for r in found}
+    assert set(views) == {(1, "ann", 0), (1, "bob", 0), (None, "cat", 0)} and len(found) == 3
     ann = views[1, "ann", 0]
-    assert ann.n_turns == 4
+    assert ann.n_turns == 5
     assert ann.rendered == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi< |im_end|><|im_end|>\n"
-                            "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user\nwho?<|im_end|>\n")
-    assert [ann.rendered[m.start:m.stop] for m in ann.mask] == ["Hi< |im_end|><|im_end|>"]
-    assert [m for m in views[1, "bob", 1].mask] == []
-    assert views[1, "bob", 1].rendered == "<|im_start|>user name=ann\nBye<|im_end|>\n"
+                            "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user\nwho?<|im_end|>\n"
+                            "<|im_start|>assistant\nBye<|im_end|>\n")
+    assert [ann.rendered[m.start:m.stop] for m in ann.mask] == ["Hi< |im_end|><|im_end|>", "Bye<|im_end|>"]
+    assert [views[1, "bob", 0].rendered[m.start:m.stop] for m in views[1, "bob", 0].mask] == ["<|im_end|>"]
 
 
 def test_long_dialogues_are_cut_without_loss(spark):
-    rows = [(1, i // 3, "ab"[i % 2], f"t{i:03d}") for i in range(100)]
+    # Two made-up dialogues: a long one, and two turns whose numbers lie far apart.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, 5 + i // 3, "ab"[i % 2], f"t{i:03d}") for i in range(100)]
+    rows += [(2, 9, "a", "first"), (2, 1000, "b", "second")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    parts = [r for r in rotate_perspectives(turns, turns_per_part=10).collect() if r.assistant == "a"]
-    assert max(r.n_turns for r in parts) <= 10
-    text = "".join(r.rendered for r in sorted(parts, key=lambda r: (r.block, r.piece)))
-    assert [text.count(f"t{i:03d}") for i in range(100)] == [1] * 100
+    found = rotate_perspectives(turns, turns_per_part=10).collect()
+    assert [(r.part, r.n_turns) for r in found if r.conv_id == 2] == [(0, 2)] * 2
+    parts = sorted((r for r in found if r.conv_id == 1 and r.assistant == "a"), key=lambda r: r.part)
+    assert [r.n_turns for r in parts] == [10] * 10 + [1]
+    assert all(r.rendered.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in parts)
+    text = "".join(r.rendered for r in parts)
+    assert [text.count(f"t{i:03d}") for i in range(100)] == [1] * 100 and text.count("Be kind") == 11
+    assert all(r.rendered[m.start:m.stop].startswith("t") for r in parts for m in r.mask)
+    assert rotate_perspectives(turns.limit(0)).count() == 0
