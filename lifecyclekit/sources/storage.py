@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +50,31 @@ def store_table(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def store_in_shared_dir(df: DataFrame, name: str) -> DataFrame:
     """Stores ``df`` under a new folder of the session's shared folder."""
-    return store_table(df, new_folder(shared_dir(df.sparkSession), name))
+    folder = new_folder(shared_dir(df.sparkSession), name)
+    if _passing.get() is not None:
+        _passing.get().append(folder)
+    return store_table(df, folder)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes, at its end, the tables that ``store_in_shared_dir`` has stored inside it.
+
+    Nothing that is used later may read them: store the result with ``store_table``.
+    """
+    before = _passing.set([])
+    try:
+        yield
+    finally:
+        for folder in _passing.get():
+            path, fs = _fs(spark, folder)
+            fs.delete(path, True)
+        _passing.reset(before)
 
 
 def _fs(spark: SparkSession, path: str):
