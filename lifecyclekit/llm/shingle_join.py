@@ -277,11 +277,12 @@ def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int
         return pa.table({"a": pairs[:, 1], "b": pairs[:, 0]})
 
     counted = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "counts")
-    # Stored, so that Spark knows its size and moves the texts only if it is large.
     chosen = store_in_shared_dir(blocks.join(counted, "doc_id").select(
         "block", "doc_id", "component", "n_shingles", "counts").groupBy("block").applyInArrow(
         choose, "block long, doc_id long, component long"), "candidates")
-    return rows.join(chosen, "doc_id").select("block", "doc_id", "component", "text").groupBy("block").applyInArrow(
+    # Most documents are in no block, and their texts stay where they are.
+    wanted = Members(chosen, "doc_id").among(rows, "doc_id")
+    return wanted.join(chosen, "doc_id").select("block", "doc_id", "component", "text").groupBy("block").applyInArrow(
         search, "a long, b long").where("a > b").distinct()
 
 
