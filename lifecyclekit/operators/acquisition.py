@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ReportConfig, add_months
-from ..functions.expressions import share, sum_or_zero, ts_lit
+from ..functions.expressions import gross_amount, month_bucket, rnd, share, sum_or_zero, ts_lit
+from .breakdowns import map_platform
+from .filters import successful_transactions
 from .lifecycle import customer_month_activity, first_purchase_month, signup_month
 
 
@@ -80,3 +82,28 @@ def dormant_customers(transactions: DataFrame, users: DataFrame, config: ReportC
         "first_purchase_month", "last_purchase_month", months_between(F.lit(config.end), idle_since).alias("months_idle"),
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
         F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"))
+
+
+def acquisition_value(transactions: DataFrame, platform_labels: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per platform of the first purchase: customers, how many bought again in another month, and first-year revenue.
+
+    The first year is the month of the first purchase and the eleven after it.
+    Customers count whose first year lies in the window. Where the earliest
+    payments of a customer have several platforms, the first by name counts.
+    """
+    payments = successful_transactions(transactions, config.success_status).where(
+        F.col("customer_id").isNotNull() & (F.col("created_at") < ts_lit(config.end)))
+    months = map_platform(payments, platform_labels, config.other_label).groupBy(
+        "customer_id", month_bucket("created_at").alias("month")).agg(
+        F.min(F.struct("created_at", "platform_label")).alias("first"), F.sum(gross_amount()).alias("revenue"))
+    start = F.min("first").over(Window.partitionBy("customer_id"))
+    since = months.withColumn("start", start).withColumn("since", months_between("month", month_bucket("start.created_at")))
+    customers = since.where(
+        (F.col("start.created_at") >= ts_lit(config.start)) & (F.col("start.created_at") < ts_lit(add_months(config.end, -11)))
+        & (F.col("since") < 12)).groupBy("customer_id").agg(
+        F.first("start.platform_label").alias("platform_label"), F.max("since").alias("last"), F.sum("revenue").alias("revenue"))
+    sums = customers.groupBy("platform_label").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("last") > 0).alias("repeat_customers"),
+        sum_or_zero(F.col("revenue")).cast("double").alias("revenue"))
+    return sums.select("platform_label", "customers", "repeat_customers", share("repeat_customers", "customers").alias("repeat_pct"),
+                       "revenue", rnd(F.col("revenue") / F.col("customers"), 0).alias("revenue_per_customer"))

@@ -1,4 +1,4 @@
-"""Whom to address and what to offer: chances of buying again, and categories bought by the same customers."""
+"""Whom to address and what to offer: chances of buying again, revenue to expect, and categories bought by the same customers."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from ..config import DEFAULT_CONFIG, ReportConfig, add_months
 from ..functions.expressions import rnd, ts_lit
 from .breakdowns import category_sales
 from .filters import successful_transactions
+from .lifecycle import customer_month_activity
 
 PRIOR_CUSTOMERS = 5
+PRIOR_MONTHS = 10
 
 
 def month_number(day: Column) -> Column:
@@ -56,6 +58,42 @@ def next_month_buyer_scores(transactions: DataFrame, config: ReportConfig = DEFA
         "customer_id", F.coalesce("chance", "share", F.lit(0.0)).alias("buy_probability"))
 
 
+def customer_value_forecast(transactions: DataFrame, config: ReportConfig = DEFAULT_CONFIG, learned_quarters: int = 4) -> DataFrame:
+    """``customer_id, expected_revenue``: what an earlier buyer is expected to spend in the three months after the window.
+
+    That is the customer's mean revenue in a month with purchases, drawn towards
+    that of all customers where there are few such months, times the number of
+    months to expect. The number is learned from customers with
+    the same habits at the start of each of the window's last
+    ``learned_quarters`` quarters. Payments from the window's end on are not
+    read.
+    """
+    end = config.end.year * 12 + config.end.month
+    activity = customer_month_activity(transactions.where(F.col("created_at") < ts_lit(config.end)), config)
+    customers = activity.groupBy("customer_id").agg(F.collect_list(F.struct(
+        month_number(F.col("report_month")).alias("month"), F.col("revenue").cast("double").alias("revenue"))).alias("sales"))
+    customers = customers.withColumn("months", F.col("sales.month"))
+    typical = activity.groupBy("customer_id").agg(F.avg("revenue").alias("mean")).agg(F.avg("mean").cast("double").alias("typical"))
+    customers = customers.join(F.broadcast(typical), how="cross")  # one row
+
+    def revenue(wanted) -> Column:
+        return F.aggregate(F.filter("sales", lambda s: wanted(s["month"])), F.lit(0.0), lambda total, s: total + s["revenue"])
+
+    def at(*months: int) -> DataFrame:
+        habits = buying_habits(customers.withColumn("at", F.explode(F.lit(list(months)))))
+        return habits.withColumn("usual", (revenue(lambda m: m < F.col("at")) + PRIOR_MONTHS * F.col("typical")) / (
+            F.size("past") + PRIOR_MONTHS))
+
+    coming = revenue(lambda m: (m >= F.col("at")) & (m < F.col("at") + 3))
+    seen = at(*(end - 3 * i for i in range(1, learned_quarters + 1))).groupBy("idle", "rate", "age").agg(
+        F.sum(coming).alias("coming"), F.sum("usual").alias("usual"))
+    rates = seen.select("idle", "rate", "age", F.try_divide("coming", "usual").alias("months_expected"))
+    total = seen.agg(F.try_divide(F.sum("coming"), F.sum("usual")).alias("overall"))
+    # Both tables are bounded by the number of groups.
+    return at(end).join(F.broadcast(rates), ["idle", "rate", "age"], "left").join(F.broadcast(total), how="cross").select(
+        "customer_id", (F.col("usual") * F.coalesce("months_expected", "overall", F.lit(0.0))).alias("expected_revenue"))
+
+
 def category_cross_sell(transactions: DataFrame, products: DataFrame, category_labels: DataFrame,
                         config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per ordered pair of category labels that the same customers buy: how many do, and how much more than by chance.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, ReportConfig
-from ..operators import acquisition, bridge, campaigns, payments, quality
+from ..operators import acquisition, activity, bridge, campaigns, payments, quality
 from ..sources import history
 from ..sources.export import report_csv_export as write_csv
 from ..sources.storage import place_for, store_version
@@ -87,3 +87,25 @@ def category_cross_sell(spark: SparkSession, tables_dir: str, config: ReportConf
     """Which product categories the same customers buy."""
     run = LifecycleRun(spark, tables_dir, config)
     return campaigns.category_cross_sell(run.window_transactions, run.products, run.category_labels, config)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every earlier buyer's expected revenue in the quarter after the window."""
+    return campaigns.customer_value_forecast(LifecycleRun(spark, tables_dir, config).transactions, config)
+
+
+def rolling_active_buyers(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Active buyers of the last day, week and 30 days, for every day."""
+    return activity.rolling_active_buyers(LifecycleRun(spark, tables_dir, config).transactions, config)
+
+
+def acquisition_value(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which platforms bring in customers that buy again, and their revenue in the first year."""
+    run = LifecycleRun(spark, tables_dir, config)
+    return acquisition.acquisition_value(run.transactions, run.platform_labels, config)
+
+
+def failed_payment_outcomes(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What buyers do after a failed payment, per month and platform."""
+    run = LifecycleRun(spark, tables_dir, config)
+    return payments.failed_payment_outcomes(run.transactions, run.platform_labels, config)

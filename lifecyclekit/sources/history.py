@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +101,19 @@ def load_history(spark: SparkSession, source: str, path: str) -> None:
         {"files": files, "months": months, "schema": json.loads(rows.schema.json())}))
 
 
-def read_history(spark: SparkSession, path: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The stored rows from the month of ``start`` on and before ``end``, both month starts; without them, all rows."""
+def read_history(spark: SparkSession, path: str, start: date | None = None, end: date | None = None,
+                 months: Collection[str] | None = None) -> DataFrame:
+    """The stored rows from the month of ``start`` on and before ``end``, both month starts; without them, all rows.
+
+    ``months`` picks single months by their first day, such as ``2024-01-01``.
+    """
     _, known = latest_load(spark, path)
     if known["schema"] is None:
         raise ValueError(f"{path} holds no payment history")
     schema = T.StructType.fromJson(known["schema"])
     folders = [f for month, own in sorted(known["months"].items()) for f in own["folders"]
-               if (start is None or month >= start.isoformat()) and (end is None or month < end.isoformat())]
+               if (start is None or month >= start.isoformat()) and (end is None or month < end.isoformat())
+               and (months is None or month in months)]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 

@@ -36,7 +36,8 @@ def unlabelled_sales(spark, folder):
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["payment_ledger", "registration_gap", "signup_conversion_curve", "dormant_customers",
-                                  "revenue_bridge", "category_cross_sell", "unlabelled_sales"])
+                                  "revenue_bridge", "category_cross_sell", "unlabelled_sales", "rolling_active_buyers",
+                                  "acquisition_value", "failed_payment_outcomes"])
 def test_result_equals_sql(spark, data_dir, name, size):
     folder = f"{data_dir}/{size}"
     job = unlabelled_sales if name == "unlabelled_sales" else getattr(customer_jobs, name)
@@ -87,6 +88,31 @@ def test_scores_without_history(spark, tmp_path):
     assert [r.customer_id for r in customer_jobs.next_month_buyer_scores(spark, folder).collect()] == ["A"]
 
 
+def second_quarter(folder):
+    """What each customer spent in April to June 2026."""
+    return dict(duckdb.sql(
+        f"SELECT customer_id, sum(total_price + coalesce(fees, 0) + coalesce(donation_amount, 0)) FROM '{folder}/transactions.parquet' "
+        "WHERE status = 'SUCCESS' AND created_at >= TIMESTAMP '2026-04-01' AND created_at < TIMESTAMP '2026-07-01' GROUP BY ALL").fetchall())
+
+
+def test_forecast_finds_the_customers_who_spend_most(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    expected = {r.customer_id: r.expected_revenue for r in customer_jobs.customer_value_forecast(spark, folder).collect()}
+    spent = second_quarter(folder)
+    actual = np.array([spent.get(c) or 0 for c in expected])
+    forecast = np.array(list(expected.values()))
+    best = np.argsort(-forecast)[:len(forecast) // 10]
+    assert len(forecast) >= 10_000
+    assert actual[best].sum() >= 0.6 * actual.sum()
+    assert abs(forecast.sum() / actual.sum() - 1) <= 0.25
+
+
+def test_forecast_without_history(spark, tmp_path):
+    rows = [txn("A", "2026-03-31", 1), txn("B", "2026-04-01", 1), txn(None, "2024-01-01", 1), txn("C", "2024-01-01", None)]
+    folder = write_tables(spark, str(tmp_path / "late"), rows, [])
+    assert {r.customer_id: r.expected_revenue for r in customer_jobs.customer_value_forecast(spark, folder).collect()} == {"A": 0, "C": 0}
+
+
 def write_log(spark, folder, name, rows, first_id=1):
     """One file of the payment log, replacing the one of the same name."""
     data, draft = [(first_id + i, *r[1:]) for i, r in enumerate(rows)], f"{folder}/{uuid.uuid4().hex}"
