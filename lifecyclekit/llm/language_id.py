@@ -5,6 +5,9 @@ characters). A sparse multinomial logistic regression is trained on a bounded
 sample with follow-the-regularised-leader updates and elastic-net penalties,
 then its probabilities are calibrated by a temperature fitted on rows that the
 training left out. Document frequencies come from all labelled documents.
+
+Probabilities only compare the learned languages. Whether a text is in any of
+them shows in how rare its n-grams are in the labelled documents.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql.window import Window
 
 FEATURE_BITS = 15
 UNKNOWN = "und"
+SHORT_TEXT_MARGIN = 4
+SAMPLE_PARTS = 64
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +48,12 @@ class LanguageModel(NamedTuple):
     idf: np.ndarray
     weights: np.ndarray
     temperature: float
+    usual: np.ndarray  # for each language, the median rarity of its texts
+    highest: np.ndarray  # and the highest one
+
+    def rarity(self, grams: np.ndarray, counts: np.ndarray) -> float:
+        """The mean inverse document frequency of all n-grams of a text."""
+        return float((counts * self.idf[grams]).sum() / max(counts.sum(), 1))
 
     def vector(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         values = np.log1p(counts) * self.idf[grams]
@@ -57,6 +68,15 @@ class LanguageModel(NamedTuple):
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
+    def knows(self, text: str | None) -> bool:
+        """Whether a text is like those of its likeliest language; short texts may differ more."""
+        name, _ = self.predict(text)
+        if name == UNKNOWN:
+            return False
+        at = self.languages.index(name)
+        margin = (self.highest[at] - self.usual[at]) * (1 + SHORT_TEXT_MARGIN / np.sqrt(len(text)))
+        return self.rarity(*ngram_counts(text)) <= self.usual[at] + margin
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
@@ -130,9 +150,13 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", languag
     documents[counted.index.to_numpy()] = counted.to_numpy()
     idf = np.log((1 + total) / (1 + documents)) + 1
 
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Each part of a language is ranked first, so that no task ranks a whole language.
+    by_hash = [F.xxhash64("doc_id"), "doc_id"]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS))).orderBy(*by_hash)
     chosen = (
-        rows.select("doc_id", "lang").withColumn("place", F.row_number().over(by_hash))
+        rows.select("doc_id", "lang").withColumn("place", F.row_number().over(in_part))
+        .where(F.col("place") <= rows_per_language)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*by_hash)))
         .where(F.col("place") <= rows_per_language).orderBy("place", "lang").limit(most_rows).select("doc_id")
     )
 
@@ -150,12 +174,16 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", languag
     ).sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     names = sample.column("lang").to_pylist()
     languages = sorted(set(names))
-    model = LanguageModel(languages, idf, np.zeros((1 << FEATURE_BITS, len(languages)), "f4"), 1.0)
-    if len(languages) < 2:
+    model = LanguageModel(languages, idf, np.zeros((1 << FEATURE_BITS, len(languages)), "f4"), 1.0, np.empty(0), np.empty(0))
+    if not languages:
         return model
     labels = np.searchsorted(languages, names)
-    vectors = [(g, model.vector(g, c)) for g, c in (
-        (g.values.to_numpy(), c.values.to_numpy()) for g, c in zip(sample.column("grams"), sample.column("counts")))]
+    texts = [(g.values.to_numpy(), c.values.to_numpy()) for g, c in zip(sample.column("grams"), sample.column("counts"))]
+    rarity = pd.Series([model.rarity(*t) for t in texts]).groupby(labels)
+    model = model._replace(usual=rarity.median().to_numpy(), highest=rarity.max().to_numpy())
+    if len(languages) < 2:
+        return model
+    vectors = [(g, model.vector(g, c)) for g, c in texts]
     aside = np.arange(len(vectors)) % 5 == 4
     weights = train_ftrl([v for v, out in zip(vectors, aside) if not out], labels[~aside], len(languages))
     if aside.any():
@@ -174,8 +202,12 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFra
         "score", F.col("_language.score")).drop("_language")
 
 
-def drop_unidentified(docs: DataFrame, text: str = "text", language: str = "lang", least_score: float = 0.3) -> DataFrame:
+def drop_unidentified(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``docs`` without the texts that have no letters or fit no language the labels know, all columns kept."""
     model = fit(docs, text=text, language=language)
-    judged = identify(docs.select(F.struct("*").alias("row"), F.col(text).alias("judged_text")), model, "judged_text")
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return texts.map(model.knows).astype(bool)
+
+    return docs.where(known(text))

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lifecyclekit.llm import exact_dedup, language_id, piece_sampling, repeated_text, shingle_join, warc
 from lifecyclekit.llm.decontamination import drop_leaked, find_leaks
@@ -104,6 +105,19 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert language_id.fit(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+@pytest.mark.parametrize("learned", [1, 2, 4])
+def test_texts_in_a_language_without_labels_are_dropped(spark, data_dir, learned):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 100 and lang is not null")
+    names = ["de", "fr", "en", "es"][:learned]
+    labelled = docs.where(F.col("lang").isin(names)).selectExpr("doc_id", "text", "lang", "true as known")
+    spanish = docs.where("lang = 'es'").selectExpr("doc_id", "text", "cast(null as string) as lang", "false as known").where(F.lit(learned < 4))
+    both = labelled.unionByName(spanish)
+    before = {r.known: r["count"] for r in both.groupBy("known").count().collect()}
+    after = {r.known: r["count"] for r in language_id.drop_unidentified(both).groupBy("known").count().collect()}
+    assert after[True] >= 0.99 * before[True]
+    assert after.get(False, 0) <= 0.1 * before.get(False, 0)
+
+
 def test_leaks_match_brute_force_in_short_and_long_texts(spark):
     rng = random.Random(2)
     items = [words(rng, n) for n in (4, 5, 9, 30, 60)]
