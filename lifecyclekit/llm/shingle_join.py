@@ -13,8 +13,9 @@ threshold. No link between different sets is lost:
    many there are of a text, and sends each text about once.
 4. Groups that are still in several parts are searched in full, in blocks of
    bounded size. Two blocks of what is already connected never meet.
-5. Before any text is sent, counts of each document's shingles by a few bits of
-   their hashes show which documents of a block can't have enough in common.
+5. Before any text is sent, counts of each document's shingles by the first bits
+   of their hashes show which documents of a block can't have enough in common.
+   The longer a document, the more counts it has, or they would all be alike.
 6. In each block the shingles' inverted lists are searched for documents that
    occur often enough. The short lists are merged; the longest, which can't
    decide alone, are only probed by binary search for the documents found.
@@ -36,7 +37,7 @@ from lifecyclekit.sources.storage import new_folder, passing_tables, shared_dir,
 
 FREQUENT_SHARE = 0.0001
 BLOCK_ROWS = 250
-COUNT_BITS = 7
+LEAST_COUNT_BITS = 7
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -64,11 +65,18 @@ def overlap_needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return (size * percent + 99) // 100
 
 
-def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, counts, first_shingles`` of every document.
+def begin_counts(own: np.ndarray) -> np.ndarray:
+    """How many shingles of a sorted set begin with each value of their first bits, up to 255.
 
-    ``counts`` has a byte for each value of the first ``COUNT_BITS`` bits of a shingle: how many begin so, up to 255.
+    There are at least 2 ** ``LEAST_COUNT_BITS`` counts, and enough to keep their mean below 4.
     """
+    bits = max(LEAST_COUNT_BITS, len(own).bit_length() - 2)
+    begins = np.searchsorted(own, np.arange(1 << bits, dtype="u8") << np.uint64(64 - bits))
+    return np.minimum(np.diff(begins, append=len(own)), 255).astype("u1")
+
+
+def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """``doc_id, n_shingles, set_hash, counts, first_shingles`` of every document; ``counts`` are its ``begin_counts``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -76,8 +84,7 @@ def read_sets(docs: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
                 hashes, counts, firsts = [], [], []
                 for own in sets:
                     hashes.append(np.array([mixed(own).sum(dtype="u8"), mixed(own * np.uint64(3)).sum(dtype="u8")]).tobytes())
-                    begins = np.searchsorted(own, np.arange(1 << COUNT_BITS, dtype="u8") << np.uint64(64 - COUNT_BITS))
-                    counts.append(np.minimum(np.diff(begins, append=len(own)), 255).astype("u1").tobytes())
+                    counts.append(begin_counts(own).tobytes())
                     common = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own if len(
                         frequent) else np.zeros(len(own), "?")
                     firsts.append(np.concatenate([own[~common], own[common]])[:len(own) - overlap_needed(len(own), percent) + 1])
@@ -241,19 +248,28 @@ def link_block(sets: list[np.ndarray], percent: int, group: np.ndarray, every: b
     return links
 
 
-def may_link(sizes: np.ndarray, counts: np.ndarray, component: np.ndarray, percent: int) -> np.ndarray:
+def may_link(sizes: np.ndarray, counts: list[np.ndarray], component: np.ndarray, percent: int) -> np.ndarray:
     """Whether each set could link to one of another component.
 
-    Two sets have no more in common than the smaller of their counts, for each
-    begin of a shingle, plus what neither count has room for.
+    Two sets have no more in common than the smaller of their ``begin_counts``,
+    for each begin of a shingle, plus what neither count has room for. Where one
+    set has more counts than the other, they are added up to as many.
     """
-    beyond = sizes - counts.sum(axis=1, dtype="i8")
+    beyond = sizes - np.array([c.sum(dtype="i8") for c in counts])
+    lengths = np.array([len(c) for c in counts])
     found = np.zeros(len(sizes), "?")
-    for i in range(len(sizes) - 1):
-        most = np.minimum(counts[i], counts[i + 1:]).sum(axis=1, dtype="i8") + np.minimum(beyond[i], beyond[i + 1:])
-        hits = (100 * most >= percent * (sizes[i] + sizes[i + 1:] - most)) & (component[i] != component[i + 1:])
-        found[i] |= hits.any()
-        found[i + 1:] |= hits
+    for length in np.unique(lengths):
+        # Those with more counts come last, so that each pair is compared once, by the fewer counts of the two.
+        at = np.flatnonzero(lengths >= length)
+        at = at[np.argsort(lengths[at], kind="stable")]
+        at = at[percent * sizes[at] <= 100 * sizes[lengths == length].max()]  # others are too large for any link
+        own = np.array([counts[i].reshape(length, -1).sum(axis=1, dtype="u4") for i in at])
+        for k in range(int((lengths == length).sum())):
+            i, others = at[k], at[k + 1:]
+            most = np.minimum(own[k], own[k + 1:]).sum(axis=1, dtype="i8") + np.minimum(beyond[i], beyond[others])
+            hits = (100 * most >= percent * (sizes[i] + sizes[others] - most)) & (component[i] != component[others])
+            found[i] |= hits.any()
+            found[others] |= hits
     return found
 
 
@@ -264,7 +280,7 @@ def find_links(rows: DataFrame, classes: DataFrame, blocks: DataFrame, size: int
     As many as connect the components, or ``every`` one.
     """
     def choose(table: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "u1").reshape(-1, 1 << COUNT_BITS)
+        counts = [np.frombuffer(c, "u1") for c in table.column("counts").to_pylist()]
         found = may_link(table.column("n_shingles").to_numpy(), counts, table.column("component").to_numpy(), percent)
         return table.select(["block", "doc_id", "component"]).filter(pa.array(found))
 

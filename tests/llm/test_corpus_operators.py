@@ -232,6 +232,15 @@ def test_sets_that_link_are_never_ruled_out():
         assert not shingle_join.may_link(np.array([n] * 2), counts[:2], np.array([7, 7]), 85).any()
 
 
+def test_long_texts_with_nothing_in_common_are_no_candidates():
+    rng = np.random.default_rng(6)
+    for n, m in ((600, 600), (5_000, 5_000), (33_000, 32_000)):  # the last two have different numbers of counts
+        own, far = (np.sort(rng.integers(0, 2**64, k, "u8")) for k in (n, m))
+        near = np.sort(rng.choice(own, n - n // 20, replace=False))
+        counts = [shingle_join.begin_counts(s) for s in (own, far, near)]
+        assert shingle_join.may_link(np.array([n, m, len(near)]), counts, np.arange(3), 80).tolist() == [True, False, True]
+
+
 def test_similar_documents_match_brute_force(spark, monkeypatch):
     rng = random.Random(3)
     texts = [None, "", "one two", "One  two", "one two three"]
