@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from ..functions.expressions import month_bucket
 from .storage import list_files, list_names, place_for, publish_text, read_text, shared_folder
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 1_000_000
 MONTH = "stored_month"
 FOLDER = "payment_history"
 
@@ -57,11 +57,20 @@ def count_by_month(rows: DataFrame) -> dict[str, dict]:
 
 
 def write_months(rows: DataFrame, months: dict[str, dict], folder: str) -> None:
-    """Stores the rows of ``months`` under ``folder``, in as many files as their number of rows asks for."""
+    """Stores the rows of ``months`` under ``folder``, in as many files as their number of rows asks for.
+
+    Each file is written by a task of its own: a task sorts its rows in memory, so it must not get several large months.
+    """
     month = month_bucket("created_at").cast("string")
-    files = F.create_map(*[F.lit(x) for m, own in months.items() for x in (m, own["rows"] // ROWS_PER_FILE + 1)])
-    rows.where(month.isin(list(months))).withColumn(MONTH, month).repartition(
-        MONTH, F.pmod(F.xxhash64(*rows.columns), files[F.col(MONTH)])).write.partitionBy(MONTH).parquet(folder)
+    places, files = [], 0
+    for name, own in months.items():
+        count = own["rows"] // ROWS_PER_FILE + 1
+        places += [F.lit(name), F.struct(F.lit(files).alias("first"), F.lit(count).alias("count"))]
+        files += count
+    place = F.create_map(*places)[F.col(MONTH)]
+    rows.where(month.isin(list(months))).withColumn(MONTH, month).repartitionById(
+        files, (place["first"] + F.pmod(F.xxhash64(*rows.columns), place["count"])).cast("int")
+    ).write.partitionBy(MONTH).parquet(folder)
 
 
 def load_history(spark: SparkSession, source: str, path: str) -> None:

@@ -26,6 +26,16 @@ def test_estimates_are_close_to_exact_counts(spark, data_dir, size):
         assert abs(estimate - exact) <= 0.05 * exact
 
 
+def test_large_months_are_stored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 20)
+    folder, path = str(tmp_path / "tables"), str(tmp_path / "history")
+    rows = [txn(f"c{i}", day, i) for day, n in (("2024-01-05", 70), ("2024-02-05", 50), ("2024-03-05", 3)) for i in range(n)]
+    write_log(spark, folder, "a", rows)
+    history.load_history(spark, f"{folder}/transactions.parquet", path)
+    stored = {m: history.read_history(spark, path, months=[m]) for m in ("2024-01-01", "2024-02-01", "2024-03-01")}
+    assert [(d.count(), len(d.inputFiles())) for d in stored.values()] == [(70, 4), (50, 3), (3, 1)]
+
+
 def test_only_changed_months_are_sketched_again(spark, tmp_path):
     folder, log, path = (str(tmp_path / n) for n in ("tables", "history", "sketches"))
 
