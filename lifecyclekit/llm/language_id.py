@@ -1,10 +1,11 @@
 """Language identification learned from labelled documents.
 
 A text becomes a TF-IDF vector of its hashed character n-grams (one to three
-characters). A sparse multinomial logistic regression is trained on a bounded
-sample with follow-the-regularised-leader updates and elastic-net penalties,
-then its probabilities are calibrated by a temperature fitted on rows that the
-training left out. Document frequencies come from all labelled documents.
+characters). A sparse multinomial logistic regression is trained on the labelled
+documents with follow-the-regularised-leader updates and elastic-net penalties:
+each task learns from the documents dealt to it, and the mean of all weights is
+the model. Its probabilities are calibrated by a temperature fitted on every
+fifth document, which the training leaves out.
 
 Probabilities only compare the learned languages. Whether a text is in any of
 them shows in how rare its n-grams are in the labelled documents.
@@ -12,7 +13,7 @@ them shows in how rare its n-grams are in the labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from lifecyclekit.llm.text_arrays import slices
 
 FEATURE_BITS = 15
 UNKNOWN = "und"
 SHORT_TEXT_MARGIN = 4
-SAMPLE_PARTS = 64
+ROWS_PER_TASK = 5_000
+USUAL_SHARE = 0.998
+TEMPERATURES = np.geomspace(0.02, 50, 200)
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +53,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     temperature: float
     usual: np.ndarray  # for each language, the median rarity of its texts
-    highest: np.ndarray  # and the highest one
+    highest: np.ndarray  # and what ``USUAL_SHARE`` of them stay below
 
     def rarity(self, grams: np.ndarray, counts: np.ndarray) -> float:
         """The mean inverse document frequency of all n-grams of a text."""
@@ -83,9 +87,12 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def train_ftrl(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, rounds: int = 4,
+def train_ftrl(parts: Iterable[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]], classes: int, rounds: int = 4,
                rate: float = 1.0, l1: float = 0.02, l2: float = 0.01) -> np.ndarray:
-    """Follow-the-regularised-leader: weights are the closed-form minimum given all gradients so far."""
+    """Follow-the-regularised-leader: weights are the closed-form minimum given all gradients so far.
+
+    ``parts`` are vectors and their labels; each part is gone through ``rounds`` times before the next.
+    """
     gradients = np.zeros((1 << FEATURE_BITS, classes))
     squares = np.zeros_like(gradients)
 
@@ -94,42 +101,74 @@ def train_ftrl(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
         return -np.sign(g) * np.maximum(np.abs(g) - l1, 0) / ((1 + np.sqrt(squares[at])) / rate + l2)
 
     order = np.random.default_rng(0)
-    for _ in range(rounds):
-        for i in order.permutation(len(vectors)):
-            at, values = vectors[i]
-            now = weights(at)
-            error = softmax(values @ now)
-            error[labels[i]] -= 1
-            step = values[:, None] * error
-            more = squares[at] + step**2
-            gradients[at] += step - (np.sqrt(more) - np.sqrt(squares[at])) / rate * now
-            squares[at] = more
+    for vectors, labels in parts:
+        for _ in range(rounds):
+            for i in order.permutation(len(vectors)):
+                at, values = vectors[i]
+                now = weights(at)
+                error = softmax(values @ now)
+                error[labels[i]] -= 1
+                step = values[:, None] * error
+                more = squares[at] + step**2
+                gradients[at] += step - (np.sqrt(more) - np.sqrt(squares[at])) / rate * now
+                squares[at] = more
     return weights(slice(None)).astype("f4")
 
 
-def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature that makes the labels likeliest, between 1/50 and 50."""
-    def loss(log_t: float) -> float:
-        chances = softmax(scores / np.exp(log_t))[np.arange(len(labels)), labels]
-        return -np.log(np.maximum(chances, 1e-12)).mean()
+def learn_weights(rows: DataFrame, model: LanguageModel, tasks: int) -> np.ndarray:
+    """The mean of the weights that ``tasks`` tasks learn, each from its share of ``rows`` (``place, text, lang``)."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+
+        def parts() -> Iterator[tuple[list, np.ndarray]]:
+            nonlocal seen
+            for batch in batches:
+                for part in slices(batch, "text"):
+                    seen += part.num_rows
+                    yield ([(g, model.vector(g, c)) for g, c in map(ngram_counts, part.column("text").to_pylist())],
+                           np.searchsorted(model.languages, part.column("lang").to_pylist()))
+
+        weights = train_ftrl(parts(), len(model.languages))
+        found = np.flatnonzero(weights.any(axis=1))
+        # An own row for the number of documents, by which the weights count.
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.append(found, -1), [len(model.languages)] * len(found) + [1])),
+             pa.array(np.append(np.tile(np.arange(len(model.languages)), len(found)), 0)),
+             pa.array(np.append(weights[found].ravel().astype("f8") * seen, seen))], ["gram", "language", "weight"])
+
+    # In the order of a hash, so that a task meets all languages however the documents are stored.
+    learned = rows.repartition(tasks, "place").sortWithinPartitions("place", "text", "lang").mapInArrow(
+        learn, "gram long, language long, weight double").groupBy("gram", "language").agg(F.sum("weight").alias("weight")).toPandas()
+    documents = learned["gram"] < 0
+    weights = np.zeros((1 << FEATURE_BITS, len(model.languages)), "f4")
+    own = learned[~documents]
+    weights[own["gram"], own["language"]] = own["weight"] / max(learned["weight"][documents].sum(), 1)
+    return weights
+
+
+def fit_temperature(rows: DataFrame, model: LanguageModel) -> float:
+    """Of ``TEMPERATURES``, the one that makes the labels of ``rows`` (``text, lang``) likeliest; 1 without rows."""
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(TEMPERATURES))
+        for batch in batches:
+            for text, name in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+                grams, counts = ngram_counts(text)
+                chances = softmax(model.vector(grams, counts) @ model.weights[grams] / TEMPERATURES[:, None])
+                total -= np.log(np.maximum(chances[:, model.languages.index(name)], 1e-12))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "loss"])
 
-    low, high = np.log(0.02), np.log(50)
-    for _ in range(60):
-        a, b = low + (high - low) * 0.382, low + (high - low) * 0.618
-        low, high = (low, b) if loss(a) <= loss(b) else (a, high)
-    return float(np.exp((low + high) / 2))
+    found = rows.select("text", "lang").mapInArrow(losses, "at long, loss double").groupBy("at").agg(
+        F.sum("loss").alias("loss")).toPandas().sort_values(["loss", "at"])
+    return float(TEMPERATURES[found["at"].iloc[0]]) if found["loss"].any() else 1.0
 
 
-def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
-        rows_per_language: int = 500, most_rows: int = 20_000) -> LanguageModel:
-    """Learns from the rows of ``labelled`` that have a text and a language.
+def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
+    """Learns from all rows of ``labelled`` that have a text and a language.
 
-    Document frequencies count every such row. The weights are learned from at
-    most ``rows_per_language`` rows of each language and ``most_rows`` in all,
-    chosen by the hash of their id; a fifth of them serves the calibration.
-    Without any row the model calls every text ``und``.
+    A fifth of them, chosen by the hash of their id, serves the calibration
+    alone. Without any row the model calls every text ``und``.
     """
-    rows = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang"))
+    rows = labelled.select(F.xxhash64(doc_id).alias("place"), F.col(text).alias("text"), F.col(language).alias("lang"))
     rows = rows.where("text is not null and lang is not null")
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,47 +188,23 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", languag
     counted = counted.drop(-1, errors="ignore")
     documents[counted.index.to_numpy()] = counted.to_numpy()
     idf = np.log((1 + total) / (1 + documents)) + 1
-
-    # Each part of a language is ranked first, so that no task ranks a whole language.
-    by_hash = [F.xxhash64("doc_id"), "doc_id"]
-    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS))).orderBy(*by_hash)
-    chosen = (
-        rows.select("doc_id", "lang").withColumn("place", F.row_number().over(in_part))
-        .where(F.col("place") <= rows_per_language)
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*by_hash)))
-        .where(F.col("place") <= rows_per_language).orderBy("place", "lang").limit(most_rows).select("doc_id")
-    )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [ngram_counts(value.as_py()) for value in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array([g for g, _ in found], pa.list_(pa.int64())),
-                 pa.array([c for _, c in found], pa.list_(pa.int64()))], ["doc_id", "lang", "grams", "counts"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    sample = (
-        rows.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "lang", "text")
-        .mapInArrow(count, f"doc_id {kind}, lang string, grams array<long>, counts array<long>").toArrow()
-    ).sort_by([("doc_id", "ascending"), ("lang", "ascending")])
-    names = sample.column("lang").to_pylist()
-    languages = sorted(set(names))
-    model = LanguageModel(languages, idf, np.zeros((1 << FEATURE_BITS, len(languages)), "f4"), 1.0, np.empty(0), np.empty(0))
-    if not languages:
-        return model
-    labels = np.searchsorted(languages, names)
-    texts = [(g.values.to_numpy(), c.values.to_numpy()) for g, c in zip(sample.column("grams"), sample.column("counts"))]
-    rarity = pd.Series([model.rarity(*t) for t in texts]).groupby(labels)
-    model = model._replace(usual=rarity.median().to_numpy(), highest=rarity.max().to_numpy())
+    model = LanguageModel([], idf, np.zeros((1 << FEATURE_BITS, 0), "f4"), 1.0, np.empty(0), np.empty(0))
+
+    @F.pandas_udf("double")
+    def rarity(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: model.rarity(*ngram_counts(t))).astype("f8")
+
+    usual = rows.select("lang", rarity("text").alias("rarity")).groupBy("lang").agg(
+        F.percentile_approx("rarity", [0.5, USUAL_SHARE], 10_000).alias("rarity")).toPandas()
+    usual = usual.iloc[sorted(range(len(usual)), key=usual["lang"].tolist().__getitem__)]
+    languages = usual["lang"].tolist()
+    model = model._replace(languages=languages, weights=np.zeros((1 << FEATURE_BITS, len(languages)), "f4"),
+                           usual=np.array([r[0] for r in usual["rarity"]]), highest=np.array([r[1] for r in usual["rarity"]]))
     if len(languages) < 2:
         return model
-    vectors = [(g, model.vector(g, c)) for g, c in texts]
-    aside = np.arange(len(vectors)) % 5 == 4
-    weights = train_ftrl([v for v, out in zip(vectors, aside) if not out], labels[~aside], len(languages))
-    if aside.any():
-        scores = np.array([v @ weights[g] for (g, v), out in zip(vectors, aside) if out])
-        model = model._replace(temperature=fit_temperature(scores, labels[aside]))
-    return model._replace(weights=weights)
+    aside = F.pmod("place", F.lit(5)) == 4
+    model = model._replace(weights=learn_weights(rows.where(~aside), model, total // ROWS_PER_TASK + 1))
+    return model._replace(temperature=fit_temperature(rows.where(aside), model))
 
 
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

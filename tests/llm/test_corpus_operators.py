@@ -105,6 +105,16 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert language_id.fit(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    usual, second = {"a": "the and thing", "b": "der und nicht"}, {"a": "και όχι στην", "b": "это был просто"}
+    ids = [r.id for r in spark.range(1400).orderBy(F.xxhash64("id")).collect()]
+    # Two languages with two scripts each, the second one only in the last texts by the hash of their id.
+    rows = [(i, (second if at >= 1100 else usual)["ab"[at % 2]], "ab"[at % 2]) for at, i in enumerate(ids)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for texts in (usual, second):
+        assert all(model.predict(t)[0] == name and model.knows(t) for name, t in texts.items())
+
+
 @pytest.mark.parametrize("learned", [1, 2, 4])
 def test_texts_in_a_language_without_labels_are_dropped(spark, data_dir, learned):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 100 and lang is not null")
