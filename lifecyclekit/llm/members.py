@@ -37,8 +37,8 @@ class Members:
     Beyond that size the filter lets fewer rows pass; results do not depend on it.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
-        width = min(max((BITS_PER_ROW * max(rows.count(), 1)).bit_length(), 16), MOST_BITS)
+    def __init__(self, rows: DataFrame, column: str, bits_per_row: int = BITS_PER_ROW):
+        width = min(max((bits_per_row * max(rows.count(), 1)).bit_length(), 16), MOST_BITS)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -9,10 +9,12 @@ whose common prefix is long enough.
 A suffix array of the whole corpus would be many times its size. Each string
 is therefore filed under the smallest hash of the short strings inside it,
 which depends on nothing but the string. Where a hash occurs only once, so
-does the string; the other stretches of text are brought together by their
-hash and sorted there. Most are copies of each other, so each task sends a
-stretch once. A hash that very many stretches share, as those do at the edge
-of a common passage, is replaced by hashes of nearly the whole string.
+does the string. The other stretches of text are first brought together by
+that hash without their text: a second hash, of the whole stretch, tells the
+copies. Text is sent, and sorted, only where different stretches share a hash,
+and only the first copy of each. A hash that very many stretches share, as
+those do at the edge of a common passage, is replaced by hashes of nearly the
+whole string. Texts that turn out to have no repeats are never moved.
 """
 
 from __future__ import annotations
@@ -26,15 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lifecyclekit.llm.text_arrays import mixed, slices, span_hashes, text_bytes
+from lifecyclekit.llm.members import Members, may_have
+from lifecyclekit.llm.text_arrays import BASE, mixed, slices, span_hashes, text_bytes
 from lifecyclekit.sources.storage import store_in_shared_dir
 
 GRAM = 32
 PLACE = np.uint64((1 << 21) - 1)
 FILTER_BITS = 27
-BLOCK_BYTES = 4 << 20
-SENT_BYTES = 32 << 20
+BLOCK_BYTES = 512 << 10
+SLICE_BYTES = 1 << 17
 PIECE_BYTES = 1 << 20
+NAMED_ROWS = 1 << 20
+PLACE_BITS = 32
 BAND = 8
 NO_ID = 2**63 - 1
 PLACE_COLUMNS = ["doc_id", "version", "start"]
@@ -51,6 +56,15 @@ class Stretches(NamedTuple):
     places: np.ndarray
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes, a power of two, from every position on."""
+    found, size = data.astype("u8") + np.uint64(1), 1
+    while size < GRAM:
+        found = found[:-size] * np.uint64(pow(BASE, size, 2**64)) + found[size:]
+        size *= 2
+    return mixed(found)
+
+
 def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
     """All starts of strings of ``length`` bytes within one text; ``starts`` count from the first text's begin."""
     none = np.empty(0, "i8")
@@ -63,9 +77,8 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, length: int) -> Stretch
             own = find_stretches(piece, np.array([0, len(piece)]), length)
             found.append(own._replace(starts=own.starts + a, places=own.places + a))
         return Stretches(*map(np.concatenate, zip(*found)))
-    at = np.arange(len(data) - GRAM + 1)
     # The low bits hold the place, so that a hash that occurs twice in a stretch makes two of it.
-    least = span_hashes(data.astype("u8") + np.uint64(1), at, at + GRAM) & ~PLACE | at.astype("u8") & PLACE
+    least = gram_hashes(data) & ~PLACE | np.arange(len(data) - GRAM + 1, dtype="u8") & PLACE
     width, wanted = 1, length - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -198,7 +211,7 @@ def repeated_keys(rows: DataFrame, length: int, heavy: int) -> tuple[np.ndarray,
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(find_stretches(*text_bytes(part.column("text")), length).keys.view("i8"))], ["key"])
 
@@ -219,81 +232,151 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
 
 
-def without_copies(stretches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    """The first in the corpus of all stretches with the same text."""
-    ordered = pa.Table.from_batches(stretches).sort_by([(c, "ascending") for c in PLACE_COLUMNS])
-    first = ordered.group_by(["key", "text"], use_threads=False).aggregate([(c, "first") for c in PLACE_COLUMNS])
-    return first.select(["key", *(f"{c}_first" for c in PLACE_COLUMNS), "text"]).rename_columns(
-        ["key", *PLACE_COLUMNS, "text"]).to_batches()
+def shared_stretches(data: np.ndarray, bounds: np.ndarray, known: tuple[np.ndarray, np.ndarray], length: int) -> Stretches:
+    """The stretches whose hash may be that of others too."""
+    bits, heavy = known
+    found = find_stretches(data, bounds, length)
+    again = is_set(bits, found.keys)
+    return split_heavy(data, Stretches(*(x[again] for x in found)), heavy, length)
+
+
+def place_numbers(docs: np.ndarray, versions: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each place in the corpus; few places share one."""
+    return (mixed(mixed(docs.view("u8")) ^ versions.view("u8")) + starts.view("u8")).view("i8")
 
 
-def new_stretches(rows: DataFrame, known, length: int) -> DataFrame:
-    """``doc_id, version, start, count``: starts filed under repeated hashes whose string stands nowhere before."""
+def first_stretches(rows: DataFrame, known, length: int) -> DataFrame:
+    """``key, place, doc_id, version, start, count``: of all stretches with the same text, the first in the corpus.
+
+    ``key`` and ``place`` are missing unless stretches with another text are
+    filed under the same hash. A ``count`` of 0 names a document with copies.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                data, bounds = text_bytes(part.column("text"))
+                keys, owners, starts, counts, _ = shared_stretches(data, bounds, known.value, length)
+                contents = span_hashes(data.astype("u8") + np.uint64(1), starts, starts + counts + length - 1)
+                # Of copies within one text only the first is sent.
+                order = np.lexsort((contents, keys, owners))
+                same = [x[order][1:] == x[order][:-1] for x in (contents, keys, owners)]
+                copy = np.append(False, same[0] & same[1] & same[2])[:len(order)]
+                copied = np.append(copy[1:], False)[:len(order)][~copy]
+                first = order[~copy]
+                at = pa.array(owners[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[first].view("i8")), pa.array(contents[first].view("i8")), part.column("doc_id").take(at),
+                     part.column("version").take(at), pa.array((starts - bounds[owners])[first]), pa.array(counts[first]),
+                     pa.array(copied.astype("i8"))],
+                    ["key", "content", *PLACE_COLUMNS, "count", "copied"])
+
+    def settle(found: np.ndarray) -> pa.RecordBatch:
+        keys, *place, counts = found
+        same = keys[1:] == keys[:-1]
+        alone = ~(np.append(same, False) | np.append(False, same))[:len(keys)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, mask=alone), pa.array(place_numbers(*place), mask=alone), *map(pa.array, place), pa.array(counts)],
+            ["key", "place", *PLACE_COLUMNS, "count"])
+
+    def name(docs: list[np.ndarray]) -> pa.RecordBatch:
+        ids = np.unique(np.concatenate(docs))
+        none, zero = pa.nulls(len(ids), pa.int64()), pa.array(np.zeros(len(ids), "i8"))
+        return pa.RecordBatch.from_arrays([none, none, pa.array(ids), zero, zero, zero], ["key", "place", *PLACE_COLUMNS, "count"])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held, docs, named = None, np.empty((5, 0), "i8"), [np.empty(0, "i8")], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys, contents, *places, counts, copied = (c.to_numpy() for c in batch.columns)
+            new = np.append((keys[0], contents[0]) != last, (keys[1:] != keys[:-1]) | (contents[1:] != contents[:-1]))
+            last = keys[-1], contents[-1]
+            docs.append(places[0][~new | (copied > 0)])
+            named += len(docs[-1])
+            if named > NAMED_ROWS:
+                yield name(docs)
+                docs, named = [np.empty(0, "i8")], 0
+            held = np.concatenate([held, np.array([keys, *places, counts])[:, new]], axis=1)
+            done = np.searchsorted(held[0], keys[-1])  # more stretches may follow under the last hash
+            yield settle(held[:, :done])
+            held = held[:, done:]
+        yield settle(held)
+        yield name(docs)
+
+    stretches = rows.mapInArrow(
+        mark, "key long, content long, doc_id long, version long, start long, count long, copied long")
+    return stretches.repartition("key").sortWithinPartitions("key", "content", *PLACE_COLUMNS).mapInArrow(
+        pick, "key long, place long, doc_id long, version long, start long, count long")
+
+
+def compared_stretches(rows: DataFrame, firsts: DataFrame, known, length: int) -> DataFrame:
+    """``doc_id, version, start, count``: of ``firsts`` that share a hash, the starts whose string stands nowhere before.
+
+    A ``count`` of 0 names a document with other starts.
+    """
+    shared = firsts.where("key is not null")
+    wanted = Members(shared, "place", PLACE_BITS).bits
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, heavy = known.value
-        waiting, size = [], 0
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 data, bounds = text_bytes(part.column("text"))
-                found = find_stretches(data, bounds, length)
-                again = is_set(bits, found.keys)
-                keys, owners, starts, counts, _ = split_heavy(data, Stretches(*(x[again] for x in found)), heavy, length)
-                sizes = counts + length - 1
+                found = shared_stretches(data, bounds, known.value, length)
+                docs, versions = (part.column(c).to_numpy()[found.owners] for c in ("doc_id", "version"))
+                begins = found.starts - bounds[found.owners]
+                sent = may_have(wanted.value, place_numbers(docs, versions, begins))
+                sizes = found.counts[sent] + length - 1
                 ends = np.append(0, np.cumsum(sizes))
-                text = data[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
-                at = pa.array(owners)
-                waiting.append(pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view("i8")), part.column("doc_id").take(at), part.column("version").take(at),
-                     pa.array(starts - bounds[owners]),
-                     pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(text)])],
-                    ["key", *PLACE_COLUMNS, "text"]))
-                size += len(text)
-                if size > SENT_BYTES:
-                    yield from without_copies(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield from without_copies(waiting)
+                text = data[np.repeat(found.starts[sent] - ends[:-1], sizes) + np.arange(ends[-1])]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(x[sent]) for x in (found.keys.view("i8"), docs, versions, begins)),
+                     pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(text)])],
+                    ["key", *PLACE_COLUMNS, "text"])
 
     def compare(rows: list[tuple]) -> pa.RecordBatch:
-        *numbers, texts = zip(*rows)
-        keys, docs, versions, starts = map(np.array, numbers)
-        sizes = np.array([len(t) for t in texts])
-        alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
-        found = [(docs[alone], versions[alone], starts[alone], sizes[alone] - length + 1)]
+        _, *numbers, texts = zip(*rows)
+        docs, versions, starts = map(np.array, numbers)
         # In the order of the corpus, so that of equal strings the first in the text is the one to keep.
         order = np.lexsort((starts, versions, docs))
-        order = order[~alone[order]]
-        if len(order):
-            data = np.frombuffer(b"".join(texts[i] for i in order), "u1")
-            ends = np.cumsum(sizes[order])
-            begins = ends - sizes[order]
-            wanted = np.zeros(len(data) + 1, "i4")
-            wanted[begins] += 1
-            wanted[ends - length + 1] -= 1
-            new = np.sort(first_starts(data, np.cumsum(wanted[:-1]) > 0, length))
-            of = np.searchsorted(begins, new, side="right") - 1
-            run = np.flatnonzero(np.append(True, (np.diff(new) != 1) | (np.diff(of) != 0))) if len(new) else new
-            at = order[of[run]]
-            found.append((docs[at], versions[at], starts[at] + new[run] - begins[of[run]], np.diff(run, append=len(new))))
+        docs, versions, starts = docs[order], versions[order], starts[order]
+        sizes = np.array([len(texts[i]) for i in order])
+        data = np.frombuffer(b"".join(texts[i] for i in order), "u1")
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        wanted = np.zeros(len(data) + 1, "i4")
+        wanted[begins] += 1
+        wanted[ends - length + 1] -= 1
+        new = np.sort(first_starts(data, np.cumsum(wanted[:-1]) > 0, length))
+        of = np.searchsorted(begins, new, side="right") - 1
+        run = np.flatnonzero(np.append(True, (np.diff(new) != 1) | (np.diff(of) != 0)))
+        at = of[run]
+        others = np.unique(docs[np.bincount(of, minlength=len(sizes)) < sizes - length + 1])
+        none = np.zeros(len(others), "i8")
+        found = [(docs[at], versions[at], starts[at] + new[run] - begins[at], np.diff(run, append=len(new))),
+                 (others, none, none, none)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], [*PLACE_COLUMNS, "count"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, last = [], 0, None
+        rows, size, named = [], 0, None
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("key", *PLACE_COLUMNS, "text"))):
-                if last and row[0] == last[0] and row[-1] == last[-1]:
-                    continue  # a copy of the stretch before, which stands earlier in the corpus
-                if size > BLOCK_BYTES and row[0] != last[0]:
+                if row[-1] is None:
+                    named = row[:-1]
+                    continue
+                if row[:-1] != named:
+                    continue  # a copy that was sent for nothing
+                named = None
+                if size > BLOCK_BYTES and row[0] != rows[-1][0]:
                     yield compare(rows)
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row[-1])
-                last = row
         if rows:
             yield compare(rows)
 
-    stretches = rows.mapInArrow(cut, "key long, doc_id long, version long, start long, text binary")
-    return stretches.repartition("key").sortWithinPartitions("key", "text", *PLACE_COLUMNS).mapInArrow(
+    names = shared.select("key", *PLACE_COLUMNS, F.lit(None).cast("binary").alias("text"))
+    texts = rows.mapInArrow(cut, "key long, doc_id long, version long, start long, text binary")
+    return names.unionByName(texts).repartition("key").sortWithinPartitions("key", *PLACE_COLUMNS, "text").mapInArrow(
         sort, "doc_id long, version long, start long, count long")
 
 
@@ -315,12 +398,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.xxhash64(text).alias("version"), text.alias("text"))
     known = docs.sparkSession.sparkContext.broadcast(repeated_keys(rows, length, heavy))
-    new = store_in_shared_dir(new_stretches(rows, known, length), "new-stretches").groupBy("doc_id", "version").agg(
+    firsts = store_in_shared_dir(first_stretches(rows, known, length), "first-stretches")
+    compared = store_in_shared_dir(compared_stretches(rows, firsts, known, length), "compared-stretches")
+    found = firsts.where("key is null").select(*PLACE_COLUMNS, "count").unionByName(compared)
+    changed = Members(found.where("count = 0").select("doc_id").distinct(), "doc_id")
+    new = changed.among(found.where("count > 0"), "doc_id").groupBy("doc_id", "version").agg(
         F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 data, bounds = text_bytes(part.column("text"))
                 keys, _, starts, counts, _ = find_stretches(data, bounds, length)
                 again = is_set(known.value[0], keys)
@@ -350,6 +437,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      pa.array(spans, pa.int64()), pa.array(hashes), pa.array(left, pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return rows.join(new, ["doc_id", "version"], "left").mapInArrow(
+    none = F.lit(0).cast("long")
+    unchanged = changed.without(rows, "doc_id").select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"), F.col("text").cast("binary").alias("kept"))
+    return changed.among(rows, "doc_id").join(new.hint("merge"), ["doc_id", "version"], "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    ).unionByName(unchanged).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

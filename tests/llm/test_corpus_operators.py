@@ -318,6 +318,20 @@ def test_repeated_passages_match_brute_force(spark):
         assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in found) == expected
 
 
+def test_text_is_compared_only_where_its_surroundings_differ(spark):
+    rng = random.Random(7)
+    copied = " ".join(words(rng, 300))
+    sentence = " ".join(words(rng, 13))  # shorter than what counts as a repeat, but long enough to share a hash
+    texts = [copied] * 20 + [" ".join(words(rng, 60)) for _ in range(5)]
+    texts += [" ".join([*words(rng, 30), sentence, *words(rng, 30)]) for _ in range(2)]
+    rows = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "doc_id long, version long, text string").repartition(4)
+    known = spark.sparkContext.broadcast(repeated_text.repeated_keys(rows, 100, 1000))
+    found = repeated_text.first_stretches(rows, known, 100).collect()
+    assert {r.doc_id for r in found if r.key is not None} == {25, 26}
+    assert {r.doc_id for r in found if r["count"] == 0} == set(range(1, 20))
+    assert {r.doc_id for r in found if r.key is None and r["count"]} == {0}
+
+
 def test_repeated_and_missing_ids_do_not_break_repeat_removal(spark):
     passage = " ".join(words(random.Random(5), 40))
     docs = spark.createDataFrame([(1, passage, ""), (1, passage, ""), (1, None, ""), (None, "x" + passage, "")], DOCS)
